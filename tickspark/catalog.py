@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.operators import backtest as BT
 from tickspark.operators import bars as B
 from tickspark.operators import instruments as I
 from tickspark.operators import integrity as G
@@ -17,10 +18,21 @@ from tickspark.operators import orders as O
 from tickspark.operators import positions as P
 from tickspark.operators import relational as R
 from tickspark.operators import reports as RM
+from tickspark.operators import ticks as TK
+from tickspark.plans import audit as AU
+from tickspark.plans import history as H
+from tickspark.plans import master_load as ML
+from tickspark.plans import quote_load as QL
+from tickspark.plans import report_load as RL
+from tickspark.plans import universe as U
+from tickspark.session import job_folder
 from tickspark.sources import master as M
 from tickspark.sources import quotes as Q
 from tickspark.sources import reports as RP
-from tickspark.sources.tables import Tables
+from tickspark.sources.tables import Tables, table_path
+from tickspark.streaming import orders as SO
+from tickspark.streaming import quotes as SQ
+from tickspark.streaming.runner import read_stream, run_to_parquet
 
 STORED_TABLES = [
     "quote_log", "master_dumps", "option_bars", "order_events", "positions", "subscribers", "strategies",
@@ -303,3 +315,151 @@ def stop_hit_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     return RM.monthly_pnl(_days(spark, root))
+
+
+# --- calendar and backtest -----------------------------------------------------------------------
+
+def atm_strike(spark: SparkSession, root: str) -> DataFrame:
+    return BT.atm_strike(Q.index_ticks(Tables(spark, root).quote_log))
+
+
+def weekly_expiry(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return BT.weekly_expiry(BT.index_dates(t.option_bars), I.listed_index_expiries(t.master_dumps))
+
+
+def monthly_expiry(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return BT.monthly_expiry(BT.index_dates(t.option_bars), I.listed_index_expiries(t.master_dumps))
+
+
+def _entries(spark: SparkSession, root: str, legs=None) -> DataFrame:
+    t = Tables(spark, root)
+    return BT.leg_entries(
+        Q.index_ticks(t.quote_log), t.option_bars, M.master_rows(t.master_dumps),
+        I.listed_index_expiries(t.master_dumps), BT.legs_table(spark, legs),
+    )
+
+
+def leg_entries(spark: SparkSession, root: str) -> DataFrame:
+    return _entries(spark, root).select(
+        "date", "leg", "spot", "strike", "expiry", "name", "lot_size", "entry_price"
+    )
+
+
+def _exits(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
+    entries = _entries(spark, root) if entries is None else entries
+    return BT.leg_exits(entries, Tables(spark, root).option_bars)
+
+
+def leg_exits(spark: SparkSession, root: str) -> DataFrame:
+    return _exits(spark, root).select(
+        "date", "leg", "name", "entry_price", "stop", "exit_price", "exit_time", "stopped"
+    )
+
+
+def day_pnl(spark: SparkSession, root: str) -> DataFrame:
+    return BT.day_pnl(_exits(spark, root)).select("date", "day_pnl", "legs", "stopped_legs")
+
+
+def intraday_mtm(spark: SparkSession, root: str) -> DataFrame:
+    entries = _entries(spark, root)
+    exits = _exits(spark, root, entries)
+    return BT.intraday_mtm(exits, entries, Tables(spark, root).option_bars).select("date", "max_mtm", "min_mtm")
+
+
+def opening_gap(spark: SparkSession, root: str) -> DataFrame:
+    return BT.opening_gap(Q.index_ticks(Tables(spark, root).quote_log))
+
+
+def prev_day_breakout(spark: SparkSession, root: str) -> DataFrame:
+    return BT.prev_day_breakout(Q.index_ticks(Tables(spark, root).quote_log))
+
+
+def session_change(spark: SparkSession, root: str) -> DataFrame:
+    return BT.session_change(Q.index_ticks(Tables(spark, root).quote_log))
+
+
+def short_straddle_backtest(spark: SparkSession, root: str) -> DataFrame:
+    entries = _entries(spark, root)
+    exits = _exits(spark, root, entries)
+    return BT.short_straddle_backtest(entries, exits, Q.index_ticks(Tables(spark, root).quote_log))
+
+
+# --- ticks ---------------------------------------------------------------------------------------
+
+def ohlc_resample(spark: SparkSession, root: str) -> DataFrame:
+    return TK.ohlc_resample(Q.priced_ticks(Tables(spark, root).quote_log))
+
+
+def bar_tick_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return TK.bar_tick_reconcile(t.option_bars, Q.priced_ticks(t.quote_log), I.id_description(t.master_dumps))
+
+
+# --- write-side jobs (output under the session's checkpoint folder) ------------------------------
+
+def master_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ML.master_ingest_job(spark, Tables(spark, root).master_dumps, job_folder(spark, "master_ingest"))
+
+
+def master_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return ML.master_snapshot_job(spark, Tables(spark, root).master_dumps, job_folder(spark, "master_snapshot"))
+
+
+def quote_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return QL.quote_ingest_job(spark, Tables(spark, root).quote_log, job_folder(spark, "quote_ingest"))
+
+
+def option_history_build(spark: SparkSession, root: str) -> DataFrame:
+    history, _ = H.option_history_build(
+        spark, Tables(spark, root).option_bars, job_folder(spark, "option_history")
+    )
+    return history
+
+
+def bar_store_write(spark: SparkSession, root: str) -> DataFrame:
+    return H.bar_store_write(spark, Tables(spark, root).option_bars, job_folder(spark, "bar_store"))
+
+
+def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
+    source = table_path(root, "option_bars")
+    return H.dedup_rows_job(spark, Tables(spark, root).option_bars, source, job_folder(spark, "dedup_rows"))
+
+
+def report_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return RL.report_ingest_job(spark, Tables(spark, root).report_lines, job_folder(spark, "report_ingest"))
+
+
+def table_integrity_audit(spark: SparkSession, root: str, audit_date: str = "2024-03-29") -> DataFrame:
+    return AU.table_integrity_audit_job(spark, Tables(spark, root), job_folder(spark, "integrity_audit"), audit_date)
+
+
+def instrument_universe(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    as_of = U.resolve_as_of(t.master_dumps)
+    universe = U.instrument_universe(spark, t.master_dumps, t.option_bars, as_of)
+    path = U.write_universe(universe, job_folder(spark, "instrument_universe"), as_of)
+    return spark.read.parquet(path)
+
+
+# --- streams (run to completion on the files present, with checkpoints) --------------------------
+
+def stream_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"))
+    data = run_to_parquet(SQ.candles(ticks), job_folder(spark, "stream_ohlc"), "stream_ohlc")
+    return spark.read.parquet(data).select(*SQ.CANDLE_COLUMNS)
+
+
+def stream_order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    outcomes = SO.order_outcomes(read_stream(spark, root, "order_events"))
+    data = run_to_parquet(outcomes, job_folder(spark, "stream_order_outcomes"), "stream_order_outcomes")
+    return spark.read.schema(SO.OUTCOME_SCHEMA).parquet(data)
+
+
+def stream_subscribed_quotes(spark: SparkSession, root: str) -> DataFrame:
+    ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"))
+    spans = SQ.subscription_intervals(Tables(spark, root).subscription_actions)
+    data = run_to_parquet(SQ.subscribed_ticks(ticks, spans), job_folder(spark, "stream_subscribed_quotes"),
+                          "stream_subscribed_quotes")
+    return spark.read.schema(QL.TICKS_DDL).parquet(data)

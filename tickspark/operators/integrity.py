@@ -271,3 +271,47 @@ def audit_findings(tables: dict[str, tuple[DataFrame, list[str]]], orphan_rows:
     offenders.append(orphan_rows.select(F.col("child_table").alias("table_name"), F.lit("orphans").alias("check"),
                                         F.to_json(F.struct(*orphan_rows.columns)).alias("row")))
     return reduce(DataFrame.unionByName, findings), reduce(DataFrame.unionByName, offenders)
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("quote_log", "master_dumps", "option_bars", "order_events", "positions", "subscribers", "strategies",
+              "strategy_params", "report_lines", "subscription_actions", "products", "inventory")
+)
+
+FK_ORPHANS_SQL = """
+SELECT 'strategy_params' AS child_table, 'strategy_id' AS fk_column, id AS child_id, strategy_id AS fk_value
+FROM strategy_params WHERE strategy_id IS NOT NULL AND strategy_id NOT IN (SELECT id FROM strategies WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'subscribers', 'strategy_id', id, strategy_id
+FROM subscribers WHERE strategy_id IS NOT NULL AND strategy_id NOT IN (SELECT id FROM strategies WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'positions', 'strategy_id', id, strategy_id
+FROM positions WHERE strategy_id IS NOT NULL AND strategy_id NOT IN (SELECT id FROM strategies WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'positions', 'order_id', id, order_id
+FROM positions WHERE order_id IS NOT NULL
+  AND order_id NOT IN (SELECT app_order_id FROM order_events WHERE app_order_id IS NOT NULL)
+"""
+
+SUBSCRIPTION_TERM_SQL = """
+SELECT id, start_date, end_date, CAST(start_date + INTERVAL 30 DAY AS DATE) AS term_end,
+       CASE WHEN end_date IS NULL THEN NULL ELSE end_date = CAST(start_date + INTERVAL 30 DAY AS DATE) END AS matches,
+       end_date < start_date AS ends_before_start
+FROM subscribers
+"""
+
+STRATEGY_WITH_PARAMS_SQL = """
+SELECT p.id AS params_id, p.strategy_id, s.name AS strategy_name, p.name AS params_name, p.script_name,
+       p.start_time, p.end_time, p.target, p.stop_loss, s.capital_required
+FROM strategy_params p JOIN strategies s ON p.strategy_id = s.id
+"""
+
+ACTIVE_SUBSCRIPTIONS_SQL = """
+SELECT client_id, exchange_segment, exchange_instrument_id, action_ts AS since
+FROM (SELECT *, row_number() OVER (PARTITION BY client_id, exchange_segment, exchange_instrument_id
+                                   ORDER BY action_ts DESC, action_id DESC) AS rn
+      FROM subscription_actions)
+WHERE rn = 1 AND action = 'subscribe'
+"""

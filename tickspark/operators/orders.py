@@ -222,3 +222,39 @@ def ltp_asof(requests: DataFrame, ticks: DataFrame, default=0, segment: int = 2)
         F.when(found, F.col("asof.price")).otherwise(F.lit(default)).cast("decimal(12,2)").alias("ltp"),
         found.alias("found"),
     )
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+CURRENT_STATE_SQL = """
+SELECT * FROM (
+  SELECT *, try_cast(substr(last_update_datetime, 1, 19) AS TIMESTAMP) AS event_time,
+         row_number() OVER (PARTITION BY app_order_id
+                            ORDER BY try_cast(substr(last_update_datetime, 1, 19) AS TIMESTAMP) DESC NULLS LAST,
+                                     polled_at DESC, event_id DESC) AS rn
+  FROM order_events) WHERE rn = 1
+"""
+
+ORDER_BOOK_SQL = f"""
+SELECT app_order_id, exchange_instrument_id, order_side, order_quantity, order_status, cumulative_quantity,
+       try_cast(nullif(trim(replace(order_average_traded_price, ',', '')), '') AS DECIMAL(12,2)) AS average_price,
+       event_time AS last_update
+FROM ({CURRENT_STATE_SQL})
+"""
+
+TRADE_BOOK_SQL = f"""
+SELECT app_order_id, client_id, exchange_instrument_id, order_side, order_status,
+       cumulative_quantity AS traded_quantity,
+       try_cast(nullif(trim(replace(order_average_traded_price, ',', '')), '') AS DECIMAL(12,2)) AS average_price,
+       event_time AS last_update
+FROM ({CURRENT_STATE_SQL})
+WHERE order_status IN ('Filled', 'PartiallyFilled') AND CAST(event_time AS DATE) = DATE '2024-02-05'
+"""
+
+ORDER_FILLS_SQL = f"""
+SELECT r.order_id,
+       CASE WHEN c.order_status = 'Filled' THEN
+         try_cast(nullif(trim(replace(c.order_average_traded_price, ',', '')), '') AS DECIMAL(12,2)) END AS traded_price,
+       CASE WHEN c.order_status = 'Filled' THEN date_trunc('second', c.event_time) END AS traded_at
+FROM (SELECT DISTINCT order_id FROM positions WHERE order_id IS NOT NULL) r
+LEFT JOIN ({CURRENT_STATE_SQL}) c ON r.order_id = c.app_order_id
+"""

@@ -190,3 +190,49 @@ def fill_reconciliation(positions: DataFrame, book: DataFrame) -> DataFrame:
     )
     return j.select("id", "order_id", "traded_price", F.col("average_price").alias("order_price"), status.alias("status"))
 
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+LEDGER_SQL = """
+WITH t AS (
+  SELECT id, strategy_id, broker_id, order_id, trim(instrument) AS instrument, trim(txn_type) AS txn_type,
+         trim(product_type) AS product_type, trim(deployment_type) AS deployment_type, quantity, amount,
+         entry_date, run_counter
+  FROM positions)
+SELECT * FROM t WHERE order_id IS NULL
+UNION ALL
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, txn_type ORDER BY id) AS rn
+               FROM t WHERE order_id IS NOT NULL) WHERE rn = 1
+"""
+
+POSITIONS_DAYWISE_SQL = f"""
+WITH ledger AS ({LEDGER_SQL.replace('SELECT * FROM (SELECT *', 'SELECT * EXCLUDE (rn) FROM (SELECT *')})
+SELECT strategy_id, broker_id, instrument, product_type, CAST(entry_date AS DATE) AS day,
+       CAST(coalesce(sum(quantity) FILTER (WHERE txn_type = 'B'), 0) AS BIGINT) AS buy_qty,
+       CAST(coalesce(sum(amount) FILTER (WHERE txn_type = 'B'), 0) AS DECIMAL(22,1)) AS buy_amount,
+       CAST(coalesce(sum(quantity) FILTER (WHERE txn_type = 'S'), 0) AS BIGINT) AS sell_qty,
+       CAST(coalesce(sum(amount) FILTER (WHERE txn_type = 'S'), 0) AS DECIMAL(22,1)) AS sell_amount,
+       CAST(coalesce(sum(quantity) FILTER (WHERE txn_type = 'B'), 0)
+            - coalesce(sum(quantity) FILTER (WHERE txn_type = 'S'), 0) AS BIGINT) AS net_qty
+FROM ledger GROUP BY 1, 2, 3, 4, 5
+"""
+
+POSITIONS_NETWISE_SQL = f"""
+WITH ledger AS ({LEDGER_SQL.replace('SELECT * FROM (SELECT *', 'SELECT * EXCLUDE (rn) FROM (SELECT *')})
+SELECT strategy_id, broker_id, instrument, product_type,
+       CAST(coalesce(sum(quantity) FILTER (WHERE txn_type = 'B'), 0)
+            - coalesce(sum(quantity) FILTER (WHERE txn_type = 'S'), 0) AS BIGINT) AS net_qty,
+       CAST(coalesce(sum(amount) FILTER (WHERE txn_type = 'S'), 0)
+            - coalesce(sum(amount) FILTER (WHERE txn_type = 'B'), 0) AS DECIMAL(22,1)) AS cash
+FROM ledger WHERE entry_date < TIMESTAMP '2024-03-29 00:00:00'
+GROUP BY 1, 2, 3, 4
+"""
+
+RUN_PNL_SQL = f"""
+WITH ledger AS ({LEDGER_SQL.replace('SELECT * FROM (SELECT *', 'SELECT * EXCLUDE (rn) FROM (SELECT *')})
+SELECT strategy_id, run_counter, deployment_type,
+       CAST(coalesce(sum(amount) FILTER (WHERE txn_type = 'S'), 0)
+            - coalesce(sum(amount) FILTER (WHERE txn_type = 'B'), 0) AS DECIMAL(22,1)) AS pnl,
+       count(*) AS fills, min(entry_date) AS first_fill
+FROM ledger GROUP BY 1, 2, 3
+"""

@@ -61,3 +61,25 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "tickspark", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Jobs with Python functions (``applyInPandasWithState``) need the package on
+    every worker. On a cluster it is installed or passed with ``--py-files``;
+    a local session started from another folder gets a zip via ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tickspark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(folder, "tickspark"), "zip", os.path.dirname(package_dir), "tickspark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
