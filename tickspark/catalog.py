@@ -25,7 +25,7 @@ from tickspark.plans import master_load as ML
 from tickspark.plans import quote_load as QL
 from tickspark.plans import report_load as RL
 from tickspark.plans import universe as U
-from tickspark.session import job_folder
+from tickspark.session import ensure_checkpoint_dir, job_folder
 from tickspark.sources import master as M
 from tickspark.sources import quotes as Q
 from tickspark.sources import reports as RP
@@ -334,11 +334,13 @@ def monthly_expiry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, root: str, legs=None) -> DataFrame:
+    """Leg entries, checkpointed: a small table (strategy x day x leg) reused by the exit and MTM steps."""
     t = Tables(spark, root)
+    ensure_checkpoint_dir(spark)
     return BT.leg_entries(
         Q.index_ticks(t.quote_log), t.option_bars, M.master_rows(t.master_dumps),
         I.listed_index_expiries(t.master_dumps), BT.legs_table(spark, legs),
-    )
+    ).checkpoint()
 
 
 def leg_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -348,8 +350,9 @@ def leg_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _exits(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
+    """Leg exits, checkpointed for reuse (one row per strategy, day and leg)."""
     entries = _entries(spark, root) if entries is None else entries
-    return BT.leg_exits(entries, Tables(spark, root).option_bars)
+    return BT.leg_exits(entries, Tables(spark, root).option_bars).checkpoint()
 
 
 def leg_exits(spark: SparkSession, root: str) -> DataFrame:

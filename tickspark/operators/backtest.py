@@ -26,7 +26,6 @@ from tickspark.functions.calendar import (
     on_or_after,
     strike_step_for_spot_id,
 )
-from tickspark.operators.asof import asof_join
 
 PRICE = "decimal(12,2)"
 MONEY = "decimal(18,2)"
@@ -131,19 +130,21 @@ def leg_entries(index_ticks: DataFrame, bars: DataFrame, master: DataFrame, list
     """Per (strategy, date, leg): spot at entry, ATM strike, weekly expiry, contract and entry price.
 
     Days are the dates with a reading of the leg's index. The spot is the latest
-    reading at or before entry time that day; days without one give no rows.
+    reading at or before entry time that day (ties: greatest msg_id, pos); days
+    without one give no rows. Readings meet only the few distinct entry times of
+    the configuration (a broadcast table), then one aggregate per (index, day,
+    entry time) picks the spot, so the ticks are scanned once.
     """
-    days = index_ticks.select(
-        F.col("exchange_instrument_id").alias("spot_id"), F.to_date("exchange_time").alias("date")
-    ).distinct()
-    requests = days.join(F.broadcast(legs), "spot_id").withColumn("_entry_ts", _at("date", "entry_time"))
+    entry_times = legs.select("spot_id", "entry_time").distinct()
     ticks = index_ticks.select(
         F.col("exchange_instrument_id").alias("spot_id"), "exchange_time", "price", "msg_id", "pos",
         F.to_date("exchange_time").alias("date"),
+    ).join(F.broadcast(entry_times), "spot_id")
+    before_entry = ticks.filter(F.col("exchange_time") <= _at("date", "entry_time"))
+    spots = before_entry.groupBy("spot_id", "date", "entry_time").agg(
+        F.max_by("price", F.struct("exchange_time", "msg_id", "pos")).cast(PRICE).alias("spot")
     )
-    spot = asof_join(requests, ticks, by=["spot_id", "date"], left_time="_entry_ts", right_time="exchange_time",
-                     values=["price"], right_order=["msg_id", "pos"])
-    spot = spot.filter(F.col("asof").isNotNull()).withColumn("spot", F.col("asof.price").cast(PRICE)).drop("asof")
+    spot = spots.join(F.broadcast(legs), ["spot_id", "entry_time"]).withColumn("_entry_ts", _at("date", "entry_time"))
     spot = spot.withColumn("strike", atm(F.col("spot"), strike_step_for_spot_id("spot_id")))
     exp = weekly_expiry(spot.select("underlying", "date").distinct(), listed).select("underlying", "date", "expiry")
     e = spot.join(exp, ["underlying", "date"], "left")
@@ -309,6 +310,21 @@ def prev_day_breakout(index_ticks: DataFrame) -> DataFrame:
     )
 
 
+def day_context(index_ticks: DataFrame) -> DataFrame:
+    """Opening gap and previous-day breakout flag per (index, date), from one daily summary."""
+    d = _with_previous(daily_index_bars(session_ticks(index_ticks)))
+    gap = F.col("open") - F.col("prev_close")
+    flag = (
+        F.when(F.col("open") > F.col("pdh"), F.lit("Day Open > PDH"))
+        .when(F.col("open") < F.col("pdl"), F.lit("Day Open < PDL"))
+        .otherwise(F.lit("-"))
+    )
+    return d.select(
+        "exchange_instrument_id", "date", gap.cast(PRICE).alias("gap"),
+        F.round(gap / F.col("prev_close") * F.lit(100), 2).cast(PRICE).alias("gap_pct"), flag.alias("flag"),
+    )
+
+
 def session_change(index_ticks: DataFrame, entry: str = "13:00:00", exit: str = "14:55:00") -> DataFrame:
     """Index level at entry and exit time each day (latest reading at or before) and the change."""
     t = F.date_format("exchange_time", "HH:mm:ss")
@@ -328,9 +344,7 @@ def short_straddle_backtest(entries: DataFrame, exits: DataFrame, index_ticks: D
     with the day's spot change and opening context."""
     legs = leg_pnl(exits)
     days = day_pnl(exits).withColumnRenamed("legs", "day_legs")
-    ctx_gap = opening_gap(index_ticks).select(
-        F.col("exchange_instrument_id").alias("spot_id"), "date", "gap", "gap_pct")
-    ctx_flag = prev_day_breakout(index_ticks).select(F.col("exchange_instrument_id").alias("spot_id"), "date", "flag")
+    ctx = day_context(index_ticks).withColumnRenamed("exchange_instrument_id", "spot_id")
     e = entries.select("strategy", "date", "leg", "underlying", "spot", "strike", "expiry", "option_type")
     spot_ids = index_ticks.select(F.col("exchange_instrument_id").alias("spot_id")).distinct()
     out = (
@@ -342,7 +356,7 @@ def short_straddle_backtest(entries: DataFrame, exits: DataFrame, index_ticks: D
         F.when(F.col("underlying") == "BANKNIFTY", F.lit(990002)).when(F.col("underlying") == "NIFTY", F.lit(990001))
         .when(F.col("underlying") == "FINNIFTY", F.lit(990003)).cast("bigint"),
     ).join(spot_ids, "spot_id", "left_semi")
-    out = out.join(ctx_gap, ["spot_id", "date"], "left").join(ctx_flag, ["spot_id", "date"], "left")
+    out = out.join(ctx, ["spot_id", "date"], "left")
     return out.select(
         "strategy", "date", "leg", "underlying", "expiry", "strike",
         F.when(F.col("option_type") == 3, F.lit("CE")).when(F.col("option_type") == 4, F.lit("PE")).alias("option_type"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickspark.sources.tables import spread
+
 ENVELOPE_SCHEMA = (
     "type string, code string, description string, "
     "result struct<mdp: int, listQuotes: array<string>>, _corrupt string"
@@ -33,13 +35,17 @@ TICK_COLUMNS = [
 
 
 def unique_responses(quote_log: DataFrame) -> DataFrame:
-    """One row per msg_id: rows logged twice are exact copies."""
-    return quote_log.dropDuplicates(["msg_id"])
+    """One row per msg_id: rows logged twice are exact copies, so a whole-row distinct is exact.
+
+    Jobs that decode responses deduplicate their narrow decoded rows instead
+    (see :func:`quote_parse`), which avoids shuffling raw response bodies.
+    """
+    return quote_log.distinct()
 
 
 def _with_envelope(responses: DataFrame) -> DataFrame:
     env = F.from_json("body", ENVELOPE_SCHEMA, _CORRUPT)
-    return responses.withColumn("_env", env).withColumn(
+    return spread(responses).withColumn("_env", env).withColumn(
         "_valid_json", F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
     )
 
@@ -67,22 +73,23 @@ def response_classify(quote_log: DataFrame) -> DataFrame:
     First rule that holds: ``wrong_content_type``, ``bad_json``, ``invalid_token``,
     ``bad_request``, ``error`` (any other error envelope), else ``ok``.
     """
-    df = _classify(_with_envelope(unique_responses(quote_log)))
-    return df.select("msg_id", "http_status", "class", "description")
+    df = _classify(_with_envelope(quote_log))
+    return df.select("msg_id", "http_status", "class", "description").distinct()
 
 
 def _tick_rows(env: DataFrame) -> DataFrame:
-    """Explode the quote texts of tick-bearing envelopes and decode each one."""
-    src = env.filter(
-        (F.col("http_status") == 200) & F.col("_valid_json") & (F.col("_env.type") == "success")
-    )
-    exploded = src.select(
-        "msg_id", "received_at", F.posexplode("_env.result.listQuotes").alias("pos", "_text")
-    )
-    q = F.from_json("_text", QUOTE_SCHEMA, _CORRUPT)
-    decoded = exploded.withColumn("_q", q).filter(
-        F.col("_q").isNotNull() & F.col("_q._corrupt").isNull()
+    """Explode the quote texts of tick-bearing envelopes and decode each one.
+
+    The tick-source test and the element decoding sit inside the generator
+    (``posexplode`` over ``transform``), so no filter is pushed below the JSON
+    decoding and every text is parsed exactly once.
+    """
+    source = (F.col("http_status") == 200) & F.col("_valid_json") & (F.col("_env.type") == "success")
+    decoded_list = F.transform(F.col("_env.result.listQuotes"), lambda x: F.from_json(x, QUOTE_SCHEMA, _CORRUPT))
+    exploded = env.select(
+        "msg_id", "received_at", F.posexplode(F.when(source, decoded_list)).alias("pos", "_q")
     )
+    decoded = exploded.filter(F.col("_q").isNotNull() & F.col("_q._corrupt").isNull())
     code = F.col("_q.MessageCode")
     price_text = F.when(code == 1501, F.col("_q.LastTradedPrice")).when(code == 1504, F.col("_q.IndexValue"))
     return decoded.select(
@@ -98,8 +105,13 @@ def _tick_rows(env: DataFrame) -> DataFrame:
 
 
 def quote_parse(quote_log: DataFrame) -> DataFrame:
-    """One typed tick per quote of every successful response (msg_id, pos)."""
-    return _tick_rows(_with_envelope(unique_responses(quote_log)))
+    """One typed tick per quote of every successful response (msg_id, pos).
+
+    A response logged twice decodes to identical tick rows, so copies are
+    removed after decoding: the shuffle carries narrow fixed-width ticks, not
+    response bodies, and the distinct runs as a hash aggregate.
+    """
+    return _tick_rows(_with_envelope(quote_log)).distinct()
 
 
 def quote_ingest_frames(quote_log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,12 +119,12 @@ def quote_ingest_frames(quote_log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The envelope is decoded once and feeds both outputs.
     """
-    env = _classify(_with_envelope(unique_responses(quote_log)))
-    ticks = _tick_rows(env)
+    env = _classify(_with_envelope(quote_log))
+    ticks = _tick_rows(env).distinct()
     tick_source = (F.col("http_status") == 200) & F.col("_valid_json") & (F.col("_env.type") == "success")
     aside = env.filter(~tick_source).select(
         "msg_id", "received_at", "http_status", "content_type", "class", "description", "body"
-    )
+    ).distinct()
     return ticks, aside
 
 

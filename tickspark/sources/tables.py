@@ -33,3 +33,19 @@ class Tables:
         if name in TABLE_DDL:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer splits than cores.
+
+    CPU-heavy decoding (JSON, text splitting) runs one task per split; a table
+    stored as a few large row groups would otherwise decode on a few cores.
+    A large table already has more splits than cores and passes unchanged, so
+    no shuffle is added where the scan is already parallel.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
