@@ -32,7 +32,7 @@ from tickspark.sources import reports as RP
 from tickspark.sources.tables import Tables, table_path
 from tickspark.streaming import orders as SO
 from tickspark.streaming import quotes as SQ
-from tickspark.streaming.runner import read_stream, run_to_parquet
+from tickspark.streaming.runner import close_replay, read_stream, run_to_parquet
 
 STORED_TABLES = [
     "quote_log", "master_dumps", "option_bars", "order_events", "positions", "subscribers", "strategies",
@@ -449,15 +449,21 @@ def instrument_universe(spark: SparkSession, root: str) -> DataFrame:
 # --- streams (run to completion on the files present, with checkpoints) --------------------------
 
 def stream_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the quote log as a stream; finished candles are appended to the bar table."""
     ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"))
     data = run_to_parquet(SQ.candles(ticks), job_folder(spark, "stream_ohlc"), "stream_ohlc")
-    return spark.read.parquet(data).select(*SQ.CANDLE_COLUMNS)
+    emitted = spark.read.schema(SQ.CANDLE_DDL).parquet(data)
+    twin = SQ.candles(Q.quote_parse(Tables(spark, root).quote_log))
+    return close_replay(emitted, twin, ["exchange_instrument_id", "window_start"])
 
 
 def stream_order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the order log as a stream; each order's outcome is emitted once its window closes."""
     outcomes = SO.order_outcomes(read_stream(spark, root, "order_events"))
     data = run_to_parquet(outcomes, job_folder(spark, "stream_order_outcomes"), "stream_order_outcomes")
-    return spark.read.schema(SO.OUTCOME_SCHEMA).parquet(data)
+    emitted = spark.read.schema(SO.OUTCOME_SCHEMA).parquet(data)
+    twin = SO.order_outcomes_batch(Tables(spark, root).order_events)
+    return close_replay(emitted, twin, ["app_order_id"])
 
 
 def stream_subscribed_quotes(spark: SparkSession, root: str) -> DataFrame:

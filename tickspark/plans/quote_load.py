@@ -10,6 +10,7 @@ visible and the next run redoes its range.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,11 @@ def committed_ticks(spark: SparkSession, store: str, runs=None) -> DataFrame:
     paths = [os.path.join(store, "runs", r["run_id"], "ticks") for r in runs]
     if not paths:
         return spark.createDataFrame([], TICKS_DDL)
-    return spark.read.schema(TICKS_DDL + ", exchange_date date").parquet(*paths).select(*TICK_COLUMNS)
+    parts = [spark.read.schema(TICKS_DDL + ", exchange_date date").parquet(p).select(*TICK_COLUMNS) for p in paths]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def committed_quarantine(spark: SparkSession, store: str) -> DataFrame:
     runs = committed_runs(spark, store)
     paths = [os.path.join(store, "runs", r["run_id"], "quarantine") for r in runs]
-    return spark.read.parquet(*paths)
+    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths])

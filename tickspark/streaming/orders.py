@@ -83,7 +83,8 @@ def _outcome_fn(timeout_seconds: float):
             times = pdf["_et"].map(_ms)
             batch_first = int(times.min())
             first_ms = batch_first if first_ms is None else min(first_ms, batch_first)
-            fills = pdf[pdf["order_status"] == "Filled"].assign(_ms=times)
+            timed = pdf.assign(_ms=times)
+            fills = timed[timed["order_status"] == "Filled"]
             if not fills.empty:
                 best = fills.sort_values(["_ms", "event_id"]).iloc[0]
                 if fill_ms is None or int(best["_ms"]) < fill_ms:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tickspark.sources.quotes import _tick_rows, _with_envelope
 
 CANDLE_COLUMNS = ["exchange_instrument_id", "window_start", "open", "high", "low", "close", "ticks"]
+CANDLE_DDL = (
+    "exchange_instrument_id bigint, window_start timestamp_ntz, open decimal(12,2), high decimal(12,2), "
+    "low decimal(12,2), close decimal(12,2), ticks bigint"
+)
 
 
 def stream_ticks(quote_log_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:

@@ -52,3 +52,16 @@ def run_to_parquet(stream: DataFrame, folder: str, query_name: str, output_mode:
     if query.exception() is not None:
         raise query.exception()
     return data
+
+
+def close_replay(emitted: DataFrame, twin: DataFrame, keys: list[str]) -> DataFrame:
+    """The final result of a replay: emitted rows, plus the batch twin for keys still open at the end.
+
+    In append mode a window (or an order's fill window) is emitted once the
+    watermark passes it; when a replay of a stored log ends, the last ones are
+    still open because no later event moves the watermark. They are decided
+    from all their input, as the batch twin does. Emitted rows are never
+    recomputed, so ticks the stream dropped as late stay dropped.
+    """
+    still_open = twin.join(emitted.select(*keys), keys, "left_anti")
+    return emitted.unionByName(still_open.select(*emitted.columns))
