@@ -128,7 +128,7 @@ def order_fills(order_ids: DataFrame, events: DataFrame) -> DataFrame:
     return joined.select(
         "order_id",
         F.when(filled, F.col("average_price")).alias("traded_price"),
-        F.when(filled, F.date_trunc("second", "event_time")).alias("traded_at"),
+        F.when(filled, F.date_trunc("second", "event_time").cast("timestamp_ntz")).alias("traded_at"),
     )
 
 
