@@ -20,7 +20,7 @@ from tickspark.sources import quotes as Q
 from tickspark.sources.tables import Tables
 from tickspark.streaming import orders as SO
 from tickspark.streaming import quotes as SQ
-from tickspark.streaming.runner import close_replay, run_to_parquet
+from tickspark.streaming.runner import close_replay, latest_rows, run_to_parquet, run_updates
 
 
 def scratch() -> str:
@@ -49,14 +49,16 @@ def test_stream_candles_equal_batch_twin(spark, sf001):
     src = os.path.join(scratch(), "quote_log")
     write_in_parts(Tables(spark, sf001).quote_log, src, 4, "received_at")
     stream = spark.readStream.schema(TABLE_DDL["quote_log"]).option("maxFilesPerTrigger", 1).parquet(src)
-    out = run_to_parquet(SQ.candles(SQ.stream_ticks(stream, delay="1 minute")), scratch(), "candles_test")
-    emitted = spark.read.schema(SQ.CANDLE_DDL).parquet(out)
-    keys = [(r.exchange_instrument_id, r.window_start) for r in emitted.collect()]
-    assert len(keys) == len(set(keys)) and len(keys) > 0
-    batch = SQ.candles(Q.quote_parse(spark.read.parquet(src)))
-    final = close_replay(emitted, batch, ["exchange_instrument_id", "window_start"])
-    twin = {(r.exchange_instrument_id, r.window_start): r for r in batch.collect()}
-    got = {(r.exchange_instrument_id, r.window_start): r for r in final.collect()}
+    folder = scratch()
+    updates, watermark = run_updates(SQ.candles(SQ.stream_ticks(stream, delay="1 minute")), folder, "candles_test")
+    live = latest_rows(spark, updates, SQ.CANDLE_DDL, SQ.CANDLE_KEY)
+    bars = os.path.join(folder, "bars")
+    SQ.append_finished(spark, live, watermark, bars)
+    SQ.append_finished(spark, live, watermark, bars)  # a rerun appends nothing twice
+    finished = [(r.exchange_instrument_id, r.window_start) for r in spark.read.parquet(bars).collect()]
+    assert len(finished) == len(set(finished)) > 0
+    twin = {(r.exchange_instrument_id, r.window_start): r for r in SQ.candles(Q.quote_parse(spark.read.parquet(src))).collect()}
+    got = {(r.exchange_instrument_id, r.window_start): r for r in live.collect()}
     assert set(got) <= set(twin)
     differing = [k for k in twin if got.get(k) != twin[k]]
     # only ticks that arrived behind the watermark are missing, so windows lose ticks, never gain them

@@ -7,6 +7,8 @@ parameters; the operators themselves take DataFrames and parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from tickspark.sources import reports as RP
 from tickspark.sources.tables import Tables, table_path
 from tickspark.streaming import orders as SO
 from tickspark.streaming import quotes as SQ
-from tickspark.streaming.runner import close_replay, read_stream, run_to_parquet
+from tickspark.streaming.runner import close_replay, latest_rows, read_stream, run_to_parquet, run_updates
 
 STORED_TABLES = [
     "quote_log", "master_dumps", "option_bars", "order_events", "positions", "subscribers", "strategies",
@@ -449,12 +451,13 @@ def instrument_universe(spark: SparkSession, root: str) -> DataFrame:
 # --- streams (run to completion on the files present, with checkpoints) --------------------------
 
 def stream_ohlc(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the quote log as a stream; finished candles are appended to the bar table."""
+    """Replay the quote log as a stream: live candles, with finished ones appended to the bar table."""
+    folder = job_folder(spark, "stream_ohlc")
     ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"))
-    data = run_to_parquet(SQ.candles(ticks), job_folder(spark, "stream_ohlc"), "stream_ohlc")
-    emitted = spark.read.schema(SQ.CANDLE_DDL).parquet(data)
-    twin = SQ.candles(Q.quote_parse(Tables(spark, root).quote_log))
-    return close_replay(emitted, twin, ["exchange_instrument_id", "window_start"])
+    updates, watermark = run_updates(SQ.candles(ticks), folder, "stream_ohlc")
+    live = latest_rows(spark, updates, SQ.CANDLE_DDL, SQ.CANDLE_KEY)
+    SQ.append_finished(spark, live, watermark, os.path.join(folder, "bars"))
+    return live.select(*SQ.CANDLE_COLUMNS)
 
 
 def stream_order_outcomes(spark: SparkSession, root: str) -> DataFrame:

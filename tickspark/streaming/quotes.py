@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickspark.sources.quotes import _tick_rows, _with_envelope
 
 CANDLE_COLUMNS = ["exchange_instrument_id", "window_start", "open", "high", "low", "close", "ticks"]
+CANDLE_KEY = ["exchange_instrument_id", "window_start"]
 CANDLE_DDL = (
     "exchange_instrument_id bigint, window_start timestamp_ntz, open decimal(12,2), high decimal(12,2), "
     "low decimal(12,2), close decimal(12,2), ticks bigint"
@@ -50,6 +51,24 @@ def candles(ticks: DataFrame, seconds: int = 60, delay: str = "10 minutes") -> D
     )
 
 
+def append_finished(spark, live: DataFrame, watermark: str | None, bars_path: str, seconds: int = 60) -> None:
+    """Append candles whose window ended at or before ``watermark`` to the bar table, each once.
+
+    Windows already in the table are skipped, so rerunning after a restart
+    appends only windows finished since.
+    """
+    from tickspark.plans.store import path_exists
+
+    if watermark is None:
+        return
+    cutoff = F.to_timestamp(F.lit(watermark.replace("Z", ""))).cast("timestamp_ntz")
+    finished = live.filter(F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds)) <= cutoff)
+    if path_exists(spark, bars_path):
+        stored = spark.read.schema(CANDLE_DDL).parquet(bars_path).select(*CANDLE_KEY)
+        finished = finished.join(stored, CANDLE_KEY, "left_anti")
+    finished.select(*CANDLE_COLUMNS).write.mode("append").parquet(bars_path)
+
+
 def subscription_intervals(actions: DataFrame) -> DataFrame:
     """Per (segment, instrument): [start, end) spans over which the latest action (any client) holds.
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickspark.plans.store import list_children
 from tickspark.schemas import TABLE_DDL
 from tickspark.sources.tables import table_path
 
@@ -65,3 +67,40 @@ def close_replay(emitted: DataFrame, twin: DataFrame, keys: list[str]) -> DataFr
     """
     still_open = twin.join(emitted.select(*keys), keys, "left_anti")
     return emitted.unionByName(still_open.select(*emitted.columns))
+
+
+def run_updates(stream: DataFrame, folder: str, query_name: str, trigger: dict | None = None) -> tuple[str, str | None]:
+    """Run an aggregating ``stream`` in update mode; each micro-batch's changed rows go to their own folder.
+
+    A batch writes ``folder/updates/batch_id=<n>`` with overwrite, so a retried
+    batch replaces its own output and nothing is written twice. Returns the
+    updates path and the final event-time watermark (ISO text, or None).
+    """
+    updates = os.path.join(folder, "updates")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}"))
+
+    query = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .queryName(query_name)
+        .foreachBatch(write_batch)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    progress = query.lastProgress or {}
+    return updates, (progress.get("eventTime") or {}).get("watermark")
+
+
+def latest_rows(spark: SparkSession, updates: str, ddl: str, keys: list[str]) -> DataFrame:
+    """The latest version of every key across the update folders (greatest batch id wins)."""
+    if not list_children(spark, updates):
+        return spark.createDataFrame([], ddl)
+    rows = spark.read.schema(ddl + ", batch_id bigint").parquet(updates)
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_r"))
+    return latest.select(*keys, "_r.*")
