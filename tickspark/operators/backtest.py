@@ -363,3 +363,50 @@ def short_straddle_backtest(entries: DataFrame, exits: DataFrame, index_ticks: D
         "name", "spot", "entry_price", "stop", "exit_price", "exit_time", "stopped", "leg_pnl", "day_pnl",
         "stopped_legs", "gap", "gap_pct", "flag",
     )
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+def _index_ticks_sql() -> str:
+    from tickspark.sources.quotes import QUOTE_PARSE_SQL
+
+    return f"SELECT * FROM ({QUOTE_PARSE_SQL}) WHERE message_code = 1504 AND price IS NOT NULL"
+
+
+ATM_STRIKE_SQL = f"""
+SELECT msg_id, pos, exchange_instrument_id, price,
+       CAST(round_even(price / step, 0) * step AS BIGINT) AS atm
+FROM (SELECT *, CASE exchange_instrument_id WHEN 990001 THEN 50 WHEN 990002 THEN 100 END AS step
+      FROM ({_index_ticks_sql()}))
+"""
+
+SESSION_CHANGE_SQL = f"""
+SELECT exchange_instrument_id, date, spot_entry, spot_exit, CAST(spot_exit - spot_entry AS DECIMAL(12,2)) AS change
+FROM (SELECT exchange_instrument_id, CAST(exchange_time AS DATE) AS date,
+             arg_max(price, (exchange_time, msg_id, pos)) FILTER (WHERE strftime(exchange_time, '%H:%M:%S') <= '13:00:00') AS spot_entry,
+             arg_max(price, (exchange_time, msg_id, pos)) FILTER (WHERE strftime(exchange_time, '%H:%M:%S') <= '14:55:00') AS spot_exit
+      FROM ({_index_ticks_sql()}) GROUP BY 1, 2)
+"""
+
+_DAILY_INDEX_SQL = f"""
+SELECT exchange_instrument_id, date, open, high, low, close,
+       lag(close) OVER w AS prev_close, lag(high) OVER w AS pdh, lag(low) OVER w AS pdl
+FROM (SELECT exchange_instrument_id, CAST(exchange_time AS DATE) AS date,
+             arg_min(price, (exchange_time, msg_id, pos)) AS open, arg_max(price, (exchange_time, msg_id, pos)) AS close,
+             max(price) AS high, min(price) AS low
+      FROM ({_index_ticks_sql()})
+      WHERE strftime(exchange_time, '%H:%M:%S') BETWEEN '09:15:00' AND '15:30:00'
+      GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY exchange_instrument_id ORDER BY date)
+"""
+
+OPENING_GAP_SQL = f"""
+SELECT exchange_instrument_id, date, open, prev_close, CAST(open - prev_close AS DECIMAL(12,2)) AS gap,
+       CAST(round((open - prev_close) / prev_close * 100, 2) AS DECIMAL(12,2)) AS gap_pct
+FROM ({_DAILY_INDEX_SQL})
+"""
+
+PREV_DAY_BREAKOUT_SQL = f"""
+SELECT exchange_instrument_id, date, open, pdh, pdl,
+       CASE WHEN open > pdh THEN 'Day Open > PDH' WHEN open < pdl THEN 'Day Open < PDL' ELSE '-' END AS flag
+FROM ({_DAILY_INDEX_SQL})
+"""

@@ -258,3 +258,23 @@ SELECT r.order_id,
 FROM (SELECT DISTINCT order_id FROM positions WHERE order_id IS NOT NULL) r
 LEFT JOIN ({CURRENT_STATE_SQL}) c ON r.order_id = c.app_order_id
 """
+
+LTP_ASOF_SQL = """
+WITH ticks AS (
+  SELECT exchange_instrument_id, exchange_time, arg_max(price, (msg_id, pos)) AS price
+  FROM ({ticks}) WHERE exchange_segment = 2 AND price IS NOT NULL GROUP BY 1, 2),
+requests AS (
+  SELECT app_order_id, arg_min(exchange_instrument_id, (polled_at, event_id)) AS exchange_instrument_id,
+         min(polled_at) AS request_time
+  FROM order_events GROUP BY 1)
+SELECT r.app_order_id, r.exchange_instrument_id, r.request_time,
+       CAST(coalesce(t.price, 0) AS DECIMAL(12,2)) AS ltp, t.price IS NOT NULL AS found
+FROM requests r ASOF LEFT JOIN ticks t
+  ON r.exchange_instrument_id = t.exchange_instrument_id AND r.request_time >= t.exchange_time
+"""
+
+
+def ltp_asof_sql() -> str:
+    from tickspark.sources.quotes import QUOTE_PARSE_SQL
+
+    return LTP_ASOF_SQL.format(ticks=QUOTE_PARSE_SQL)

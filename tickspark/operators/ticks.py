@@ -68,3 +68,21 @@ def bar_tick_reconcile(bars: DataFrame, ticks: DataFrame, names: DataFrame) -> D
         "name", "datetime", F.col("bar_close").cast(PRICE), F.col("tick_close").cast(PRICE),
         (F.col("bar_close") - F.col("tick_close")).cast(PRICE).alias("diff"),
     )
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+def _priced_ticks_sql() -> str:
+    from tickspark.sources.quotes import QUOTE_PARSE_SQL
+
+    return f"SELECT * FROM ({QUOTE_PARSE_SQL}) WHERE price IS NOT NULL"
+
+
+OHLC_RESAMPLE_SQL = f"""
+SELECT exchange_segment, exchange_instrument_id,
+       time_bucket(INTERVAL 300 SECOND, exchange_time, TIMESTAMP '2024-01-01 09:15:00') AS window_start,
+       arg_min(price, (exchange_time, msg_id, pos)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (exchange_time, msg_id, pos)) AS close, count(*) AS ticks
+FROM ({_priced_ticks_sql()})
+WHERE exchange_time >= TIMESTAMP '2024-01-01 09:15:00' AND exchange_time < TIMESTAMP '2024-03-29 00:00:00'
+GROUP BY 1, 2, 3
+"""

@@ -89,7 +89,7 @@ def master_ingest_frames(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
     (``too_many_fields``) and lines without a readable instrument id (``no_instrument_id``).
     Cash rows outside series EQ and BE are dropped, as the cash parser does.
     """
-    limit =F.when(F.col("exchange_segment_src") == "NSECM", CM_FIELD_COUNT).otherwise(FO_FIELD_COUNT)
+    limit = F.when(F.col("exchange_segment_src") == "NSECM", CM_FIELD_COUNT).otherwise(FO_FIELD_COUNT)
     fo = parse_segment(dumps, "NSEFO", True).withColumn("exchange_segment_src", F.lit("NSEFO"))
     cm = parse_segment(dumps, "NSECM", True).withColumn("exchange_segment_src", F.lit("NSECM"))
     rows = fo.unionByName(cm)
@@ -126,3 +126,29 @@ def snapshot_of(master: DataFrame, dumps: DataFrame, as_of=None) -> DataFrame:
         return master.filter(F.col("snapshot_date") == F.lit(as_of).cast("date"))
     latest = latest_snapshot_date(dumps)
     return master.join(F.broadcast(latest), master["snapshot_date"] == latest["as_of"], "left_semi")
+
+
+def _master_parse_sql(segment: str, n_fields: int, series_filter: bool) -> str:
+    """DuckDB statement of the typed master rows of one segment's dump lines."""
+    duck = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+    cols = []
+    for i, (name, dtype) in enumerate(MASTER_FIELDS):
+        target = duck.get(dtype, dtype.upper())
+        if i < n_fields:
+            cols.append(f"TRY_CAST(nullif(trim(parts[{i + 1}]), '') AS {target}) AS {name}")
+        else:
+            cols.append(f"CAST(NULL AS {target}) AS {name}")
+    where = " AND series IN ('EQ', 'BE')" if series_filter else ""
+    return f"""
+SELECT * FROM (
+  SELECT snapshot_date, {", ".join(cols)}, CAST(len(parts) AS INTEGER) AS field_count
+  FROM (SELECT snapshot_date, string_split(regexp_replace(line, '\\r$', ''), '|') AS parts
+        FROM master_dumps
+        WHERE segment = '{segment}' AND trim(regexp_replace(line, '\\r$', '')) <> ''))
+WHERE true{where}
+"""
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+MASTER_FO_PARSE_SQL = _master_parse_sql("NSEFO", FO_FIELD_COUNT, False)
+MASTER_EQ_PARSE_SQL = _master_parse_sql("NSECM", CM_FIELD_COUNT, True)

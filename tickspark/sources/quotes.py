@@ -136,3 +136,39 @@ def priced_ticks(quote_log: DataFrame) -> DataFrame:
 def index_ticks(quote_log: DataFrame) -> DataFrame:
     """Index readings (message code 1504) with a value."""
     return priced_ticks(quote_log).filter(F.col("message_code") == 1504)
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+RESPONSE_CLASSIFY_SQL = """
+SELECT DISTINCT msg_id, http_status,
+  CASE WHEN content_type IS NULL OR NOT starts_with(content_type, 'application/json') THEN 'wrong_content_type'
+       WHEN body IS NULL OR NOT coalesce(json_valid(body), false) THEN 'bad_json'
+       WHEN json_extract_string(body, '$.type') = 'error'
+            AND json_extract_string(body, '$.description') = 'Invalid Token' THEN 'invalid_token'
+       WHEN json_extract_string(body, '$.type') = 'error'
+            AND json_extract_string(body, '$.description') = 'Bad Request' THEN 'bad_request'
+       WHEN json_extract_string(body, '$.type') = 'error' THEN 'error'
+       ELSE 'ok' END AS class,
+  CASE WHEN coalesce(json_valid(body), false) THEN json_extract_string(body, '$.description') END AS description
+FROM quote_log
+"""
+
+QUOTE_PARSE_SQL = """
+WITH env AS (
+  SELECT DISTINCT msg_id, received_at, body FROM quote_log
+  WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_extract_string(body, '$.type') = 'success'),
+elements AS (
+  SELECT msg_id, received_at, pos,
+         json_extract_string(body, '$.result.listQuotes[' || pos || ']') AS q
+  FROM env, range(0, CAST(coalesce(json_array_length(body, '$.result.listQuotes'), 0) AS BIGINT)) r(pos))
+SELECT msg_id, CAST(pos AS INTEGER) AS pos, received_at,
+       CAST(json_extract(q, '$.MessageCode') AS INTEGER) AS message_code,
+       CAST(json_extract(q, '$.ExchangeSegment') AS INTEGER) AS exchange_segment,
+       CAST(json_extract(q, '$.ExchangeInstrumentID') AS BIGINT) AS exchange_instrument_id,
+       TRY_CAST(CASE CAST(json_extract(q, '$.MessageCode') AS INTEGER)
+                  WHEN 1501 THEN json_extract_string(q, '$.LastTradedPrice')
+                  WHEN 1504 THEN json_extract_string(q, '$.IndexValue') END AS DECIMAL(12,2)) AS price,
+       TRY_CAST(json_extract_string(q, '$.LastUpdateTime') AS TIMESTAMP) AS exchange_time
+FROM elements
+WHERE coalesce(json_valid(q), false)
+"""
