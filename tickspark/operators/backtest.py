@@ -410,3 +410,34 @@ SELECT exchange_instrument_id, date, open, pdh, pdl,
        CASE WHEN open > pdh THEN 'Day Open > PDH' WHEN open < pdl THEN 'Day Open < PDL' ELSE '-' END AS flag
 FROM ({_DAILY_INDEX_SQL})
 """
+
+_LISTED_SQL = """
+SELECT DISTINCT name AS underlying, CAST(contract_expiration AS DATE) AS expiry
+FROM ({rows}) WHERE series = 'OPTIDX' AND contract_expiration IS NOT NULL
+"""
+
+
+def _expiry_sql(monthly: bool) -> str:
+    from tickspark.sources.master import MASTER_ROWS_SQL
+
+    listed = _LISTED_SQL.format(rows=MASTER_ROWS_SQL)
+    thu = "(date + CAST((4 - dayofweek(date) + 7) % 7 AS INTEGER))"
+    if monthly:
+        last = f"(last_day({thu}) - CAST((dayofweek(last_day({thu})) - 4 + 7) % 7 AS INTEGER))"
+        pick = f"CASE WHEN {last} IN (SELECT expiry FROM listed l WHERE l.underlying = d.underlying) THEN {last} ELSE {last} - 1 END"
+    else:
+        wed = "(date + CAST((3 - dayofweek(date) + 7) % 7 AS INTEGER))"
+        pick = f"CASE WHEN {thu} IN (SELECT expiry FROM listed l WHERE l.underlying = d.underlying) THEN {thu} ELSE {wed} END"
+    return f"""
+WITH listed AS ({listed}),
+d AS (SELECT u.underlying, b.date FROM (SELECT DISTINCT CAST(datetime AS DATE) AS date FROM option_bars) b,
+      (VALUES ('NIFTY'), ('BANKNIFTY')) u(underlying)),
+e AS (SELECT underlying, date, CAST({pick} AS DATE) AS expiry FROM d)
+SELECT underlying, date, expiry,
+       EXISTS (SELECT 1 FROM listed l WHERE l.underlying = e.underlying AND l.expiry = e.expiry) AS is_listed
+FROM e
+"""
+
+
+WEEKLY_EXPIRY_SQL = _expiry_sql(False)
+MONTHLY_EXPIRY_SQL = _expiry_sql(True)

@@ -258,3 +258,101 @@ def id_description(dumps: DataFrame) -> DataFrame:
     return m.groupBy(code.alias("_seg"), F.col("exchange_instrument_id").alias("_id")).agg(
         F.max_by("description", F.struct("snapshot_date", "field_count", "description")).alias("instrument_name")
     )
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+def _sql():
+    from tickspark.sources.master import MASTER_ALL_SERIES_SQL, MASTER_ONE_PER_KEY_SQL, MASTER_ROWS_SQL
+
+    return MASTER_ROWS_SQL, MASTER_ALL_SERIES_SQL, MASTER_ONE_PER_KEY_SQL
+
+
+_ROWS, _ALL_SERIES, _ONE = _sql()
+_LATEST = "(SELECT max(snapshot_date) FROM master_dumps)"
+
+SERIES_LIST_SQL = f"SELECT DISTINCT exchange_segment, series FROM ({_ALL_SERIES}) WHERE series IS NOT NULL"
+
+EXPIRY_LIST_SQL = f"""
+SELECT DISTINCT exchange_segment, series, name, CAST(contract_expiration AS DATE) AS expiry
+FROM ({_ROWS}) WHERE contract_expiration IS NOT NULL
+"""
+
+OPTION_TYPE_LIST_SQL = f"""
+SELECT DISTINCT name, CAST(contract_expiration AS DATE) AS expiry,
+       CASE option_type WHEN 3 THEN 'CE' WHEN 4 THEN 'PE' END AS option_type
+FROM ({_ROWS}) WHERE series IN ('OPTIDX', 'OPTSTK') AND option_type IN (3, 4)
+"""
+
+INDEX_LIST_SQL = f"""
+SELECT DISTINCT exchange_segment, underlying_index_name FROM ({_ROWS}) WHERE underlying_index_name IS NOT NULL
+"""
+
+FO_LOOKUP_SQL = f"""
+SELECT s.symbol, coalesce(m.id, -1) AS exchange_instrument_id
+FROM (SELECT DISTINCT trim(instrument) AS symbol FROM positions) s
+LEFT JOIN (SELECT description, min(exchange_instrument_id) AS id FROM ({_ROWS})
+           WHERE exchange_segment = 'NSEFO' AND snapshot_date = {_LATEST} GROUP BY 1) m ON s.symbol = m.description
+"""
+
+EQ_LOOKUP_SQL = f"""
+SELECT s.symbol, coalesce(m.id, -1) AS exchange_instrument_id
+FROM (SELECT DISTINCT trim(underlying) AS symbol FROM positions) s
+LEFT JOIN (SELECT name, min(exchange_instrument_id) AS id FROM ({_ROWS})
+           WHERE exchange_segment = 'NSECM' GROUP BY 1) m ON s.symbol = m.name
+"""
+
+_UNIVERSE_COLS = ("exchange_segment, instrument_type, exchange_instrument_id, name, description, series, "
+                  "underlying_index_name, contract_expiration, strike_price, option_type")
+
+LIVE_DERIVATIVES_SQL = f"""
+SELECT {_UNIVERSE_COLS} FROM ({_ONE})
+WHERE snapshot_date = {_LATEST} AND series IN ('OPTIDX', 'FUTIDX', 'FUTSTK') AND name <> 'FINNIFTY'
+  AND instrument_type IN (1, 2)
+  AND contract_expiration BETWEEN CAST(snapshot_date AS TIMESTAMP)
+      AND CAST(date_trunc('month', snapshot_date) + INTERVAL 2 MONTH AS TIMESTAMP)
+"""
+
+INDEX_OPTION_CHAIN_SQL = f"""
+SELECT exchange_segment, exchange_instrument_id, name, description, series, underlying_index_name,
+       contract_expiration, strike_price, CASE option_type WHEN 3 THEN 'CE' WHEN 4 THEN 'PE' END AS option_type
+FROM ({_ONE})
+WHERE snapshot_date = {_LATEST} AND series = 'OPTIDX' AND name IN ('NIFTY', 'BANKNIFTY')
+  AND strike_price % 100 = 0
+  AND (strike_price BETWEEN 21000 AND 22500 OR strike_price BETWEEN 46000 AND 49000)
+"""
+
+INSTRUMENT_SEARCH_SQL = f"""
+SELECT exchange_segment, exchange_instrument_id, name, description, series FROM ({_ONE})
+WHERE snapshot_date = {_LATEST}
+  AND (contains(lower(name), 'nifty24f') OR contains(lower(description), 'nifty24f'))
+"""
+
+INSTRUMENTS_BY_ID_SQL = f"""
+SELECT * FROM ({_ONE}) m
+WHERE snapshot_date = {_LATEST}
+  AND EXISTS (SELECT 1 FROM subscription_actions a
+              WHERE m.exchange_instrument_id = a.exchange_instrument_id
+                AND m.exchange_segment = CASE a.exchange_segment WHEN 1 THEN 'NSECM' WHEN 2 THEN 'NSEFO' END)
+"""
+
+EQUITY_WATCHLIST_SQL = f"""
+SELECT DISTINCT {_UNIVERSE_COLS} FROM ({_ROWS})
+WHERE instrument_type = 8 AND series IN ('EQ', 'BE')
+  AND name IN (SELECT name FROM ({_ALL_SERIES}) WHERE exchange_segment = 'NSECM'
+               AND (suffix(name, 'TEX') OR suffix(name, 'PHARM') OR suffix(name, 'BANK')))
+"""
+
+CONTRACT_RESOLVE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT trim(exchange) AS exchange, trim(instrument_type) AS series, trim(underlying) AS name,
+         CAST(try_strptime(trim(expiry), '%d-%m-%Y') AS DATE) AS expiry, trim(option_type) AS option_type, strike
+  FROM positions),
+m AS (SELECT * FROM ({_ROWS}) WHERE snapshot_date = {_LATEST})
+SELECT r.exchange, r.series, r.name, r.expiry, r.option_type, r.strike, min(m.exchange_instrument_id) AS exchange_instrument_id
+FROM r LEFT JOIN m
+  ON r.exchange IS NOT DISTINCT FROM m.exchange_segment AND r.series IS NOT DISTINCT FROM m.series
+ AND r.name IS NOT DISTINCT FROM m.name AND r.expiry IS NOT DISTINCT FROM CAST(m.contract_expiration AS DATE)
+ AND (CASE r.option_type WHEN 'CE' THEN 3 WHEN 'PE' THEN 4 END) IS NOT DISTINCT FROM m.option_type
+ AND CAST(r.strike AS DECIMAL(10,2)) IS NOT DISTINCT FROM m.strike_price
+GROUP BY 1, 2, 3, 4, 5, 6
+"""

@@ -278,3 +278,49 @@ def ltp_asof_sql() -> str:
     from tickspark.sources.quotes import QUOTE_PARSE_SQL
 
     return LTP_ASOF_SQL.format(ticks=QUOTE_PARSE_SQL)
+
+_EVENTS_SQL = """
+SELECT *, try_cast(substr(last_update_datetime, 1, 19) AS TIMESTAMP) AS event_time FROM order_events
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT *, lag(order_status) OVER w AS prev_status, lag(cumulative_quantity) OVER w AS prev_qty,
+         row_number() OVER w AS n
+  FROM ({_EVENTS_SQL}) WINDOW w AS (PARTITION BY app_order_id ORDER BY event_time NULLS FIRST, polled_at, event_id))
+SELECT app_order_id, CAST(row_number() OVER (PARTITION BY app_order_id ORDER BY n) AS INTEGER) AS seq,
+       order_status, prev_status AS previous_status, event_time AS changed_at, cumulative_quantity
+FROM e
+WHERE n = 1 OR order_status IS DISTINCT FROM prev_status OR cumulative_quantity IS DISTINCT FROM prev_qty
+"""
+
+STALE_ORDERS_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+p AS (SELECT app_order_id, min(event_time) AS placed_at FROM e GROUP BY 1),
+j AS (SELECT e.*, p.placed_at, p.placed_at + INTERVAL 27500 MILLISECOND AS deadline FROM e JOIN p USING (app_order_id))
+SELECT app_order_id, placed_at,
+       arg_max(order_status, (event_time, polled_at, event_id)) FILTER (WHERE event_time <= deadline) AS status_at_timeout
+FROM j
+GROUP BY app_order_id, placed_at, deadline
+HAVING deadline <= (SELECT max(event_time) FROM e)
+   AND count(*) FILTER (WHERE event_time <= deadline AND order_status IN ('Filled', 'Cancelled', 'Rejected')) = 0
+"""
+
+ORDER_FILL_TRACKING_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+a AS (
+  SELECT app_order_id, min(event_time) AS placed_at,
+         arg_min(event_time, (event_time, polled_at, event_id)) FILTER (WHERE order_status = 'Filled') AS fill_time,
+         arg_min(order_average_traded_price, (event_time, polled_at, event_id)) FILTER (WHERE order_status = 'Filled') AS fill_text,
+         bool_or(order_status = 'Rejected') AS rej, bool_or(order_status = 'Cancelled') AS can, max(event_time) AS last_t
+  FROM e GROUP BY 1)
+SELECT app_order_id, placed_at,
+       CASE WHEN fill_time <= placed_at + INTERVAL 27500 MILLISECOND THEN 'filled'
+            WHEN rej THEN 'rejected' WHEN can THEN 'cancelled'
+            WHEN last_t >= placed_at + INTERVAL 27500 MILLISECOND OR fill_time IS NOT NULL THEN 'timed_out'
+            ELSE 'open' END AS outcome,
+       CASE WHEN fill_time <= placed_at + INTERVAL 27500 MILLISECOND
+            THEN try_cast(nullif(trim(replace(fill_text, ',', '')), '') AS DECIMAL(12,2)) END AS fill_price,
+       CASE WHEN fill_time <= placed_at + INTERVAL 27500 MILLISECOND THEN fill_time END AS fill_time
+FROM a
+"""

@@ -236,3 +236,12 @@ SELECT strategy_id, run_counter, deployment_type,
        count(*) AS fills, min(entry_date) AS first_fill
 FROM ledger GROUP BY 1, 2, 3
 """
+
+STOP_LEVELS_SQL = """
+WITH s AS (SELECT strategy_id, arg_min(stop_loss, id) AS sl, arg_min(target, id) AS tg FROM strategy_params GROUP BY 1)
+SELECT p.id, p.traded_price, trim(p.txn_type) AS txn_type,
+       CAST(round(p.traded_price * (1 + CASE WHEN trim(p.txn_type) = 'S' THEN 1 ELSE -1 END * s.sl * 0.01), 2) AS DECIMAL(12,2)) AS stop,
+       CAST(round(p.traded_price * (1 - CASE WHEN trim(p.txn_type) = 'S' THEN 1 ELSE -1 END * s.tg * 0.01), 2) AS DECIMAL(12,2)) AS target_level
+FROM positions p JOIN s ON p.strategy_id = s.strategy_id
+WHERE trim(p.condition_type) = 'ENTRY' AND p.traded_price IS NOT NULL
+"""

@@ -128,7 +128,7 @@ def snapshot_of(master: DataFrame, dumps: DataFrame, as_of=None) -> DataFrame:
     return master.join(F.broadcast(latest), master["snapshot_date"] == latest["as_of"], "left_semi")
 
 
-def _master_parse_sql(segment: str, n_fields: int, series_filter: bool) -> str:
+def _master_parse_sql(segment: str, n_fields: int, series_filter: bool, keep_line: bool = False) -> str:
     """DuckDB statement of the typed master rows of one segment's dump lines."""
     duck = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
     cols = []
@@ -141,8 +141,9 @@ def _master_parse_sql(segment: str, n_fields: int, series_filter: bool) -> str:
     where = " AND series IN ('EQ', 'BE')" if series_filter else ""
     return f"""
 SELECT * FROM (
-  SELECT snapshot_date, {", ".join(cols)}, CAST(len(parts) AS INTEGER) AS field_count
-  FROM (SELECT snapshot_date, string_split(regexp_replace(line, '\\r$', ''), '|') AS parts
+  SELECT snapshot_date, {", ".join(cols)}, CAST(len(parts) AS INTEGER) AS field_count{", line" if keep_line else ""}
+  FROM (SELECT snapshot_date, string_split(regexp_replace(line, '\\r$', ''), '|') AS parts,
+               regexp_replace(line, '\\r$', '') AS line
         FROM master_dumps
         WHERE segment = '{segment}' AND trim(regexp_replace(line, '\\r$', '')) <> ''))
 WHERE true{where}
@@ -152,3 +153,16 @@ WHERE true{where}
 # DuckDB statements of what these queries return, over views named after the tables.
 MASTER_FO_PARSE_SQL = _master_parse_sql("NSEFO", FO_FIELD_COUNT, False)
 MASTER_EQ_PARSE_SQL = _master_parse_sql("NSECM", CM_FIELD_COUNT, True)
+
+# Both segments, every snapshot, repeats kept; the cash rows with and without the series filter.
+MASTER_ROWS_SQL = f"{MASTER_FO_PARSE_SQL} UNION ALL {MASTER_EQ_PARSE_SQL}"
+MASTER_ALL_SERIES_SQL = f"{MASTER_FO_PARSE_SQL} UNION ALL {_master_parse_sql('NSECM', CM_FIELD_COUNT, False)}"
+# One row per (snapshot, segment, id): most fields, then the greatest line, as the ingest keeps.
+MASTER_ONE_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (line, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, exchange_segment, exchange_instrument_id
+                               ORDER BY field_count DESC, line DESC) AS rn
+  FROM ({_master_parse_sql("NSEFO", FO_FIELD_COUNT, False, True)} UNION ALL
+        {_master_parse_sql("NSECM", CM_FIELD_COUNT, True, True)}))
+WHERE rn = 1
+"""
