@@ -275,3 +275,24 @@ def test_short_leg_stop_rounds_half_up(spark):
     exits = spark.createDataFrame([("SELL", 1, 25, entry, stop)],
                                   "side string, lots int, lot_size int, entry_price decimal(12,2), exit_price decimal(12,2)")
     assert leg_pnl(exits).collect()[0].leg_pnl == Decimal("-2775.50")
+
+
+def test_squareoff_exact_and_daywise(spark, positions):
+    day = P.positions_daywise(positions)
+    req = spark.createDataFrame(
+        [(7, 2, "NIFTY2431421700PE", "MIS", dt.date(2024, 3, 13), None, 500),
+         (7, 2, "NIFTY2431421700PE", "NRML", dt.date(2024, 3, 14), 50, None)],
+        "strategy_id bigint, broker_id bigint, instrument string, product_type string, day date, percent int, "
+        "quantity bigint")
+    got = {(r.product_type, r.day): (r.side, r.qty) for r in P.squareoff_quantities(day, req).collect()}
+    # 60 sold net on the 13th (exact 500 is capped), 20 bought on the 14th (half of it)
+    assert got == {("MIS", dt.date(2024, 3, 13)): ("BUY", 60), ("NRML", dt.date(2024, 3, 14)): ("SELL", 10)}
+
+
+def test_holdings_are_positive_cash_positions(spark):
+    rows = [fill(1, 900, "B ", 10, Decimal("100.00"), 13), fill(2, 901, "B ", 5, Decimal("50.00"), 13),
+            fill(3, 902, "S ", 5, Decimal("55.00"), 14)]
+    rows = [(r[0], r[1], r[2], r[3], "NSECM  " if r[0] < 3 else "NSEFO  ", "ABC-EQ" if r[0] == 1 else "XYZ-EQ") + r[6:]
+            for r in rows]
+    got = {r.instrument: r.net_qty for r in P.holdings(spark.createDataFrame(rows, POSITIONS)).collect()}
+    assert got == {"ABC-EQ": 10, "XYZ-EQ": 5}

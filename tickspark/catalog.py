@@ -218,6 +218,10 @@ def position_mtm(spark: SparkSession, root: str, as_of: str = "2024-03-28") -> D
     return P.position_mtm(net, ids, Q.priced_ticks(t.quote_log), f"{as_of} 15:30:00")
 
 
+def holdings(spark: SparkSession, root: str) -> DataFrame:
+    return P.holdings(Tables(spark, root).positions)
+
+
 def fill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return P.fill_reconciliation(t.positions, O.order_book(t.order_events))
@@ -391,6 +395,13 @@ def short_straddle_backtest(spark: SparkSession, root: str) -> DataFrame:
     return BT.short_straddle_backtest(entries, exits, Q.index_ticks(Tables(spark, root).quote_log))
 
 
+def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The report summary (total, mean, best, worst, wins, losses) of each backtested strategy."""
+    days = BT.report_days(_exits(spark, root))
+    names = days.select("report_id", "strategy").distinct()
+    return names.join(RM.pnl_summary(days), "report_id")
+
+
 # --- ticks ---------------------------------------------------------------------------------------
 
 def ohlc_resample(spark: SparkSession, root: str) -> DataFrame:

@@ -224,6 +224,21 @@ def day_pnl(exits: DataFrame) -> DataFrame:
     )
 
 
+def report_days(exits: DataFrame, report_id_of=None) -> DataFrame:
+    """Backtest day profits in the exported report's shape: profit truncated toward zero, legs and stops.
+
+    ``report_id`` numbers the strategies (dense, by name), so the report
+    metrics (:mod:`tickspark.operators.reports`) run on backtests unchanged.
+    """
+    days = day_pnl(exits)
+    ids = days.select("strategy").distinct().withColumn(
+        "report_id", F.dense_rank().over(Window.orderBy("strategy")).cast("bigint")
+    )
+    return days.join(F.broadcast(ids), "strategy").select(
+        "report_id", "strategy", "date", F.col("day_pnl").cast("bigint").alias("profit"), "legs", "stopped_legs"
+    )
+
+
 def intraday_mtm(exits: DataFrame, entries: DataFrame, bars: DataFrame, step_minutes: int = 1) -> DataFrame:
     """Best and worst combined mark-to-market of each day's legs, minute by minute from entry to exit.
 

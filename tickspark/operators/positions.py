@@ -67,17 +67,22 @@ def positions_netwise(positions: DataFrame, as_of="2024-03-28") -> DataFrame:
 
 
 def squareoff_quantities(net: DataFrame, requests: DataFrame) -> DataFrame:
-    """Orders that square off a percentage of each requested open position.
+    """Orders that square off each requested open position, by percentage or exact quantity.
 
-    ``requests`` has the position key and ``percent``. Quantity =
-    floor(|net| * percent / 100) capped at |net|, on the opposite side; zero
-    quantities are dropped.
+    ``net`` is day-wise (:func:`positions_daywise`, pass requests with ``day``)
+    or net-wise (:func:`positions_netwise`) positions. ``requests`` has the
+    position key and ``percent`` and/or ``quantity``: an exact quantity wins,
+    else floor(|net| * percent / 100). Either is capped at |net|, on the
+    opposite side; zero quantities are dropped.
     """
-    j = net.filter(F.col("net_qty") != 0).join(requests, POSITION_KEY)
+    key = POSITION_KEY + (["day"] if "day" in requests.columns and "day" in net.columns else [])
+    j = net.filter(F.col("net_qty") != 0).join(requests, key)
     absq = F.abs(F.col("net_qty"))
-    qty = F.least(F.floor(absq * F.col("percent") / F.lit(100)).cast("bigint"), absq)
+    by_percent = F.floor(absq * F.col("percent") / F.lit(100)) if "percent" in requests.columns else F.lit(None)
+    wanted = F.coalesce(F.col("quantity"), by_percent) if "quantity" in requests.columns else by_percent
+    qty = F.least(wanted.cast("bigint"), absq)
     out = j.select(
-        *POSITION_KEY,
+        *key,
         F.when(F.col("net_qty") > 0, F.lit("SELL")).otherwise(F.lit("BUY")).alias("side"),
         qty.alias("qty"),
     )
@@ -105,6 +110,12 @@ def position_convert(net: DataFrame, requests: DataFrame) -> DataFrame:
     return base.unionByName(moves).groupBy(*key, "product_type").agg(F.sum("delta").alias("net_qty"))
 
 
+def holdings(positions: DataFrame, as_of="2024-03-28") -> DataFrame:
+    """Cash-segment positions held: net-wise positions on NSECM with a positive quantity."""
+    cash = positions.filter(F.trim("exchange") == "NSECM")
+    return positions_netwise(cash, as_of).filter(F.col("net_qty") > 0)
+
+
 def run_pnl(positions: DataFrame) -> DataFrame:
     """Sold minus bought amount per strategy run, live and paper apart."""
     led = ledger(positions)
