@@ -315,3 +315,34 @@ FROM (SELECT *, row_number() OVER (PARTITION BY client_id, exchange_segment, exc
       FROM subscription_actions)
 WHERE rn = 1 AND action = 'subscribe'
 """
+
+
+def strategy_scorecard_sql() -> str:
+    """DuckDB statement of the strategy scorecard on 2024-03-01."""
+    from tickspark.operators.positions import RUN_PNL_SQL
+
+    return f"""
+WITH runs AS ({RUN_PNL_SQL}),
+subs AS (SELECT strategy_id, count(*) AS n FROM subscribers
+         WHERE is_active = 'Y' AND start_date <= DATE '2024-03-01'
+           AND (end_date IS NULL OR end_date >= DATE '2024-03-01') GROUP BY 1),
+live AS (SELECT strategy_id, count(*) AS runs, sum(pnl) AS pnl FROM runs WHERE deployment_type = 'LIVE' GROUP BY 1)
+SELECT s.id AS strategy_id, s.name, coalesce(subs.n, 0) AS active_subscribers, coalesce(live.runs, 0) AS runs,
+       CAST(coalesce(live.pnl, 0) AS DECIMAL(22,1)) AS live_pnl
+FROM strategies s LEFT JOIN subs ON s.id = subs.strategy_id LEFT JOIN live ON s.id = live.strategy_id
+"""
+
+
+def _rule_sql(table: str, rules) -> str:
+    parts = []
+    for column, kind, limit in rules:
+        name = _rule_name(column, kind, limit)
+        cond = {"not_null": f"{column} IS NULL", "max_length": f"length({column}) > {limit}",
+                "abs_below": f"abs({column}) >= {limit}"}[kind]
+        parts.append(f"SELECT '{table}' AS table_name, id, '{name}' AS rule FROM {table} WHERE {cond}")
+    return " UNION ALL ".join(parts)
+
+
+CONSTRAINT_VIOLATIONS_SQL = (
+    _rule_sql("subscribers", SUBSCRIBER_RULES) + " UNION ALL " + _rule_sql("positions", POSITION_RULES)
+)

@@ -256,3 +256,39 @@ SELECT p.id, p.traded_price, trim(p.txn_type) AS txn_type,
 FROM positions p JOIN s ON p.strategy_id = s.strategy_id
 WHERE trim(p.condition_type) = 'ENTRY' AND p.traded_price IS NOT NULL
 """
+
+
+def position_mtm_sql() -> str:
+    """DuckDB statement of the positions marked to market at 2024-03-28 15:30."""
+    from tickspark.operators.instruments import FO_LOOKUP_SQL
+    from tickspark.sources.quotes import QUOTE_PARSE_SQL
+
+    return f"""
+WITH net AS ({POSITIONS_NETWISE_SQL}),
+ids AS ({FO_LOOKUP_SQL}),
+px AS (SELECT exchange_instrument_id, arg_max(price, (exchange_time, msg_id, pos)) AS ltp
+       FROM ({QUOTE_PARSE_SQL})
+       WHERE exchange_segment = 2 AND price IS NOT NULL AND exchange_time <= TIMESTAMP '2024-03-28 15:30:00'
+       GROUP BY 1)
+SELECT n.strategy_id, n.broker_id, n.instrument, n.product_type, n.net_qty, p.ltp,
+       CAST(n.cash + n.net_qty * p.ltp AS DECIMAL(24,2)) AS mtm
+FROM net n LEFT JOIN ids i ON n.instrument = i.symbol LEFT JOIN px p ON i.exchange_instrument_id = p.exchange_instrument_id
+"""
+
+
+def fill_reconciliation_sql() -> str:
+    """DuckDB statement of the live fills checked against the order book."""
+    from tickspark.operators.orders import ORDER_BOOK_SQL
+
+    return f"""
+WITH book AS ({ORDER_BOOK_SQL})
+SELECT p.id, p.order_id, p.traded_price, b.average_price AS order_price,
+       CASE WHEN b.app_order_id IS NULL THEN 'order_missing'
+            WHEN b.order_status <> 'Filled' THEN 'not_filled'
+            WHEN p.quantity IS DISTINCT FROM b.cumulative_quantity THEN 'qty_mismatch'
+            WHEN p.traded_price IS NULL OR b.average_price IS NULL OR p.traded_price <> b.average_price
+              THEN 'price_mismatch'
+            ELSE 'match' END AS status
+FROM positions p LEFT JOIN book b ON p.order_id = b.app_order_id
+WHERE trim(p.deployment_type) = 'LIVE' AND p.order_id IS NOT NULL
+"""

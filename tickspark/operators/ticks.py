@@ -86,3 +86,26 @@ FROM ({_priced_ticks_sql()})
 WHERE exchange_time >= TIMESTAMP '2024-01-01 09:15:00' AND exchange_time < TIMESTAMP '2024-03-29 00:00:00'
 GROUP BY 1, 2, 3
 """
+
+BAR_TICK_RECONCILE_SQL = f"""
+WITH names AS (
+  SELECT CASE exchange_segment WHEN 'NSECM' THEN 1 WHEN 'NSEFO' THEN 2 END AS seg, exchange_instrument_id AS id,
+         arg_max(description, (snapshot_date, field_count, description)) AS name
+  FROM ({{rows}}) WHERE description IS NOT NULL GROUP BY 1, 2),
+t AS (
+  SELECT n.name, k.exchange_time, k.msg_id, k.pos, k.price
+  FROM ({_priced_ticks_sql()}) k JOIN names n ON k.exchange_segment = n.seg AND k.exchange_instrument_id = n.id
+  WHERE k.message_code = 1501),
+b AS (SELECT name, datetime, max(close) AS bar_close FROM option_bars GROUP BY 1, 2)
+SELECT b.name, b.datetime, CAST(b.bar_close AS DECIMAL(12,2)) AS bar_close,
+       CAST(arg_max(t.price, (t.exchange_time, t.msg_id, t.pos)) AS DECIMAL(12,2)) AS tick_close,
+       CAST(b.bar_close - arg_max(t.price, (t.exchange_time, t.msg_id, t.pos)) AS DECIMAL(12,2)) AS diff
+FROM b JOIN t ON b.name = t.name AND t.exchange_time >= b.datetime AND t.exchange_time < b.datetime + INTERVAL 60 SECOND
+GROUP BY b.name, b.datetime, b.bar_close
+"""
+
+
+def bar_tick_reconcile_sql() -> str:
+    from tickspark.sources.master import MASTER_ROWS_SQL
+
+    return BAR_TICK_RECONCILE_SQL.replace("{rows}", MASTER_ROWS_SQL)

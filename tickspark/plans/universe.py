@@ -68,3 +68,32 @@ def write_universe(universe: DataFrame, folder: str, as_of) -> str:
         "overwrite"
     ).parquet(path)
     return path
+
+
+def instrument_universe_sql() -> str:
+    """DuckDB statement of the universe for the latest snapshot with the default limits and watchlist."""
+    from tickspark.sources.master import MASTER_ALL_SERIES_SQL, MASTER_INGEST_SQL
+
+    cols = ", ".join(UNIVERSE_COLUMNS)
+    return f"""
+WITH m AS ({MASTER_INGEST_SQL}),
+d AS (SELECT max(snapshot_date) AS as_of FROM master_dumps),
+traded AS (
+  SELECT CASE WHEN starts_with(name, 'NIFTY') THEN 'NIFTY' WHEN starts_with(name, 'BANKNIFTY') THEN 'BANKNIFTY' END AS underlying,
+         TRY_CAST(regexp_replace(left(right(name, 7), 5), '[A-Za-z]', '', 'g') AS BIGINT) AS strike
+  FROM option_bars, d WHERE (contains(name, 'CE') OR contains(name, 'PE')) AND month(datetime) = month(d.as_of)),
+lim AS (SELECT * FROM (VALUES ('NIFTY', 21500, 21900, 50), ('BANKNIFTY', 47000, 48000, 100)) v(underlying, low, high, step)),
+bounds AS (SELECT l.underlying, l.step, least(min(t.strike), l.low) AS lo, greatest(max(t.strike), l.high) AS hi
+           FROM lim l LEFT JOIN traded t ON l.underlying = t.underlying GROUP BY l.underlying, l.low, l.high, l.step),
+ladder AS (SELECT DISTINCT unnest(generate_series(lo, hi, step)) AS strike FROM bounds WHERE lo <= hi),
+a AS (SELECT {cols} FROM m, d
+      WHERE snapshot_date = d.as_of AND series IN ('OPTIDX', 'FUTIDX', 'FUTSTK') AND name <> 'FINNIFTY'
+        AND instrument_type IN (1, 2) AND (instrument_type = 1 OR strike_price IN (SELECT strike FROM ladder))
+        AND contract_expiration BETWEEN CAST(d.as_of AS TIMESTAMP)
+            AND CAST(date_trunc('month', d.as_of) + INTERVAL 2 MONTH AS TIMESTAMP)),
+b AS (SELECT {cols} FROM m
+      WHERE instrument_type = 8 AND series IN ('EQ', 'BE')
+        AND name IN (SELECT name FROM ({MASTER_ALL_SERIES_SQL}) WHERE exchange_segment = 'NSECM'
+                     AND (suffix(name, 'TEX') OR suffix(name, 'PHARM') OR suffix(name, 'BANK'))))
+SELECT DISTINCT * FROM (SELECT * FROM a UNION ALL SELECT * FROM b)
+"""

@@ -166,3 +166,17 @@ SELECT * EXCLUDE (line, rn) FROM (
         {_master_parse_sql("NSECM", CM_FIELD_COUNT, True, True)}))
 WHERE rn = 1
 """
+
+# The ingested master: over-long and id-less lines set aside, one row per key.
+MASTER_INGEST_SQL = f"""
+SELECT * EXCLUDE (line, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, exchange_segment, exchange_instrument_id
+                               ORDER BY field_count DESC, line DESC) AS rn
+  FROM (SELECT * FROM ({_master_parse_sql("NSEFO", FO_FIELD_COUNT, False, True)}) WHERE field_count <= 18
+        UNION ALL
+        SELECT * FROM ({_master_parse_sql("NSECM", CM_FIELD_COUNT, True, True)}) WHERE field_count <= 13)
+  WHERE exchange_instrument_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+MASTER_SNAPSHOT_SQL = f"SELECT * FROM ({MASTER_INGEST_SQL}) WHERE snapshot_date = (SELECT max(snapshot_date) FROM master_dumps)"
