@@ -456,3 +456,84 @@ FROM e
 
 WEEKLY_EXPIRY_SQL = _expiry_sql(False)
 MONTHLY_EXPIRY_SQL = _expiry_sql(True)
+
+
+def _leg_entries_sql() -> str:
+    from tickspark.sources.master import MASTER_ROWS_SQL
+
+    listed = _LISTED_SQL.format(rows=MASTER_ROWS_SQL)
+    thu = "(s.date + CAST((4 - dayofweek(s.date) + 7) % 7 AS INTEGER))"
+    wed = "(s.date + CAST((3 - dayofweek(s.date) + 7) % 7 AS INTEGER))"
+    return f"""
+WITH listed AS ({listed}),
+spot AS (
+  SELECT CAST(exchange_time AS DATE) AS date, arg_max(price, (exchange_time, msg_id, pos)) AS spot
+  FROM ({_index_ticks_sql()})
+  WHERE exchange_instrument_id = 990002 AND strftime(exchange_time, '%H:%M:%S') <= '13:00:00'
+  GROUP BY 1),
+legs AS (SELECT * FROM (VALUES (1, 4), (2, 3)) v(leg, option_type)),
+e AS (
+  SELECT s.date, l.leg, l.option_type, s.spot, CAST(round_even(s.spot / 100, 0) * 100 AS BIGINT) AS strike,
+         CASE WHEN {thu} IN (SELECT expiry FROM listed WHERE underlying = 'BANKNIFTY') THEN {thu} ELSE {wed} END AS expiry
+  FROM spot s, legs l),
+c AS (
+  SELECT CAST(strike_price AS BIGINT) AS strike, CAST(contract_expiration AS DATE) AS expiry, option_type,
+         arg_max(description, (snapshot_date, -exchange_instrument_id)) AS name,
+         arg_max(lot_size, (snapshot_date, -exchange_instrument_id)) AS lot_size
+  FROM ({MASTER_ROWS_SQL}) WHERE series = 'OPTIDX' AND name = 'BANKNIFTY' AND strike_price IS NOT NULL
+  GROUP BY 1, 2, 3),
+b AS (SELECT name, datetime, max(close) AS close FROM option_bars GROUP BY 1, 2)
+SELECT e.date, e.leg, CAST(e.spot AS DECIMAL(12,2)) AS spot, e.strike, CAST(e.expiry AS DATE) AS expiry, c.name,
+       c.lot_size, CAST(b.close AS DECIMAL(12,2)) AS entry_price
+FROM e LEFT JOIN c ON e.strike = c.strike AND e.expiry = c.expiry AND e.option_type = c.option_type
+LEFT JOIN b ON b.name = c.name AND b.datetime = e.date + TIME '13:00:00'
+"""
+
+
+def _leg_exits_sql() -> str:
+    return f"""
+WITH e AS (SELECT *, CAST(round(entry_price * 1.30, 2) AS DECIMAL(12,2)) AS stop
+           FROM ({_leg_entries_sql()}) WHERE entry_price IS NOT NULL),
+b AS (SELECT name, datetime, max(high) AS high, max(close) AS close FROM option_bars GROUP BY 1, 2),
+j AS (SELECT e.date, e.leg, b.datetime, b.high, b.close, e.stop FROM e JOIN b ON b.name = e.name
+      AND b.datetime BETWEEN e.date + TIME '13:00:00' AND e.date + TIME '14:55:00'),
+hit AS (SELECT date, leg, min(datetime) AS t FROM j WHERE datetime > date + TIME '13:00:00' AND high >= stop GROUP BY 1, 2),
+last AS (SELECT date, leg, arg_max(close, datetime) AS close, max(datetime) AS t FROM j GROUP BY 1, 2)
+SELECT e.date, e.leg, e.name, e.entry_price, e.stop,
+       CAST(CASE WHEN hit.t IS NOT NULL THEN e.stop ELSE last.close END AS DECIMAL(12,2)) AS exit_price,
+       coalesce(hit.t, last.t) AS exit_time, hit.t IS NOT NULL AS stopped
+FROM e LEFT JOIN hit USING (date, leg) LEFT JOIN last USING (date, leg)
+"""
+
+
+def _day_pnl_sql() -> str:
+    return f"""
+SELECT x.date, CAST(sum((x.entry_price - x.exit_price) * n.lot_size) AS DECIMAL(18,2)) AS day_pnl,
+       CAST(count(*) AS INTEGER) AS legs, CAST(count(*) FILTER (WHERE x.stopped) AS INTEGER) AS stopped_legs
+FROM ({_leg_exits_sql()}) x JOIN ({_leg_entries_sql()}) n USING (date, leg)
+WHERE x.exit_price IS NOT NULL
+GROUP BY x.date
+"""
+
+
+def _intraday_mtm_sql() -> str:
+    return f"""
+WITH x AS (SELECT x.*, n.lot_size FROM ({_leg_exits_sql()}) x JOIN ({_leg_entries_sql()}) n USING (date, leg)
+           WHERE x.exit_price IS NOT NULL),
+g AS (SELECT x.*, unnest(generate_series(x.date + TIME '13:00:00', x.date + TIME '14:55:00', INTERVAL 1 MINUTE)) AS t FROM x),
+b AS (SELECT name, datetime, max(close) AS close FROM option_bars GROUP BY 1, 2),
+p AS (SELECT g.date, g.leg, g.t, g.entry_price, g.lot_size, g.stopped, g.exit_time, g.stop,
+             (SELECT arg_max(b.close, b.datetime) FROM b WHERE b.name = g.name AND b.datetime <= g.t
+                AND b.datetime >= g.date + TIME '13:00:00') AS close
+      FROM g),
+v AS (SELECT date, t, sum(coalesce((entry_price - CASE WHEN stopped AND t >= exit_time THEN stop ELSE close END)
+                                   * lot_size, 0)) AS mtm
+      FROM p GROUP BY 1, 2)
+SELECT date, CAST(max(mtm) AS DECIMAL(18,2)) AS max_mtm, CAST(min(mtm) AS DECIMAL(18,2)) AS min_mtm FROM v GROUP BY 1
+"""
+
+
+LEG_ENTRIES_SQL = _leg_entries_sql()
+LEG_EXITS_SQL = _leg_exits_sql()
+DAY_PNL_SQL = _day_pnl_sql()
+INTRADAY_MTM_SQL = _intraday_mtm_sql()
