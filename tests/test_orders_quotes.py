@@ -296,3 +296,12 @@ def test_holdings_are_positive_cash_positions(spark):
             for r in rows]
     got = {r.instrument: r.net_qty for r in P.holdings(spark.createDataFrame(rows, POSITIONS)).collect()}
     assert got == {"ABC-EQ": 10, "XYZ-EQ": 5}
+
+
+@pytest.mark.parametrize("bucket", ["second", "minute", "day"])
+def test_order_history_does_not_depend_on_bucket(spark, sf001, bucket):
+    from tests.oracle import rows_of
+    from tickspark.sources.tables import Tables
+
+    ev = Tables(spark, sf001).order_events
+    assert rows_of(O.order_history(ev, bucket=bucket)) == rows_of(O.order_history(ev, bucket="year"))

@@ -53,24 +53,47 @@ def order_book(events: DataFrame) -> DataFrame:
     )
 
 
-def order_history(events: DataFrame) -> DataFrame:
+def order_history(events: DataFrame, bucket: str = "hour") -> DataFrame:
     """Each order's distinct state changes in order; repeated polls of one state collapse.
 
     Consecutive events with the same status and filled quantity form one change.
+    Events are compared with their predecessor inside (order, time bucket)
+    partitions; the first event of a bucket takes the last state of the
+    previous bucket from a per-bucket summary, and changes are numbered with
+    per-bucket offsets. An order with a great many polls is thus spread over
+    many tasks, and the windows over buckets hold one row per bucket.
     """
-    ev = with_event_time(events)
-    w = Window.partitionBy("app_order_id").orderBy("event_time", "polled_at", "event_id")
-    state = F.struct(F.col("order_status"), F.col("cumulative_quantity"))
-    marked = ev.withColumn("_prev_state", F.lag(state).over(w)).withColumn(
-        "_prev_status", F.lag("order_status").over(w)
+    ev = with_event_time(events).withColumn("_b", F.date_trunc(bucket, "event_time"))
+    order = [F.col("event_time").asc_nulls_first(), F.col("polled_at").asc(), F.col("event_id").asc()]
+    state = F.struct(F.col("order_status").alias("s"), F.col("cumulative_quantity").alias("q"))
+    ev = ev.withColumn("_state", state)
+    in_bucket = Window.partitionBy("app_order_id", "_b").orderBy(*order)
+    ev = ev.withColumn("_prev_in", F.lag("_state").over(in_bucket))
+
+    last = ev.groupBy("app_order_id", "_b").agg(F.max_by("_state", _order_key()).alias("_last"))
+    before = Window.partitionBy("app_order_id").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carry = last.withColumn("_carry", F.last("_last", ignorenulls=True).over(before)).select(
+        F.col("app_order_id").alias("_co"), F.col("_b").alias("_cb"), "_carry"
+    )
+    ev = ev.join(carry, (ev["app_order_id"] == carry["_co"]) & ev["_b"].eqNullSafe(carry["_cb"])).drop("_co", "_cb")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
+    changes = ev.withColumn("_prev", prev).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("_state")))
+
+    counts = changes.groupBy("app_order_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        F.col("app_order_id").alias("_co"), F.col("_b").alias("_cb"), "_off"
+    )
+    numbered = changes.withColumn("_rn", F.row_number().over(in_bucket))
+    numbered = numbered.join(
+        offsets, (numbered["app_order_id"] == offsets["_co"]) & numbered["_b"].eqNullSafe(offsets["_cb"])
     )
-    changes = marked.filter(F.col("_prev_state").isNull() | (F.col("_prev_state") != state))
-    w2 = Window.partitionBy("app_order_id").orderBy("event_time", "polled_at", "event_id")
-    return changes.select(
+    return numbered.select(
         "app_order_id",
-        F.row_number().over(w2).cast("int").alias("seq"),
+        (F.col("_off") + F.col("_rn")).cast("int").alias("seq"),
         "order_status",
-        F.col("_prev_status").alias("previous_status"),
+        F.col("_prev.s").alias("previous_status"),
         F.col("event_time").alias("changed_at"),
         "cumulative_quantity",
     )
