@@ -1,10 +1,9 @@
 """Daily instrument-master load and dated snapshots.
 
 ``master_ingest_job`` parses the dump lines of every snapshot not yet stored,
-sets bad lines aside with their reason, writes the typed master partitioned by
-``snapshot_date`` (partition-scoped overwrite, so a rerun replaces exactly its
-own dates) and reports rows read, kept and quarantined per snapshot.
-Snapshots already written are reused, not rebuilt.
+sets bad lines aside with their reason, appends the typed master partitioned
+by ``snapshot_date`` and reports rows read, kept and quarantined per snapshot.
+Snapshots already written are reused: never rebuilt, never rewritten.
 
 ``master_snapshot_job`` keeps one CSV copy (with header) per date and returns
 the stored rows when that date already exists.
@@ -17,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.plans.store import overwrite_partitions, partition_values, path_exists
+from tickspark.plans.store import partition_values, path_exists
 from tickspark.schemas import MASTER_COLUMNS, MASTER_FIELDS
 from tickspark.sources.master import master_ingest_frames
 
@@ -40,9 +39,10 @@ def master_ingest_job(spark: SparkSession, dumps: DataFrame, store: str) -> Data
         F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"),
         F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"),
     )
-    overwrite_partitions(master.repartition("snapshot_date", "exchange_segment"), master_path, ["snapshot_date"])
-    overwrite_partitions(quarantine, os.path.join(store, "quarantine"), ["snapshot_date"])
-    overwrite_partitions(report, os.path.join(store, "load_report"), ["snapshot_date"])
+    # Only dates not stored yet are written, so appending never touches an existing snapshot.
+    master.write.mode("append").partitionBy("snapshot_date").parquet(master_path)
+    quarantine.write.mode("append").partitionBy("snapshot_date").parquet(os.path.join(store, "quarantine"))
+    report.write.mode("append").partitionBy("snapshot_date").parquet(os.path.join(store, "load_report"))
     master.unpersist()
     quarantine.unpersist()
     return spark.read.schema(MASTER_DDL).parquet(master_path).select(*MASTER_COLUMNS)

@@ -34,10 +34,10 @@ def quote_ingest_job(spark: SparkSession, quote_log: DataFrame, store: str) -> D
         run_id = new_run_id()
         run = os.path.join(store, "runs", run_id)
         ticks, aside = quote_ingest_frames(todo)
-        ticks.withColumn("exchange_date", F.to_date("exchange_time")).write.mode("overwrite").partitionBy(
+        ticks.withColumn("exchange_date", F.to_date("exchange_time")).write.mode("errorifexists").partitionBy(
             "exchange_date"
         ).parquet(os.path.join(run, "ticks"))
-        aside.write.mode("overwrite").partitionBy("class").parquet(os.path.join(run, "quarantine"))
+        aside.write.mode("errorifexists").partitionBy("class").parquet(os.path.join(run, "quarantine"))
         commit_run(spark, store, run_id, {"run_id": run_id, "lo": span["lo"], "hi": span["hi"]})
         runs = committed_runs(spark, store)
     return committed_ticks(spark, store, runs)

@@ -17,9 +17,9 @@ DAY_LEG_DDL = (
 def report_ingest_job(spark: SparkSession, report_lines: DataFrame, store: str) -> DataFrame:
     """Write ``day_legs``, ``settings`` and ``rejected`` under ``store``; returns the day-leg rows."""
     legs, rejected = report_day_legs(report_lines)
-    legs.write.mode("overwrite").partitionBy("report_id").parquet(os.path.join(store, "day_legs"))
-    report_summary_parse(report_lines).write.mode("overwrite").parquet(os.path.join(store, "settings"))
-    rejected.write.mode("overwrite").parquet(os.path.join(store, "rejected"))
+    legs.write.mode("errorifexists").partitionBy("report_id").parquet(os.path.join(store, "day_legs"))
+    report_summary_parse(report_lines).write.mode("errorifexists").parquet(os.path.join(store, "settings"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(store, "rejected"))
     return spark.read.schema(DAY_LEG_DDL).parquet(os.path.join(store, "day_legs")).select(
         *[c.split(" ")[0] for c in DAY_LEG_DDL.split(", ")]
     )

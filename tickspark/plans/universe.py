@@ -64,9 +64,7 @@ def instrument_universe(
 def write_universe(universe: DataFrame, folder: str, as_of) -> str:
     """Write the universe for ``as_of`` sorted by name into ``folder/as_of=<date>``; returns the path."""
     path = os.path.join(folder, f"as_of={as_of}")
-    universe.orderBy("name", "exchange_segment", "exchange_instrument_id").write.mode(
-        "overwrite"
-    ).parquet(path)
+    universe.orderBy("name", "exchange_segment", "exchange_instrument_id").write.mode("errorifexists").parquet(path)
     return path
 
 
