@@ -292,3 +292,9 @@ SELECT p.id, p.order_id, p.traded_price, b.average_price AS order_price,
 FROM positions p LEFT JOIN book b ON p.order_id = b.app_order_id
 WHERE trim(p.deployment_type) = 'LIVE' AND p.order_id IS NOT NULL
 """
+
+
+HOLDINGS_SQL = POSITIONS_NETWISE_SQL.replace(
+    "FROM ledger WHERE entry_date", "FROM ledger WHERE trim(exchange) = 'NSECM' AND entry_date"
+).replace("trim(instrument) AS instrument,", "trim(instrument) AS instrument, exchange,")
+HOLDINGS_SQL = f"SELECT * FROM ({HOLDINGS_SQL}) WHERE net_qty > 0"

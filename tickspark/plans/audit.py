@@ -35,3 +35,27 @@ def table_integrity_audit_job(spark: SparkSession, tables, store: str, audit_dat
         .partitionBy("audit_date", "check").parquet(os.path.join(store, "offending_rows"))
     stored = spark.read.parquet(os.path.join(store, "findings"))
     return stored.filter(F.col("audit_date") == day).select("table_name", "check", "value")
+
+
+# DuckDB statement of the findings, over views named after the tables.
+def _table_checks_sql(table: str, keys: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, 'rows' AS "check", count(*) AS value FROM {table}
+UNION ALL SELECT '{table}', 'repeated_rows', (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))
+UNION ALL SELECT '{table}', 'key_repeats', coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM {table}
+    WHERE {" AND ".join(k + " IS NOT NULL" for k in keys.split(", "))} GROUP BY {keys} HAVING count(*) > 1)), 0)
+"""
+
+
+def table_integrity_audit_sql() -> str:
+    from tickspark.operators.integrity import FK_ORPHANS_SQL
+
+    tables = [("option_bars", "name, datetime"), ("positions", "id"), ("subscribers", "id"), ("strategies", "id"),
+              ("strategy_params", "id"), ("order_events", "event_id")]
+    parts = [_table_checks_sql(t, k) for t, k in tables]
+    parts.append(f"""
+SELECT c.table_name, 'orphans', coalesce(o.n, 0)
+FROM (VALUES ('strategy_params'), ('subscribers'), ('positions')) c(table_name)
+LEFT JOIN (SELECT child_table, count(*) AS n FROM ({FK_ORPHANS_SQL}) GROUP BY 1) o ON c.table_name = o.child_table
+""")
+    return " UNION ALL ".join(parts)

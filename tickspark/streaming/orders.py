@@ -129,3 +129,21 @@ def order_outcomes_batch(events: DataFrame, timeout: float = DEFAULT_TIMEOUT_SEC
         F.when(filled, money_text(F.col("_fill.order_average_traded_price"))).alias("fill_price"),
         F.when(filled, iso_seconds(F.col("_fill.last_update_datetime"))).alias("fill_time"),
     )
+
+
+# DuckDB statement of what a full replay returns, over views named after the tables.
+STREAM_ORDER_OUTCOMES_SQL = """
+WITH a AS (
+  SELECT app_order_id, min(polled_at) AS first,
+         arg_min(polled_at, (polled_at, event_id)) FILTER (WHERE order_status = 'Filled') AS fill_at,
+         arg_min(order_average_traded_price, (polled_at, event_id)) FILTER (WHERE order_status = 'Filled') AS fill_text,
+         arg_min(last_update_datetime, (polled_at, event_id)) FILTER (WHERE order_status = 'Filled') AS fill_upd
+  FROM order_events GROUP BY 1)
+SELECT app_order_id,
+       CASE WHEN fill_at <= first + INTERVAL 27500 MILLISECOND THEN 'filled' ELSE 'timed_out' END AS outcome,
+       CASE WHEN fill_at <= first + INTERVAL 27500 MILLISECOND
+            THEN try_cast(nullif(trim(replace(fill_text, ',', '')), '') AS DECIMAL(12,2)) END AS fill_price,
+       CASE WHEN fill_at <= first + INTERVAL 27500 MILLISECOND
+            THEN try_cast(substr(fill_upd, 1, 19) AS TIMESTAMP) END AS fill_time
+FROM a
+"""

@@ -113,3 +113,33 @@ def subscribed_ticks(ticks: DataFrame, intervals: DataFrame) -> DataFrame:
     cols = ["msg_id", "pos", "received_at", "message_code", "exchange_segment", "exchange_instrument_id", "price",
             "exchange_time"]
     return in_closed.select(*cols).unionByName(in_open.select(*cols))
+
+
+# DuckDB statements of what a full replay returns (no tick arrives behind the watermark),
+# over views named after the tables.
+def stream_ohlc_sql() -> str:
+    from tickspark.sources.quotes import QUOTE_PARSE_SQL
+
+    return f"""
+SELECT exchange_instrument_id, date_trunc('minute', exchange_time) AS window_start,
+       arg_min(price, (exchange_time, msg_id, pos)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (exchange_time, msg_id, pos)) AS close, count(*) AS ticks
+FROM ({QUOTE_PARSE_SQL})
+WHERE message_code IN (1501, 1504) AND price IS NOT NULL AND exchange_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def stream_subscribed_quotes_sql() -> str:
+    from tickspark.sources.quotes import QUOTE_PARSE_SQL
+
+    return f"""
+WITH a AS (SELECT exchange_segment, exchange_instrument_id, action_ts, arg_max(action, action_id) AS action
+           FROM subscription_actions GROUP BY 1, 2, 3),
+t AS ({QUOTE_PARSE_SQL})
+SELECT t.msg_id, t.pos, t.received_at, t.message_code, t.exchange_segment, t.exchange_instrument_id, t.price,
+       t.exchange_time
+FROM t ASOF JOIN a ON t.exchange_segment = a.exchange_segment AND t.exchange_instrument_id = a.exchange_instrument_id
+  AND t.exchange_time >= a.action_ts
+WHERE a.action = 'subscribe'
+"""
