@@ -128,3 +128,107 @@ def monthly_pnl(days: DataFrame) -> DataFrame:
     out = grid.select("report_id", F.col("year").cast("int"), *months)
     total = sum((F.col(f"m{m:02d}") for m in range(1, 13)), F.lit(0))
     return out.withColumn("total", total.cast("bigint"))
+
+
+# DuckDB statements of what these queries return, over views named after the tables.
+def _days_sql() -> str:
+    from tickspark.sources.reports import REPORT_DAYS_PARSE_SQL
+
+    return REPORT_DAYS_PARSE_SQL
+
+
+PNL_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT report_id, count(*) AS days, sum(profit) AS total, max(profit) AS best, min(profit) AS worst,
+         count(*) FILTER (WHERE profit > 0) AS wins, count(*) FILTER (WHERE profit < 0) AS losses,
+         sum(profit) FILTER (WHERE profit > 0) AS win_sum, sum(profit) FILTER (WHERE profit < 0) AS loss_sum
+  FROM ({_days_sql()}) GROUP BY 1)
+SELECT report_id, days, CAST(total AS BIGINT) AS total,
+       CAST(CASE WHEN days <> 0 THEN sign(total) * (abs(total) // days) END AS BIGINT) AS mean_day,
+       CAST(best AS BIGINT) AS best, CAST(worst AS BIGINT) AS worst, wins, losses,
+       CAST(CASE WHEN wins <> 0 THEN sign(win_sum) * (abs(win_sum) // wins) END AS BIGINT) AS win_mean,
+       CAST(CASE WHEN losses <> 0 THEN sign(loss_sum) * (abs(loss_sum) // losses) END AS BIGINT) AS loss_mean,
+       CAST((wins * 20000 + days) // (2 * days) AS DECIMAL(10, 0)) * 0.01 AS win_pct
+FROM a
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+WITH c AS (
+  SELECT report_id, date, cum, greatest(0, max(cum) OVER w) AS peak
+  FROM (SELECT report_id, date, sum(profit) OVER (PARTITION BY report_id ORDER BY date) AS cum FROM ({_days_sql()}))
+  WINDOW w AS (PARTITION BY report_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+t AS (SELECT report_id, min(cum - peak) AS dd, arg_min(date, (cum - peak, date)) AS trough,
+             arg_min(peak, (cum - peak, date)) AS trough_peak FROM c GROUP BY 1)
+SELECT t.report_id, CAST(least(t.dd, 0) AS BIGINT) AS max_drawdown,
+       CASE WHEN t.dd < 0 THEN t.trough END AS trough_date,
+       (SELECT max(c.date) FROM c WHERE c.report_id = t.report_id AND t.dd < 0 AND t.trough_peak > 0
+          AND c.date < t.trough AND c.cum = t.trough_peak) AS peak_date
+FROM t
+"""
+
+STREAKS_SQL = f"""
+WITH d AS (SELECT report_id, date, sign(profit) AS s,
+                  row_number() OVER (PARTITION BY report_id ORDER BY date)
+                  - row_number() OVER (PARTITION BY report_id, sign(profit) ORDER BY date) AS g
+           FROM ({_days_sql()})),
+r AS (SELECT report_id, s, g, count(*) AS n FROM d GROUP BY 1, 2, 3)
+SELECT report_id, CAST(coalesce(max(n) FILTER (WHERE s = 1), 0) AS INTEGER) AS win_streak,
+       CAST(coalesce(max(n) FILTER (WHERE s = -1), 0) AS INTEGER) AS loss_streak
+FROM r GROUP BY 1
+"""
+
+STOP_HIT_HISTOGRAM_SQL = f"""
+WITH d AS ({_days_sql()}),
+k AS (SELECT report_id, unnest(generate_series(0, max(legs))) AS k FROM d GROUP BY 1)
+SELECT k.report_id, CAST(k.k AS INTEGER) AS k,
+       (SELECT count(*) FROM d WHERE d.report_id = k.report_id AND d.stopped_legs = k.k) AS days
+FROM k
+"""
+
+MONTHLY_PNL_SQL = f"""
+SELECT report_id, CAST(year(date) AS INTEGER) AS year,
+       {", ".join(f"CAST(coalesce(sum(profit) FILTER (WHERE month(date) = {m}), 0) AS BIGINT) AS m{m:02d}" for m in range(1, 13))},
+       CAST(coalesce(sum(profit), 0) AS BIGINT) AS total
+FROM ({_days_sql()}) GROUP BY 1, 2
+"""
+
+
+def expiry_pnl_sql() -> str:
+    from tickspark.operators.backtest import _LISTED_SQL
+    from tickspark.sources.master import MASTER_ROWS_SQL
+    from tickspark.sources.reports import REPORT_SUMMARY_PARSE_SQL
+
+    return f"""
+WITH idx AS (SELECT report_id, upper(arg_min(value, item)) AS underlying FROM ({REPORT_SUMMARY_PARSE_SQL})
+             WHERE section = 'leg' AND field = 'Index' GROUP BY 1),
+listed AS ({_LISTED_SQL.format(rows=MASTER_ROWS_SQL)}),
+d AS (SELECT d.*, i.underlying FROM ({_days_sql()}) d LEFT JOIN idx i USING (report_id)),
+e AS (SELECT d.report_id, d.profit,
+             (SELECT min(l.expiry) FROM listed l WHERE l.underlying = d.underlying AND l.expiry >= d.date) AS expiry
+      FROM d)
+SELECT report_id, expiry, CAST(sum(profit) AS BIGINT) AS profit, count(*) AS days FROM e GROUP BY 1, 2
+"""
+
+
+REPORT_INGEST_SQL = r"""
+WITH l AS (SELECT DISTINCT report_id, line_no, line FROM report_lines),
+d AS (SELECT report_id, line_no, string_split(line, ',') AS cells FROM l
+      WHERE regexp_matches(trim(string_split(line, ',')[1]), '^\d{2} [A-Z][a-z]{2} \d{4} \([A-Z][a-z]{2}\)$')),
+f AS (SELECT *, CAST(try_strptime(substr(trim(cells[1]), 1, 11), '%d %b %Y') AS DATE) AS date,
+             row_number() OVER (PARTITION BY report_id, CAST(try_strptime(substr(trim(cells[1]), 1, 11), '%d %b %Y') AS DATE)
+                                ORDER BY line_no) AS rn
+      FROM d),
+legs AS (SELECT report_id, date, CAST(trunc(TRY_CAST(trim(cells[2]) AS DECIMAL(12,2))) AS BIGINT) AS day_profit,
+                i - 7 AS leg, trim(cells[i]) AS cell
+         FROM f, range(8, len(cells) + 1) r(i) WHERE rn = 1),
+p AS (SELECT *, '^(-?\d+(?:\.\d+)?) \((-?\d+(?:\.\d+)?)-(-?\d+(?:\.\d+)?) = (-?\d+(?:\.\d+)?)\) (\d+)(CE|PE)(?: (\d{2}:\d{2}:\d{2}))?$' AS re
+      FROM legs)
+SELECT report_id, date, CAST(leg AS INTEGER) AS leg, day_profit,
+       TRY_CAST(regexp_extract(cell, re, 1) AS DECIMAL(12,2)) AS leg_pnl,
+       TRY_CAST(regexp_extract(cell, re, 2) AS DECIMAL(12,2)) AS entry,
+       TRY_CAST(regexp_extract(cell, re, 3) AS DECIMAL(12,2)) AS exit,
+       TRY_CAST(regexp_extract(cell, re, 5) AS BIGINT) AS strike,
+       regexp_extract(cell, re, 6) AS option_type,
+       nullif(regexp_extract(cell, re, 7), '') AS stop_time
+FROM p WHERE regexp_matches(cell, re)
+"""
