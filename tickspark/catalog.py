@@ -339,14 +339,22 @@ def monthly_expiry(spark: SparkSession, root: str) -> DataFrame:
     return BT.monthly_expiry(BT.index_dates(t.option_bars), I.listed_index_expiries(t.master_dumps))
 
 
-def _entries(spark: SparkSession, root: str, legs=None) -> DataFrame:
-    """Leg entries, checkpointed: a small table (strategy x day x leg) reused by the exit and MTM steps."""
+def _cut(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared folder (for a small table used twice)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def _entries(spark: SparkSession, root: str, legs=None, index_ticks: DataFrame | None = None,
+             reused: bool = False) -> DataFrame:
+    """Leg entries (strategy x day x leg); checkpointed when a later step reads them twice."""
     t = Tables(spark, root)
-    ensure_checkpoint_dir(spark)
-    return BT.leg_entries(
-        Q.index_ticks(t.quote_log), t.option_bars, M.master_rows(t.master_dumps),
+    ticks = Q.index_ticks(t.quote_log) if index_ticks is None else index_ticks
+    entries = BT.leg_entries(
+        ticks, t.option_bars, M.master_rows(t.master_dumps),
         I.listed_index_expiries(t.master_dumps), BT.legs_table(spark, legs),
-    ).checkpoint()
+    )
+    return _cut(entries) if reused else entries
 
 
 def leg_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -355,10 +363,11 @@ def leg_entries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _exits(spark: SparkSession, root: str, entries: DataFrame | None = None) -> DataFrame:
-    """Leg exits, checkpointed for reuse (one row per strategy, day and leg)."""
+def _exits(spark: SparkSession, root: str, entries: DataFrame | None = None, reused: bool = False) -> DataFrame:
+    """Leg exits (one row per strategy, day and leg); checkpointed when read twice."""
     entries = _entries(spark, root) if entries is None else entries
-    return BT.leg_exits(entries, Tables(spark, root).option_bars).checkpoint()
+    exits = BT.leg_exits(entries, Tables(spark, root).option_bars)
+    return _cut(exits) if reused else exits
 
 
 def leg_exits(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +381,7 @@ def day_pnl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intraday_mtm(spark: SparkSession, root: str) -> DataFrame:
-    entries = _entries(spark, root)
+    entries = _entries(spark, root, reused=True)
     exits = _exits(spark, root, entries)
     return BT.intraday_mtm(exits, entries, Tables(spark, root).option_bars).select("date", "max_mtm", "min_mtm")
 
@@ -390,14 +399,16 @@ def session_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def short_straddle_backtest(spark: SparkSession, root: str) -> DataFrame:
-    entries = _entries(spark, root)
-    exits = _exits(spark, root, entries)
-    return BT.short_straddle_backtest(entries, exits, Q.index_ticks(Tables(spark, root).quote_log))
+    """Report rows of the backtest; index readings are decoded once and reused for entries and day context."""
+    ticks = _cut(Q.index_ticks(Tables(spark, root).quote_log))
+    entries = _entries(spark, root, index_ticks=ticks, reused=True)
+    exits = _exits(spark, root, entries, reused=True)
+    return BT.short_straddle_backtest(entries, exits, ticks)
 
 
 def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
     """The report summary (total, mean, best, worst, wins, losses) of each backtested strategy."""
-    days = BT.report_days(_exits(spark, root))
+    days = _cut(BT.report_days(_exits(spark, root)))
     names = days.select("report_id", "strategy").distinct()
     return names.join(RM.pnl_summary(days), "report_id")
 
