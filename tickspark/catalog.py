@@ -350,9 +350,9 @@ def _entries(spark: SparkSession, root: str, legs=None, index_ticks: DataFrame |
     """Leg entries (strategy x day x leg); checkpointed when a later step reads them twice."""
     t = Tables(spark, root)
     ticks = Q.index_ticks(t.quote_log) if index_ticks is None else index_ticks
+    leg_table = legs if isinstance(legs, DataFrame) else BT.legs_table(spark, legs)
     entries = BT.leg_entries(
-        ticks, t.option_bars, M.master_rows(t.master_dumps),
-        I.listed_index_expiries(t.master_dumps), BT.legs_table(spark, legs),
+        ticks, t.option_bars, M.master_rows(t.master_dumps), I.listed_index_expiries(t.master_dumps), leg_table,
     )
     return _cut(entries) if reused else entries
 
@@ -406,6 +406,16 @@ def short_straddle_backtest(spark: SparkSession, root: str) -> DataFrame:
     return BT.short_straddle_backtest(entries, exits, ticks)
 
 
+def parameter_set_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored parameter set backtested as a short straddle in one job (report rows per set, day, leg)."""
+    t = Tables(spark, root)
+    legs = _cut(BT.legs_from_params(t.strategy_params, t.strategies))
+    ticks = _cut(Q.index_ticks(t.quote_log))
+    entries = _entries(spark, root, legs=legs, index_ticks=ticks, reused=True)
+    exits = _exits(spark, root, entries, reused=True)
+    return BT.short_straddle_backtest(entries, exits, ticks)
+
+
 def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
     """The report summary (total, mean, best, worst, wins, losses) of each backtested strategy."""
     days = _cut(BT.report_days(_exits(spark, root)))

@@ -47,6 +47,41 @@ def legs_table(spark: SparkSession, legs=None) -> DataFrame:
     return spark.createDataFrame(legs or DEFAULT_LEGS, LEGS_SCHEMA)
 
 
+DEFAULT_EXIT_TIME = "15:05:00"  # a parameter set without an end time exits here
+
+
+def legs_from_params(params: DataFrame, strategies: DataFrame) -> DataFrame:
+    """A short-straddle leg table for every stored parameter set.
+
+    Each set sells the ATM weekly PE (leg 1) and CE (leg 2) of the index named
+    in its strategy's name, at each of its start times (``'13:00:00'`` or a list
+    literal ``'{09:20:00,13:00:00}'``), exiting at its end time (default
+    15:05:00) with its stop and target percents. The table has one row per set,
+    start time and leg, so its size follows the configuration, not the data.
+    """
+    names = strategies.select(F.col("id").alias("strategy_id"), F.col("name").alias("_sname"))
+    p = params.join(names, "strategy_id")
+    underlying = F.regexp_extract(F.upper("_sname"), r"(BANKNIFTY|FINNIFTY|NIFTY)", 1)
+    spot = F.when(underlying == "NIFTY", F.lit(990001)).when(underlying == "BANKNIFTY", F.lit(990002)).when(
+        underlying == "FINNIFTY", F.lit(990003))
+    starts = F.split(F.regexp_replace("start_time", r"[{}\s]", ""), ",")
+    p = p.select(
+        "id", "name", underlying.alias("underlying"), spot.cast("bigint").alias("spot_id"),
+        F.explode(starts).alias("entry_time"),
+        F.coalesce(F.col("end_time"), F.lit(DEFAULT_EXIT_TIME)).alias("exit_time"),
+        F.col("stop_loss").cast("double").alias("stop_pct"), F.col("target").cast("double").alias("target_pct"),
+    ).filter((F.col("underlying") != "") & (F.col("entry_time") != ""))
+    legs = F.array(F.struct(F.lit(1).alias("leg"), F.lit(4).alias("option_type")),
+                   F.struct(F.lit(2).alias("leg"), F.lit(3).alias("option_type")))
+    return p.select(
+        F.concat_ws("@", F.col("id").cast("string"), "name", "entry_time").alias("strategy"),
+        F.inline(legs), "underlying", "spot_id", "entry_time", "exit_time", "stop_pct", "target_pct",
+    ).select(
+        "strategy", F.col("leg").cast("int"), "underlying", "spot_id", F.col("option_type").cast("int"),
+        F.lit("SELL").alias("side"), F.lit(1).alias("lots"), "entry_time", "exit_time", "stop_pct", "target_pct",
+    )
+
+
 def _at(date_col, time_text) -> F.Column:
     """Timestamp of ``time_text`` (HH:mm:ss) on ``date_col``."""
     t = F.col(time_text) if isinstance(time_text, str) and not time_text[:1].isdigit() else F.lit(time_text)
