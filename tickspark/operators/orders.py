@@ -130,8 +130,8 @@ def stale_orders(events: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS, as
     """
     ev = with_event_time(events)
     if as_of is None:
-        as_of = ev.agg(F.max("event_time")).first()[0]
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+        as_of = ev.agg(F.max("event_time").cast("string")).first()[0]
+    as_of_col = F.lit(str(as_of)).cast("timestamp_ntz")
     placed = ev.groupBy("app_order_id").agg(F.min("event_time").alias("placed_at"))
     joined = ev.join(placed, "app_order_id").withColumn("_deadline", _plus_seconds("placed_at", timeout))
     in_budget = F.col("event_time") <= F.col("_deadline")
@@ -151,7 +151,7 @@ def order_fills(order_ids: DataFrame, events: DataFrame) -> DataFrame:
     return joined.select(
         "order_id",
         F.when(filled, F.col("average_price")).alias("traded_price"),
-        F.when(filled, F.date_trunc("second", "event_time").cast("timestamp_ntz")).alias("traded_at"),
+        F.when(filled, F.col("event_time")).alias("traded_at"),  # event times are whole seconds
     )
 
 

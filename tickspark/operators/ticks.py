@@ -11,11 +11,16 @@ PRICE = "decimal(12,2)"
 
 
 def window_start(ts: str, seconds: int, anchor: str = "09:15:00") -> F.Column:
-    """Start of the ``seconds``-long window holding ``ts``, aligned so that one starts at ``anchor`` each day."""
+    """Start of the ``seconds``-long window holding ``ts``, aligned so that one starts at ``anchor`` each day.
+
+    Computed from wall-clock fields of the zoneless time (whole seconds suffice for
+    whole-second windows), so the session time zone never enters.
+    """
     t = F.col(ts)
+    h, m, s = (int(x) for x in anchor.split(":"))
     day_anchor = F.to_timestamp_ntz(F.concat(F.to_date(t).cast("string"), F.lit(" " + anchor)))
-    micros = F.unix_micros(t.cast("timestamp")) - F.unix_micros(day_anchor.cast("timestamp"))
-    k = F.floor(micros / F.lit(seconds * 1_000_000))
+    secs = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t) - F.lit(h * 3600 + m * 60 + s)
+    k = F.floor(secs / F.lit(seconds))
     return day_anchor + F.make_dt_interval(secs=(k * F.lit(seconds)).cast("decimal(18,6)"))
 
 

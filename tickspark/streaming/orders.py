@@ -4,14 +4,16 @@ Per order the state holds the first poll time and the earliest Filled poll
 seen so far (``applyInPandasWithState``). When the watermark passes first poll +
 timeout the outcome is emitted: ``filled`` with price and time if a Filled poll
 lies inside the window, else ``timed_out``. The state then stays as a
-tombstone until the end of the order's trading day (orders are day orders),
-so later polls of the same order never emit a second outcome; after that it
-is removed, keeping state bounded by one day of orders.
+tombstone for a day of event time (orders are day orders), so later polls of
+the same order never emit a second outcome; after that it is removed, keeping
+state bounded by one day of orders. Times reach the function as epoch
+microseconds of the same instants the watermark is computed on, so the
+comparison holds in any session time zone.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
@@ -27,8 +29,7 @@ OUTCOME_SCHEMA = "app_order_id bigint, outcome string, fill_price decimal(12,2),
 STATE_SCHEMA = "first_ms long, fill_ms long, fill_price string, fill_time string, done boolean"
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+DAY_MS = 24 * 3600 * 1000
 
 
 def _price(text):
@@ -67,10 +68,8 @@ def _outcome_fn(timeout_seconds: float):
                 "fill_price": _price(fill_price) if filled else None,
                 "fill_time": _seconds(fill_time) if filled else None,
             }
-            first_day = datetime.fromtimestamp(first_ms / 1000, tz=timezone.utc).date()
-            end_of_day = datetime.combine(first_day + timedelta(days=1), datetime.min.time())
             state.update((first_ms, fill_ms, fill_price, fill_time, True))
-            state.setTimeoutTimestamp(max(_ms(end_of_day), state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max(first_ms + DAY_MS, state.getCurrentWatermarkMs() + 1))
             yield pd.DataFrame([row])
             return
         if state.exists:
@@ -80,7 +79,7 @@ def _outcome_fn(timeout_seconds: float):
         for pdf in batches:
             if done or pdf.empty:
                 continue
-            times = pdf["_et"].map(_ms)
+            times = pdf["_us"] // 1000
             batch_first = int(times.min())
             first_ms = batch_first if first_ms is None else min(first_ms, batch_first)
             timed = pdf.assign(_ms=times)
@@ -107,7 +106,7 @@ def order_outcomes(events: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS,
     ev = events.select(
         "app_order_id", "event_id", "order_status", "order_average_traded_price", "last_update_datetime",
         F.col("polled_at").cast("timestamp").alias("_et"),
-    ).withWatermark("_et", delay)
+    ).withColumn("_us", F.unix_micros("_et")).withWatermark("_et", delay)
     return ev.groupBy("app_order_id").applyInPandasWithState(
         _outcome_fn(timeout), OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
