@@ -208,6 +208,8 @@ def test_quote_ingest_resumes_after_last_msg_id(spark, sf001):
     resumed = QL.quote_ingest_job(spark, log, store)
     again = QL.quote_ingest_job(spark, log, store)
     assert rows_of(resumed) == rows_of(Q.quote_parse(log)) == rows_of(again)
+    _, aside = Q.quote_ingest_frames(log)
+    assert rows_of(QL.committed_quarantine(spark, store).select(*aside.columns)) == rows_of(aside)
 
 
 def test_bar_store_replaces_only_touched_partitions(spark, sf001):

@@ -15,9 +15,6 @@ from tickspark.functions.contracts import option_type_code, option_type_label
 from tickspark.schemas import MASTER_COLUMNS, UNIVERSE_COLUMNS
 from tickspark.sources.master import master_rows, one_per_key, snapshot_of
 
-SEGMENT_BY_CODE = {1: "NSECM", 2: "NSEFO"}
-
-
 def segment_name(code) -> F.Column:
     c = F.col(code) if isinstance(code, str) else code
     return F.when(c == 1, F.lit("NSECM")).when(c == 2, F.lit("NSEFO"))

@@ -6,8 +6,6 @@ file fails loudly instead of changing column types downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 TABLE_DDL = {
     "quote_log": "msg_id bigint, received_at timestamp_ntz, message_code int, http_status int, "
     "content_type string, body string",
@@ -81,7 +79,3 @@ UNIVERSE_COLUMNS = [
 ]
 
 BAR_COLUMNS = ["name", "datetime", "open", "high", "low", "close", "volume", "oi"]
-
-
-def table_schema(name: str) -> T.StructType:
-    return T._parse_datatype_string(TABLE_DDL[name])

@@ -34,15 +34,6 @@ TICK_COLUMNS = [
 ]
 
 
-def unique_responses(quote_log: DataFrame) -> DataFrame:
-    """One row per msg_id: rows logged twice are exact copies, so a whole-row distinct is exact.
-
-    Jobs that decode responses deduplicate their narrow decoded rows instead
-    (see :func:`quote_parse`), which avoids shuffling raw response bodies.
-    """
-    return quote_log.distinct()
-
-
 def _with_envelope(responses: DataFrame) -> DataFrame:
     env = F.from_json("body", ENVELOPE_SCHEMA, _CORRUPT)
     return spread(responses).withColumn("_env", env).withColumn(
