@@ -346,3 +346,6 @@ def _rule_sql(table: str, rules) -> str:
 CONSTRAINT_VIOLATIONS_SQL = (
     _rule_sql("subscribers", SUBSCRIBER_RULES) + " UNION ALL " + _rule_sql("positions", POSITION_RULES)
 )
+
+
+STRATEGY_SCORECARD_SQL = strategy_scorecard_sql()

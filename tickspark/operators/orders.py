@@ -282,7 +282,7 @@ FROM (SELECT DISTINCT order_id FROM positions WHERE order_id IS NOT NULL) r
 LEFT JOIN ({CURRENT_STATE_SQL}) c ON r.order_id = c.app_order_id
 """
 
-LTP_ASOF_SQL = """
+_LTP_ASOF_TEMPLATE = """
 WITH ticks AS (
   SELECT exchange_instrument_id, exchange_time, arg_max(price, (msg_id, pos)) AS price
   FROM ({ticks}) WHERE exchange_segment = 2 AND price IS NOT NULL GROUP BY 1, 2),
@@ -300,7 +300,7 @@ FROM requests r ASOF LEFT JOIN ticks t
 def ltp_asof_sql() -> str:
     from tickspark.sources.quotes import QUOTE_PARSE_SQL
 
-    return LTP_ASOF_SQL.format(ticks=QUOTE_PARSE_SQL)
+    return _LTP_ASOF_TEMPLATE.format(ticks=QUOTE_PARSE_SQL)
 
 _EVENTS_SQL = """
 SELECT *, try_cast(substr(last_update_datetime, 1, 19) AS TIMESTAMP) AS event_time FROM order_events
@@ -347,3 +347,6 @@ SELECT app_order_id, placed_at,
        CASE WHEN fill_time <= placed_at + INTERVAL 27500 MILLISECOND THEN fill_time END AS fill_time
 FROM a
 """
+
+
+LTP_ASOF_SQL = ltp_asof_sql()

@@ -298,3 +298,7 @@ HOLDINGS_SQL = POSITIONS_NETWISE_SQL.replace(
     "FROM ledger WHERE entry_date", "FROM ledger WHERE trim(exchange) = 'NSECM' AND entry_date"
 ).replace("trim(instrument) AS instrument,", "trim(instrument) AS instrument, exchange,")
 HOLDINGS_SQL = f"SELECT * FROM ({HOLDINGS_SQL}) WHERE net_qty > 0"
+
+
+POSITION_MTM_SQL = position_mtm_sql()
+FILL_RECONCILIATION_SQL = fill_reconciliation_sql()

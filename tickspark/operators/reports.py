@@ -232,3 +232,6 @@ SELECT report_id, date, CAST(leg AS INTEGER) AS leg, day_profit,
        nullif(regexp_extract(cell, re, 7), '') AS stop_time
 FROM p WHERE regexp_matches(cell, re)
 """
+
+
+EXPIRY_PNL_SQL = expiry_pnl_sql()

@@ -92,7 +92,7 @@ WHERE exchange_time >= TIMESTAMP '2024-01-01 09:15:00' AND exchange_time < TIMES
 GROUP BY 1, 2, 3
 """
 
-BAR_TICK_RECONCILE_SQL = f"""
+_BAR_TICK_RECONCILE_TEMPLATE = f"""
 WITH names AS (
   SELECT CASE exchange_segment WHEN 'NSECM' THEN 1 WHEN 'NSEFO' THEN 2 END AS seg, exchange_instrument_id AS id,
          arg_max(description, (snapshot_date, field_count, description)) AS name
@@ -113,4 +113,7 @@ GROUP BY b.name, b.datetime, b.bar_close
 def bar_tick_reconcile_sql() -> str:
     from tickspark.sources.master import MASTER_ROWS_SQL
 
-    return BAR_TICK_RECONCILE_SQL.replace("{rows}", MASTER_ROWS_SQL)
+    return _BAR_TICK_RECONCILE_TEMPLATE.replace("{rows}", MASTER_ROWS_SQL)
+
+
+BAR_TICK_RECONCILE_SQL = bar_tick_reconcile_sql()

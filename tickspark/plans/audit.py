@@ -59,3 +59,6 @@ FROM (VALUES ('strategy_params'), ('subscribers'), ('positions')) c(table_name)
 LEFT JOIN (SELECT child_table, count(*) AS n FROM ({FK_ORPHANS_SQL}) GROUP BY 1) o ON c.table_name = o.child_table
 """)
     return " UNION ALL ".join(parts)
+
+
+TABLE_INTEGRITY_AUDIT_SQL = table_integrity_audit_sql()

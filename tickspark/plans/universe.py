@@ -95,3 +95,6 @@ b AS (SELECT {cols} FROM m
                      AND (suffix(name, 'TEX') OR suffix(name, 'PHARM') OR suffix(name, 'BANK'))))
 SELECT DISTINCT * FROM (SELECT * FROM a UNION ALL SELECT * FROM b)
 """
+
+
+INSTRUMENT_UNIVERSE_SQL = instrument_universe_sql()

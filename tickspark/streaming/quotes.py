@@ -143,3 +143,7 @@ FROM t ASOF JOIN a ON t.exchange_segment = a.exchange_segment AND t.exchange_ins
   AND t.exchange_time >= a.action_ts
 WHERE a.action = 'subscribe'
 """
+
+
+STREAM_OHLC_SQL = stream_ohlc_sql()
+STREAM_SUBSCRIBED_QUOTES_SQL = stream_subscribed_quotes_sql()
