@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickspark.operators.skew import salted_join
+
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of every table (repeats included), one row per table."""
@@ -24,7 +26,7 @@ def orphans(child: DataFrame, child_name: str, fk: str, parent: DataFrame, paren
     """Child rows whose non-null ``fk`` matches no ``parent_key`` value."""
     keys = parent.select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
     c = child.filter(F.col(fk).isNotNull())
-    missing = c.join(keys, c[fk] == keys["_pk"], "left_anti")
+    missing = salted_join(c, keys, fk, "_pk", "left_anti")
     return missing.select(
         F.lit(child_name).alias("child_table"),
         F.lit(fk).alias("fk_column"),

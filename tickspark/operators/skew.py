@@ -1,0 +1,46 @@
+"""Joins that split hot keys over several tasks by salting.
+
+A key holding a large share of the left rows would send all of them to one
+join task. ``salted_join`` finds such keys first (a bounded list: at most
+``max_hot`` keys each above ``hot_share`` of the rows), spreads their left rows
+over ``salts`` sub-keys by a hash of the row, and replicates only the matching
+right rows once per sub-key. Every left row still meets every right row of its
+key exactly once, so inner, left outer, semi and anti joins return the same
+rows as the plain join. AQE's skew-join splitting stays on as a second line.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, hot_share: float = 0.05, max_hot: int = 100) -> list:
+    """Up to ``max_hot`` non-null values of ``key`` that each hold more than ``hot_share`` of the rows.
+
+    One aggregate counts rows per key (combined before its shuffle); only the
+    bounded list of hot keys reaches the driver.
+    """
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).cache()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = counts.filter(F.col("_n") > F.lit(total * hot_share)).orderBy(F.col("_n").desc()).limit(max_hot)
+    keys = [r[key] for r in hot.select(key).collect()]
+    counts.unpersist()
+    return keys
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
+                salts: int = 16, hot: list | None = None) -> DataFrame:
+    """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys salted."""
+    hot = hot_keys(left, left_key) if hot is None else hot
+    if not hot:
+        return left.join(right, left[left_key] == right[right_key], how)
+    left_hot = F.col(left_key).isin(hot)
+    ls = left.withColumn(
+        "_salt", F.when(left_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))).otherwise(0)
+    )
+    replicas = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    rs = right.withColumn("_rsalt", F.explode(replicas))
+    cond = (ls[left_key] == rs[right_key]) & (ls["_salt"] == rs["_rsalt"])
+    joined = ls.join(rs, cond, how)
+    return joined.drop("_salt", "_rsalt")
