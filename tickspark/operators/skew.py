@@ -29,9 +29,28 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = 0.05, max_hot: int = 10
     return keys
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and plan statistics; nothing runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast-join threshold in bytes (-1 when broadcasting is off)."""
+    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
                 salts: int = 16, hot: list | None = None) -> DataFrame:
-    """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys salted."""
+    """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys salted.
+
+    When the right side's estimated size is under the broadcast threshold it is
+    broadcast instead: a broadcast hash join has no shuffle on the key, so hot
+    keys cost nothing and no detection job runs.
+    """
+    limit = broadcast_limit(right)
+    if hot is None and 0 <= estimated_bytes(right) <= limit:
+        return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
     hot = hot_keys(left, left_key) if hot is None else hot
     if not hot:
         return left.join(right, left[left_key] == right[right_key], how)
