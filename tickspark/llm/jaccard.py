@@ -26,7 +26,9 @@ from tickspark.sources.tables import table_path
 #: Shingle counters: 2 ** COUNTER_BITS, the same number for any input.
 COUNTER_BITS = 22
 #: Shared members asked for, as parts of a hundred of the set's size: of cheap and of costly documents.
-CHEAP, COSTLY = 4, 14
+CHEAP, COSTLY = 8, 14
+#: Sets with a shingle in common up to which all pairs are looked at; more are linked by way of one of them.
+FEW = 16
 #: Shingles of a block of one family that is verified at once.
 BLOCK_SHINGLES = 300_000
 _PARTS = 64
@@ -69,9 +71,9 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, row_key, n, key, need, prefix): key is one value for each distinct set, null for an empty one.
+    """(doc_id, row_key, n, key, shape, prefix): key is one value for each distinct set, null for an empty one.
 
-    Within a task only the first of several equal sets has a prefix.
+    ``shape`` is twice the set's size, plus 1 for a costly one. Within a task only the first of several equal sets has a prefix.
     """
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, size))
 
@@ -95,15 +97,14 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     least = -(-percent * n // 100)
                     costly = level[order[: n - least + 1]].any()
                     more = 1 + n * (COSTLY if costly else CHEAP) // 100
-                    need = 1 + least * CHEAP // 100
-                    rows.append((n, key, need, members[order[: n - least + more]].view(np.int64)))
-                n, key, need, prefix = zip(*rows, strict=True)
+                    rows.append((n, key, 2 * n + costly, members[order[: n - least + more]].view(np.int64)))
+                n, key, shape, prefix = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [*(x.slice(at, len(texts)) for x in batch.columns[:2]), pa.array(n, pa.int32()), pa.array(key, pa.int64()), pa.array(need, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))],
-                    names=["doc_id", "row_key", "n", "key", "need", "prefix"],
+                    [*(x.slice(at, len(texts)) for x in batch.columns[:2]), pa.array(n, pa.int32()), pa.array(key, pa.int64()), pa.array(shape, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))],
+                    names=["doc_id", "row_key", "n", "key", "shape", "prefix"],
                 )
 
-    return docs.mapInArrow(sign, "doc_id long, row_key long, n int, key long, need int, prefix array<long>")
+    return docs.mapInArrow(sign, "doc_id long, row_key long, n int, key long, shape int, prefix array<long>")
 
 
 def set_key(members: np.ndarray) -> int:
@@ -119,14 +120,24 @@ def _shared(postings: DataFrame) -> DataFrame:
     return ends.where("low != high").drop("high").distinct()
 
 
-def _families(signed: DataFrame) -> DataFrame:
+def _families(signed: DataFrame, percent: int) -> DataFrame:
     """(key, family) of the sets that may have a similar one; similar sets are in one family."""
-    postings = signed.where("prefix is not null").select("key", "need", F.explode("prefix").alias("shingle"))
+    postings = signed.where("prefix is not null").select("key", "shape", F.explode("prefix").alias("shingle"))
+    size = "(shape div 2)"
+    need = F.expr(f"1 + ceil({size} * {percent} / 100) * {CHEAP} div 100")  # also where the other set is the smaller one
+    asked = F.expr(f"1 + {size} * if(shape % 2 = 1, {COSTLY}, {CHEAP}) div 100")
     shared = stored(_shared(postings), "jaccard")
     for _ in range(2):  # a set whose shared shingles are too few goes, and so may its partners
-        enough = shared.groupBy("key", "need").count().where("count >= need").select("key")
+        enough = shared.groupBy("key", "shape").count().where(F.col("count") >= need).select("key")
         shared = stored(_shared(shared.drop("low").join(enough, "key")), "jaccard")
-    linked = components(shared.select(F.col("key").alias("a"), F.col("low").alias("b")))
+    shared = shared.withColumns({"holders": F.count("*").over(Window.partitionBy("shingle")), "asked": asked, "size": F.expr(size)})
+    few = shared.where(F.col("holders") <= FEW).select("shingle", "key", "asked", "size")
+    other = few.select("shingle", *[F.col(x).alias(f"{x}_") for x in ("key", "asked", "size")])
+    pairs = few.join(other, "shingle").where(f"key > key_ and 100 * least(size, size_) >= {percent} * greatest(size, size_)")
+    pairs = pairs.groupBy("key", "key_").agg(F.count("*").alias("found"), F.min(F.least("asked", "asked_")).alias("asked"))
+    # Similar sets that share a shingle with many are linked through it; all others share enough shingles that few have.
+    edges = pairs.where("found >= asked").select(F.col("key").alias("a"), F.col("key_").alias("b"))
+    linked = components(edges.unionByName(shared.where(F.col("holders") > FEW).select(F.col("key").alias("a"), F.col("low").alias("b"))))
     return linked.select(F.col("node").alias("key"), F.col("component").alias("family"))
 
 
@@ -202,7 +213,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), F.col("text").cast("string").alias("text"))
     signed = stored(_signed(docs, size, percent), "jaccard")
-    links = components(_links(docs, signed, _families(signed), size, percent))
+    links = components(_links(docs, signed, _families(signed, percent), size, percent))
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")
     keys = signed.where("key is not null").groupBy("key").agg(F.min(place).alias("low"))
     keys = keys.join(links.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
