@@ -38,8 +38,6 @@ _CONTEXT[list(b".!?")] = 1
 _CONTEXT[list(b",;:")] = 2
 #: The end of a text, counted as a word.
 _END = np.uint64(0x5851F42D4C957F28)
-#: Sums that a task keeps before it hands them on.
-_MOST_SUMS = 1_000_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -221,31 +219,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     names = [f"p{k}" for k in range(CONTEXTS)]
     predicted = words.mapInArrow(predict, "word long, n long, " + ", ".join(f"{x} float" for x in names))
-    chance = F.coalesce(F.element_at(F.array(*names), F.greatest("context", F.lit(0)) + 1).cast("double"), F.element_at(F.array(*map(F.lit, unknown.tolist())), F.greatest("context", F.lit(0)) + 1))
+    place = F.greatest("context", F.lit(0)) + 1
+    chance = F.coalesce(F.element_at(F.array(*names), place), F.element_at(F.array(*map(F.lit, unknown.tolist())), place).cast("float"))
     uses = _uses(docs).join(predicted, "word", "left").select("context", "block", "places", F.coalesce("n", F.lit(0)).alias("n"), chance.alias("chance"))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-
-        def handed_on() -> Iterator[pa.RecordBatch]:
-            for block, table in sums.items():
-                place = np.flatnonzero(table[0])
-                n, known, base, score = table[:, place]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(place), block)), pa.array(place), pa.nulls(len(place), pa.int64()), pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)],
-                    names=["block", "place", "doc_id", "n_tokens", "n_known", "base", "score"],
-                )
-            sums.clear()
-
+        sums: dict[int, np.ndarray] = {}  # n_tokens, n_known, base and score of each place of a block
+        ids: dict[int, pa.Array] = {}
         for batch in batches:
             context, blocks_, n, chance = (batch.column(k).to_numpy() for k in (0, 1, 3, 4))
             for k in np.flatnonzero(context < 0).tolist():
                 raw = batch.column(2)[k].as_py()
                 count = len(raw) * 8 // 65
-                ids, valid = np.frombuffer(raw, np.int64, count), np.unpackbits(np.frombuffer(raw, np.uint8, offset=8 * count), count=count)
-                zero = pa.array(np.zeros(count, np.int64))
-                none = pa.array(np.zeros(count))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(count, blocks_[k])), pa.array(np.arange(count)), pa.array(ids, mask=valid == 0), zero, zero, none, none], names=["block", "place", "doc_id", "n_tokens", "n_known", "base", "score"])
+                valid = np.unpackbits(np.frombuffer(raw, np.uint8, offset=8 * count), count=count)
+                ids[int(blocks_[k])] = pa.array(np.frombuffer(raw, np.int64, count), mask=valid == 0)
             words_ = batch.filter(pa.array(context >= 0))
             if not len(words_):
                 continue
@@ -272,14 +259,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     sums[block] = table = wider
                 for row, value in zip(table, values, strict=True):
                     row[place] += value[own]
-            if sum(x.shape[1] for x in sums.values()) > _MOST_SUMS:
-                yield from handed_on()
-        yield from handed_on()
-
-    parts = uses.mapInArrow(add, "block long, place long, doc_id long, n_tokens long, n_known long, base double, score double")
-    summed = parts.groupBy("block", "place").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score")
-    )
+        for block, own in ids.items():
+            n, known, base, score = sums[block]
+            yield pa.RecordBatch.from_arrays([own, pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    # A block's words come back together, so a task holds only the sums of its own blocks' texts.
+    summed = uses.repartition("block").mapInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return summed.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"), "base_score", "score")
 
 
