@@ -67,7 +67,7 @@ def legs_from_params(params: DataFrame, strategies: DataFrame) -> DataFrame:
     starts = F.split(F.regexp_replace("start_time", r"[{}\s]", ""), ",")
     p = p.select(
         "id", "name", underlying.alias("underlying"), spot.cast("bigint").alias("spot_id"),
-        F.explode(starts).alias("entry_time"),
+        F.explode(F.array_distinct(starts)).alias("entry_time"),
         F.coalesce(F.col("end_time"), F.lit(DEFAULT_EXIT_TIME)).alias("exit_time"),
         F.col("stop_loss").cast("double").alias("stop_pct"), F.col("target").cast("double").alias("target_pct"),
     ).filter((F.col("underlying") != "") & (F.col("entry_time") != ""))
@@ -278,7 +278,7 @@ def intraday_mtm(exits: DataFrame, entries: DataFrame, bars: DataFrame, step_min
     """Best and worst combined mark-to-market of each day's legs, minute by minute from entry to exit.
 
     A leg is marked at its latest bar close at or before the minute (0 before its
-    first bar) and frozen at its stop from its stop time on. The minute grid has
+    first bar) and frozen at its exit price from its stop or target time on. The minute grid has
     a fixed length per leg (the session span), so the per-leg window is bounded.
     """
     x = leg_pnl(exits).filter(F.col("exit_price").isNotNull())
@@ -299,7 +299,7 @@ def intraday_mtm(exits: DataFrame, entries: DataFrame, bars: DataFrame, step_min
     w = Window.partitionBy("strategy", "date", "leg").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     g = g.withColumn("_p", F.last("_close", ignorenulls=True).over(w))
     frozen = F.col("stopped") & (F.col("t") >= F.col("exit_time"))
-    p = F.when(frozen, F.col("stop")).otherwise(F.col("_p"))
+    p = F.when(frozen, F.col("exit_price")).otherwise(F.col("_p"))
     sign = F.when(F.col("side") == "SELL", F.lit(1)).otherwise(F.lit(-1))
     value = F.coalesce((F.col("entry_price") - p) * sign * F.col("lots") * F.col("lot_size"), F.lit(0))
     per_t = g.groupBy("strategy", "date", "t").agg(F.sum(value).alias("_mtm"))
@@ -308,9 +308,13 @@ def intraday_mtm(exits: DataFrame, entries: DataFrame, bars: DataFrame, step_min
     )
 
 
+# Time of day with its fraction, so that a reading just after a limit is beyond it.
+MICROS = "HH:mm:ss.SSSSSS"
+
+
 def session_ticks(index_ticks: DataFrame, start: str = "09:15:00", end: str = "15:30:00") -> DataFrame:
-    t = F.date_format("exchange_time", "HH:mm:ss")
-    return index_ticks.filter((t >= F.lit(start)) & (t <= F.lit(end)))
+    t = F.date_format("exchange_time", MICROS)
+    return index_ticks.filter((t >= F.lit(f"{start}.000000")) & (t <= F.lit(f"{end}.000000")))
 
 
 def daily_index_bars(index_ticks: DataFrame) -> DataFrame:
@@ -377,11 +381,11 @@ def day_context(index_ticks: DataFrame) -> DataFrame:
 
 def session_change(index_ticks: DataFrame, entry: str = "13:00:00", exit: str = "14:55:00") -> DataFrame:
     """Index level at entry and exit time each day (latest reading at or before) and the change."""
-    t = F.date_format("exchange_time", "HH:mm:ss")
+    t = F.date_format("exchange_time", MICROS)
     key = F.struct("exchange_time", "msg_id", "pos")
     d = index_ticks.groupBy("exchange_instrument_id", F.to_date("exchange_time").alias("date")).agg(
-        F.max_by("price", F.when(t <= F.lit(entry), key)).alias("spot_entry"),
-        F.max_by("price", F.when(t <= F.lit(exit), key)).alias("spot_exit"),
+        F.max_by("price", F.when(t <= F.lit(f"{entry}.000000"), key)).alias("spot_entry"),
+        F.max_by("price", F.when(t <= F.lit(f"{exit}.000000"), key)).alias("spot_exit"),
     )
     return d.select(
         "exchange_instrument_id", "date", F.col("spot_entry").cast(PRICE), F.col("spot_exit").cast(PRICE),

@@ -36,9 +36,11 @@ TICK_COLUMNS = [
 
 def _with_envelope(responses: DataFrame) -> DataFrame:
     env = F.from_json("body", ENVELOPE_SCHEMA, _CORRUPT)
-    return spread(responses).withColumn("_env", env).withColumn(
-        "_valid_json", F.col("_env").isNotNull() & F.col("_env._corrupt").isNull()
-    )
+    # Whether a body is JSON is judged apart from whether it has the envelope's shape: wrapped
+    # as a list, one valid value is exactly one element.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", strict)
+    return spread(responses).withColumn("_env", env).withColumn("_valid_json", F.coalesce(F.size(values) == 1, F.lit(False)))
 
 
 def _classify(df: DataFrame) -> DataFrame:

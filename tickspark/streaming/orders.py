@@ -93,8 +93,9 @@ def _outcome_fn(timeout_seconds: float):
         if first_ms is None:
             return
         state.update((first_ms, fill_ms, fill_price, fill_time, done))
-        if not done:
-            state.setTimeoutTimestamp(max(first_ms + timeout_ms, state.getCurrentWatermarkMs() + 1))
+        # A late poll of a finished order must not leave its state without an end.
+        wait_ms = DAY_MS if done else timeout_ms
+        state.setTimeoutTimestamp(max(first_ms + wait_ms, state.getCurrentWatermarkMs() + 1))
         yield from ()
 
     return step

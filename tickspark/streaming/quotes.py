@@ -61,7 +61,7 @@ def append_finished(spark, live: DataFrame, watermark: str | None, bars_path: st
 
     if watermark is None:
         return
-    cutoff = F.to_timestamp(F.lit(watermark.replace("Z", ""))).cast("timestamp_ntz")
+    cutoff = F.lit(watermark).cast("timestamp").cast("timestamp_ntz")  # UTC text to the session's wall clock
     finished = live.filter(F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds)) <= cutoff)
     if path_exists(spark, bars_path):
         stored = spark.read.schema(CANDLE_DDL).parquet(bars_path).select(*CANDLE_KEY)
