@@ -22,7 +22,7 @@ NOTICES = {
 #: Other spellings of words in licences, after the first of which the digest is taken.
 SPELLINGS = (
     ("license", "licence"), ("noninfringement", "non-infringement"), ("acknowledgment", "acknowledgement"), ("favor", "favour"), ("organization", "organisation"),
-    ("authorized", "authorised"), ("merchantability", "merchantibility"), ("sublicense", "sub-license"), ("copyright holder", "copyright owner"), ("https", "http"),
+    ("authorized", "authorised"), ("merchantability", "merchantibility"), ("sublicense", "sub-license"), ("sublicense", "sublicence"), ("copyright holder", "copyright owner"), ("https", "http"),
 )
 #: Every known text has one of these, whichever spelling it uses; texts without any need no digest.
 MARKS = r"(?i)licen[cs]|permission|warrant"
