@@ -43,7 +43,9 @@ def digest(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) of the licences and notices that come with the library."""
     texts = [(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "known_licenses").glob("*.txt"))]
-    return spark.createDataFrame([*texts, *NOTICES.items()], "license string, text string")
+    # Literals tell the optimizer how small the table is, so it goes to the documents and none of them is shuffled for the join.
+    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in [*texts, *NOTICES.items()]]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
