@@ -15,12 +15,14 @@ from tickspark.llm.storage import stored
 from tickspark.session import ship_package
 from tickspark.sources.tables import table_path
 
-#: Trees, vectors of a leaf, and the share of all trees' leaves that one search opens. A share keeps recall alike at every size, also where vectors spread evenly in all directions and no plane separates them well.
-TREES, LEAF, OPENED = 10, 256, 0.15
+#: Trees, vectors of a leaf, and the share of all trees' leaves that one search opens. A share keeps recall alike at every size, also where vectors spread evenly in all directions and no plane separates them well; there, two trees find as much as more trees do with as many comparisons.
+TREES, LEAF, OPENED = 2, 256, 0.36
 #: Vectors that the trees' planes are fitted to at most; every vector is put in a leaf of each tree.
 SAMPLE = 100_000
-#: Vectors of a leaf, and searches that open it, that are compared at once.
-CHUNK, SEARCHES = 4096, 20_000
+#: Levels of a branch, whose leaves are compared in one place; its vectors and searches in one place at most.
+LEVELS, CHUNK, SEARCHES = 4, 8192, 100_000
+#: Searches whose scores are held at once.
+BLOCK = 512
 
 
 class Forest:
@@ -56,11 +58,11 @@ class Forest:
     def search(self, vector: np.ndarray, opened: int) -> list[tuple[int, int]]:
         """The (tree, leaf) pairs to look in, best first.
 
-        One queue holds the open branches of all trees. A branch ranks by the smallest margin
-        by which the vector lies on its side of the planes above it.
+        One queue holds the open branches of all trees. A branch ranks by how far the vector
+        is from it: the sum of the squared distances to the planes that lie between.
         """
         margins = self.planes @ vector - self.cuts
-        queue = [(-math.inf, tree, 0) for tree in range(self.trees)]
+        queue = [(0.0, tree, 0) for tree in range(self.trees)]
         found: list[tuple[int, int]] = []
         inner = self.cuts.shape[1]
         while queue and len(found) < opened:
@@ -69,7 +71,7 @@ class Forest:
                 margin = float(margins[tree, node])
                 left, right = 2 * node + 1, 2 * node + 2
                 near, far = (right, left) if margin > 0 else (left, right)
-                heapq.heappush(queue, (max(rank, abs(margin)), tree, far))
+                heapq.heappush(queue, (rank + margin * margin, tree, far))
                 node = near
             found.append((tree, node))
         return found
@@ -82,7 +84,25 @@ def usable(vector: Column) -> Column:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+
+
+def _best(rows: np.ndarray, leaves: np.ndarray, vectors: np.ndarray, opened: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(vector, row, score) of the ``k`` best ``rows`` for each of ``vectors`` in the leaves it opens, ties included.
+
+    Products of whole leaves choose the rows; their scores are then summed one by one, so that
+    a pair has the same score wherever it is found.
+    """
+    scores = np.full((len(vectors), len(rows)), -np.inf)
+    which = np.repeat(np.arange(len(vectors)), [len(x) for x in opened])
+    wanted = np.concatenate(opened)
+    for leaf in np.unique(leaves):
+        asking, own = which[wanted == leaf], np.flatnonzero(leaves == leaf)
+        scores[np.ix_(asking, own)] = vectors[asking] @ rows[own].T
+    least = np.partition(scores, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(vectors), -np.inf)
+    room = 1e-12 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(rows, axis=1).max()
+    vector, row = np.nonzero((scores >= (least - room)[:, None]) & (scores > -np.inf))
+    return vector, row, (rows[row] * vectors[vector]).sum(1)
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, opened: float = OPENED) -> DataFrame:
@@ -97,12 +117,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, opened: float = OP
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null")
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    good = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding")).where("vec_id is not null")
     good = good.where(usable(F.col("embedding")))
     copies = Window.partitionBy("same").orderBy("vec_id")
     first = good.withColumn("same", F.xxhash64("embedding")).withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
     distinct = stored(first.groupBy("same").agg(F.min_by("embedding", "vec_id").alias("embedding"), F.array_sort(F.collect_set("vec_id")).alias("ids")), "forest")
-    total, longest = distinct.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()
+    total, longest = distinct.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).first()
     schema = "query_id long, rank int, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], schema)
@@ -114,51 +135,67 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, opened: float = OP
 
     depth = max(0, math.ceil(math.log2(min(total / LEAF, len(sample) / 8))))
     forest = spark.sparkContext.broadcast(Forest(level(sample), depth))
-    chunks = math.ceil(total / 2**depth / CHUNK)
+    levels = min(depth, LEVELS)
+    chunks = math.ceil(total / 2 ** (depth - levels) / CHUNK)
     wanted = max(TREES, math.ceil(opened * TREES * 2**depth))
     asked = good.where(queries).dropDuplicates(["vec_id"])
-    parts = math.ceil(max(1, asked.count() * wanted / TREES / 2**depth / SEARCHES))
+    parts = math.ceil(max(1, asked.count()) / SEARCHES)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = forest.value.leaves(level(_matrix(batch.column(1))))
+            leaves = forest.value.leaves(level(_matrix(batch.column(1)))) - (2**depth - 1)
+            chunk = pa.array(batch.column(0).to_numpy() % chunks, pa.int32())
             for tree in range(leaves.shape[1]):
-                chunk = pa.array(batch.column(0).to_numpy() % chunks, pa.int32())
                 for part in range(parts):
                     same = [pa.array(np.full(len(batch), x), pa.int32()) for x in (tree, part)]
-                    yield pa.RecordBatch.from_arrays([*same, pa.array(leaves[:, tree]), chunk, batch.column(2), batch.column(1)], names=["tree", "part", "leaf", "chunk", "ids", "embedding"])
+                    yield pa.RecordBatch.from_arrays(
+                        [*same, pa.array(leaves[:, tree] >> levels), chunk, pa.array(leaves[:, tree]), batch.column(2), batch.column(1)],
+                        names=["tree", "part", "branch", "chunk", "leaf", "ids", "embedding"],
+                    )
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _matrix(batch.column(1))
             for start in range(0, len(rows), 64):
-                own = rows[start : start + 64]
-                at = [(start + n, tree, leaf, chunk) for n, x in enumerate(own) for tree, leaf in forest.value.search(np.append(x, 0).astype(np.float32), wanted) for chunk in range(chunks)]
-                which, tree, leaf, chunk = (np.array(x) for x in zip(*at, strict=True))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(which)), pa.array(tree, pa.int32()), pa.array(which % parts, pa.int32()), pa.array(leaf, pa.int64()), pa.array(chunk, pa.int32()), batch.column(1).take(pa.array(which))], names=["query_id", "tree", "part", "leaf", "chunk", "query"])
+                at = []
+                for n, vector in enumerate(rows[start : start + 64], start):
+                    branches: dict[tuple[int, int], list[int]] = {}
+                    for tree, node in forest.value.search(np.append(vector, 0).astype(np.float32), wanted):
+                        leaf = node - (2**depth - 1)
+                        branches.setdefault((tree, leaf >> levels), []).append(leaf)
+                    at += [(n, tree, branch, chunk, own) for (tree, branch), own in branches.items() for chunk in range(chunks)]
+                which, tree, branch, chunk, leaves = zip(*at, strict=True)
+                which = pa.array(which, pa.int64())
+                part = pa.array(batch.column(0).take(which).to_numpy() // 7 % parts, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tree, pa.int32()), part, pa.array(branch, pa.int64()), pa.array(chunk, pa.int32()), pa.array(leaves, pa.list_(pa.int64())), batch.column(0).take(which), batch.column(1).take(which)],
+                    names=["tree", "part", "branch", "chunk", "leaves", "query_id", "query"],
+                )
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(asked) and len(held):
-            rows, ids = _matrix(held.column("embedding").combine_chunks()), held.column("ids").to_pylist()
-            least = np.array([x[0] for x in ids])
-            for query, vector in zip(asked.column("query_id").to_pylist(), _matrix(asked.column("query").combine_chunks()), strict=True):
-                scores = (rows * vector).sum(1)
-                best = np.lexsort((least, -scores))[: k + 1]
-                pairs = sorted((-float(scores[n]), x) for n in best.tolist() for x in ids[n] if x != query)[:k]
-                found.append((query, [{"score": -score, "vec_id": x} for score, x in pairs]))
-        pair = pa.list_(pa.struct([("score", pa.float64()), ("vec_id", pa.int64())]))
-        return pa.table({"query_id": pa.array([x for x, _ in found], pa.int64()), "found": pa.array([x for _, x in found], pair)})
-
-    held = distinct.select("same", "embedding", "ids").withColumn("same", F.abs(F.col("same") % 1_000_003))
-    held = held.mapInArrow(index, "tree int, part int, leaf long, chunk int, ids array<long>, embedding array<double>")
-    asked = asked.mapInArrow(look, "query_id long, tree int, part int, leaf long, chunk int, query array<double>")
-    keys = ["tree", "part", "leaf", "chunk"]
-    results = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "query_id long, found array<struct<score:double,vec_id:long>>")
-    merged = results.groupBy("query_id").agg(F.flatten(F.collect_list("found")).alias("found"))
-    ordered = F.array_sort(F.transform(F.array_distinct("found"), lambda x: F.struct((-x["score"]).alias("less"), x["vec_id"].alias("vec_id"))))
-    best = merged.select("query_id", F.posexplode(F.slice(ordered, 1, k)).alias("place", "hit"))
-    return best.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.less")).alias("score"))
+            rows, leaves = _matrix(held.column("embedding").combine_chunks()), held.column("leaf").to_numpy()
+            ids = held.column("ids").combine_chunks()
+            first, every = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
+            for start in range(0, len(asked), BLOCK):
+                own = asked.slice(start, BLOCK)
+                opened = [np.array(x) for x in own.column("leaves").to_pylist()]
+                vector, row, score = _best(rows, leaves, _matrix(own.column("query").combine_chunks()), opened, k + 1)
+                copies = first[row + 1] - first[row]
+                place = np.arange(copies.sum()) + np.repeat(first[row] - np.cumsum(copies) + copies, copies)
+                found.append((np.repeat(own.column("query_id").to_numpy()[vector], copies), every[place], np.repeat(score, copies)))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    keys = ["tree", "part", "branch", "chunk"]
+    places = "tree int, part int, branch long, chunk int"
+    held = distinct.select(F.abs(F.col("same") % 1_000_003), "embedding", "ids").mapInArrow(index, f"{places}, leaf long, ids array<long>, embedding {kind}")
+    asked = asked.mapInArrow(look, f"{places}, leaves array<long>, query_id long, query {kind}")
+    results = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
+    # A pair found in several trees has one score, so its repeats stand next to each other.
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = results.where("query_id != vec_id").withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
+    return ranked.dropDuplicates(["query_id", "rank"]).select("query_id", "rank", "vec_id", "score")
 
 
 def similar_embeddings(spark: SparkSession, tables: str) -> DataFrame:
