@@ -39,6 +39,13 @@ def test_filters_and_columns_reach_the_parquet_scan(spark, smallest):
     assert "ReadSchema: struct<name:string,datetime:timestamp_ntz,close:decimal(7,2)>" in plan
 
 
+@pytest.mark.parametrize("name", ["fo_lookup", "contract_resolve", "instruments_by_id", "index_option_chain", "instrument_search", "live_derivatives"])
+def test_one_snapshot_is_read(spark, smallest, name):
+    plan = getattr(catalog, name)(spark, smallest)._jdf.queryExecution().executedPlan().toString()
+    scans = [x for x in plan.split("\n") if "FileScan" in x and "snapshot_date" in x]
+    assert scans and all("EqualTo(snapshot_date" in x for x in scans)
+
+
 def test_bar_store_reads_prune_partitions(spark, smallest):
     path = os.path.join(tempfile.mkdtemp(prefix="tickspark-test-"), "store")
     H.bar_store_write(spark, Tables(spark, smallest).option_bars, path)

@@ -92,6 +92,18 @@ def test_stream_drops_ticks_behind_the_watermark(spark):
     assert got[base] == (Decimal("11.00"), 2)  # the late 99 never reached the closed window
 
 
+def test_subscribed_ticks_keep_old_exchange_times(spark, sf001):
+    """The log arrives file by file in the order received; no tick is lost for being old."""
+    src = os.path.join(scratch(), "quote_log")
+    write_in_parts(Tables(spark, sf001).quote_log, src, 6, "received_at")
+    stream = spark.readStream.schema(TABLE_DDL["quote_log"]).option("maxFilesPerTrigger", 1).parquet(src)
+    spans = SQ.subscription_intervals(Tables(spark, sf001).subscription_actions)
+    ticks = SQ.stream_ticks(stream, delay="1 second", event_time="received_at")
+    out = spark.read.parquet(run_to_parquet(SQ.subscribed_ticks(ticks, spans), scratch(), "subscribed_test"))
+    twin = SQ.subscribed_ticks(Q.quote_parse(spark.read.parquet(src)), spans)
+    assert sorted(map(str, out.collect())) == sorted(map(str, twin.collect())) and not out.isEmpty()
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     src = os.path.join(scratch(), "quote_log")
     log = Tables(spark, sf001).quote_log

@@ -502,7 +502,7 @@ def stream_order_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_subscribed_quotes(spark: SparkSession, root: str) -> DataFrame:
-    ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"))
+    ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"), event_time="received_at")
     spans = SQ.subscription_intervals(Tables(spark, root).subscription_actions)
     data = run_to_parquet(SQ.subscribed_ticks(ticks, spans), job_folder(spark, "stream_subscribed_quotes"),
                           "stream_subscribed_quotes")

@@ -135,11 +135,7 @@ def index_option_chain(dumps: DataFrame, names=("NIFTY", "BANKNIFTY"), strikes=N
 
 def _with_as_of(master: DataFrame, dumps: DataFrame, as_of) -> DataFrame:
     """Rows of snapshot ``as_of`` (default latest) with the snapshot date as column ``as_of``."""
-    if as_of is not None:
-        day = F.lit(as_of).cast("date")
-        return master.filter(F.col("snapshot_date") == day).withColumn("as_of", day)
-    latest = F.broadcast(dumps.agg(F.max("snapshot_date").alias("as_of")))
-    return master.join(latest, master["snapshot_date"] == latest["as_of"], "inner")
+    return snapshot_of(master, dumps, as_of).withColumn("as_of", F.col("snapshot_date"))
 
 
 def horizon_filter(df: DataFrame) -> DataFrame:

@@ -112,20 +112,18 @@ def master_ingest(dumps: DataFrame) -> DataFrame:
 
 
 def latest_snapshot_date(dumps: DataFrame):
-    """The greatest snapshot date in the dumps, as a one-value column source."""
-    return dumps.agg(F.max("snapshot_date").alias("as_of"))
+    """The greatest snapshot date in the dumps; None for an empty table. Reads that column alone."""
+    return dumps.agg(F.max("snapshot_date")).first()[0]
 
 
 def snapshot_of(master: DataFrame, dumps: DataFrame, as_of=None) -> DataFrame:
     """Master rows of snapshot ``as_of`` (default: the greatest snapshot date).
 
-    The default is resolved with a one-row aggregate joined back (broadcast,
-    one row by construction), so no value passes through the driver.
+    The date is known before the plan is made, so the filter reaches the scan and
+    other snapshots are neither read nor parsed.
     """
-    if as_of is not None:
-        return master.filter(F.col("snapshot_date") == F.lit(as_of).cast("date"))
-    latest = latest_snapshot_date(dumps)
-    return master.join(F.broadcast(latest), master["snapshot_date"] == latest["as_of"], "left_semi")
+    day = latest_snapshot_date(dumps) if as_of is None else as_of
+    return master.filter(F.col("snapshot_date") == F.lit(day).cast("date"))
 
 
 def _master_parse_sql(segment: str, n_fields: int, series_filter: bool, keep_line: bool = False) -> str:

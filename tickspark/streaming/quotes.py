@@ -15,14 +15,15 @@ CANDLE_DDL = (
 )
 
 
-def stream_ticks(quote_log_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Decoded ticks of a quote-log stream, watermarked on exchange time (column ``_et``).
+def stream_ticks(quote_log_stream: DataFrame, delay: str = "10 minutes", event_time: str = "exchange_time") -> DataFrame:
+    """Decoded ticks of a quote-log stream, watermarked on ``event_time`` (column ``_et``).
 
     A response logged twice (same msg_id) yields identical ticks, so copies are
-    dropped on (msg_id, pos, exchange time); the same watermark bounds that
-    state and the later event-time windows.
+    dropped on (msg_id, pos, event time); the same watermark bounds that
+    state and the later event-time windows. The log arrives in the order of
+    ``received_at``: with that event time no tick is late, however old its exchange time.
     """
-    ticks = _tick_rows(_with_envelope(quote_log_stream)).withColumn("_et", F.col("exchange_time").cast("timestamp"))
+    ticks = _tick_rows(_with_envelope(quote_log_stream)).withColumn("_et", F.col(event_time).cast("timestamp"))
     return ticks.withWatermark("_et", delay).dropDuplicates(["msg_id", "pos", "_et"])
 
 
