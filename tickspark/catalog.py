@@ -345,45 +345,36 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _entries(spark: SparkSession, root: str, legs=None, index_ticks: DataFrame | None = None,
-             reused: bool = False) -> DataFrame:
-    """Leg entries (strategy x day x leg); checkpointed when a later step reads them twice."""
+def _backtest(spark: SparkSession, root: str, legs: DataFrame | None = None,
+              index_ticks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(leg entries, bars of each contract and day that they trade); both rest on stored tables."""
     t = Tables(spark, root)
     ticks = Q.index_ticks(t.quote_log) if index_ticks is None else index_ticks
-    leg_table = legs if isinstance(legs, DataFrame) else BT.legs_table(spark, legs)
-    entries = BT.leg_entries(
-        ticks, t.option_bars, M.master_rows(t.master_dumps), I.listed_index_expiries(t.master_dumps), leg_table,
-    )
-    return _cut(entries) if reused else entries
+    contracts = _cut(BT.leg_contracts(
+        ticks, M.master_rows(t.master_dumps), I.listed_index_expiries(t.master_dumps), BT.legs_table(spark) if legs is None else legs,
+    ))
+    days = _cut(BT.contract_days(t.option_bars, contracts))
+    return BT.leg_entries(contracts, days), days
 
 
 def leg_entries(spark: SparkSession, root: str) -> DataFrame:
-    return _entries(spark, root).select(
-        "date", "leg", "spot", "strike", "expiry", "name", "lot_size", "entry_price"
-    )
-
-
-def _exits(spark: SparkSession, root: str, entries: DataFrame | None = None, reused: bool = False) -> DataFrame:
-    """Leg exits (one row per strategy, day and leg); checkpointed when read twice."""
-    entries = _entries(spark, root) if entries is None else entries
-    exits = BT.leg_exits(entries, Tables(spark, root).option_bars)
-    return _cut(exits) if reused else exits
+    entries, _ = _backtest(spark, root)
+    return entries.select("date", "leg", "spot", "strike", "expiry", "name", "lot_size", "entry_price")
 
 
 def leg_exits(spark: SparkSession, root: str) -> DataFrame:
-    return _exits(spark, root).select(
+    return BT.leg_exits(*_backtest(spark, root)).select(
         "date", "leg", "name", "entry_price", "stop", "exit_price", "exit_time", "stopped"
     )
 
 
 def day_pnl(spark: SparkSession, root: str) -> DataFrame:
-    return BT.day_pnl(_exits(spark, root)).select("date", "day_pnl", "legs", "stopped_legs")
+    return BT.day_pnl(BT.leg_exits(*_backtest(spark, root))).select("date", "day_pnl", "legs", "stopped_legs")
 
 
 def intraday_mtm(spark: SparkSession, root: str) -> DataFrame:
-    entries = _entries(spark, root, reused=True)
-    exits = _exits(spark, root, entries)
-    return BT.intraday_mtm(exits, entries, Tables(spark, root).option_bars).select("date", "max_mtm", "min_mtm")
+    entries, days = _backtest(spark, root)
+    return BT.intraday_mtm(BT.leg_exits(entries, days), entries, days).select("date", "max_mtm", "min_mtm")
 
 
 def opening_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -401,24 +392,36 @@ def session_change(spark: SparkSession, root: str) -> DataFrame:
 def short_straddle_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Report rows of the backtest; index readings are decoded once and reused for entries and day context."""
     ticks = _cut(Q.index_ticks(Tables(spark, root).quote_log))
-    entries = _entries(spark, root, index_ticks=ticks, reused=True)
-    exits = _exits(spark, root, entries, reused=True)
-    return BT.short_straddle_backtest(entries, exits, ticks)
+    entries, days = _backtest(spark, root, index_ticks=ticks)
+    return BT.short_straddle_backtest(entries, BT.leg_exits(entries, days), ticks)
 
 
 def parameter_set_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored parameter set backtested as a short straddle in one job (report rows per set, day, leg)."""
+    """Every stored parameter set backtested as a short straddle in one job.
+
+    Report rows per set, day and leg; a set that never entered has one row with the reason.
+    """
     t = Tables(spark, root)
-    legs = _cut(BT.legs_from_params(t.strategy_params, t.strategies))
+    sets = _cut(BT.parameter_sets(t.strategy_params, t.strategies))
     ticks = _cut(Q.index_ticks(t.quote_log))
-    entries = _entries(spark, root, legs=legs, index_ticks=ticks, reused=True)
-    exits = _exits(spark, root, entries, reused=True)
-    return BT.short_straddle_backtest(entries, exits, ticks)
+    entries, days = _backtest(spark, root, BT.legs_from_sets(sets), ticks)
+    rows = BT.short_straddle_backtest(entries, BT.leg_exits(entries, days), ticks)
+    return rows.unionByName(BT.sets_without_entry(sets, entries), allowMissingColumns=True)
+
+
+def backtest_report_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Drawdown, streaks, stop histogram and monthly profits of every stored parameter set."""
+    t = Tables(spark, root)
+    sets = _cut(BT.parameter_sets(t.strategy_params, t.strategies))
+    exits = BT.leg_exits(*_backtest(spark, root, BT.legs_from_sets(sets)))
+    days = BT.report_days(exits).join(sets.select("strategy", "params_id"), "strategy").withColumn("report_id", F.col("params_id"))
+    most = sets.select(F.col("params_id").alias("report_id"), (2 * F.size("starts")).alias("legs"))
+    return RM.report_metrics(_cut(days), most).withColumnRenamed("report_id", "params_id")
 
 
 def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
     """The report summary (total, mean, best, worst, wins, losses) of each backtested strategy."""
-    days = _cut(BT.report_days(_exits(spark, root)))
+    days = _cut(BT.report_days(BT.leg_exits(*_backtest(spark, root))))
     names = days.select("report_id", "strategy").distinct()
     return names.join(RM.pnl_summary(days), "report_id")
 

@@ -10,8 +10,9 @@ side, lots, entry and exit time, stop and target percent). Every
 * profit per leg and day, intraday mark-to-market, and day context (gap,
   previous-day breakout, spot change).
 
-Joins are equi-joins on (contract name, day) followed by a time-range filter,
-so a leg only meets the bars of its own contract-day.
+Bars are first cut to the contracts and days that the legs trade and put
+together as one row per contract and day, so that a leg meets a single row and
+the rest of the bar history is neither grouped nor shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from tickspark.functions.calendar import (
 
 PRICE = "decimal(12,2)"
 MONEY = "decimal(18,2)"
+# Time of day with its fraction, so that a reading just after a limit is beyond it.
+MICROS = "HH:mm:ss.SSSSSS"
 
 # The sample short straddle of the exported report: BANKNIFTY, sell one lot of the
 # ATM weekly PE (leg 1) and CE (leg 2) at 13:00, 30% stop per leg, exit at 14:55.
@@ -50,38 +53,55 @@ def legs_table(spark: SparkSession, legs=None) -> DataFrame:
 DEFAULT_EXIT_TIME = "15:05:00"  # a parameter set without an end time exits here
 
 
-def legs_from_params(params: DataFrame, strategies: DataFrame) -> DataFrame:
-    """A short-straddle leg table for every stored parameter set.
+def parameter_sets(params: DataFrame, strategies: DataFrame) -> DataFrame:
+    """(params_id, strategy, underlying, starts, exit_time, stop_pct, target_pct) of every stored parameter set.
 
-    Each set sells the ATM weekly PE (leg 1) and CE (leg 2) of the index named
-    in its strategy's name, at each of its start times (``'13:00:00'`` or a list
-    literal ``'{09:20:00,13:00:00}'``), exiting at its end time (default
-    15:05:00) with its stop and target percents. The table has one row per set,
-    start time and leg, so its size follows the configuration, not the data.
+    The index is the first word NIFTY or BANKNIFTY in the strategy's name, null without one;
+    ``starts`` holds the distinct start times of ``'13:00:00'`` or ``'{09:20:00,13:00:00}'``.
     """
-    names = strategies.select(F.col("id").alias("strategy_id"), F.col("name").alias("_sname"))
-    p = params.join(names, "strategy_id")
-    underlying = F.regexp_extract(F.upper("_sname"), r"(BANKNIFTY|FINNIFTY|NIFTY)", 1)
-    spot = F.when(underlying == "NIFTY", F.lit(990001)).when(underlying == "BANKNIFTY", F.lit(990002)).when(
-        underlying == "FINNIFTY", F.lit(990003))
-    starts = F.split(F.regexp_replace("start_time", r"[{}\s]", ""), ",")
-    p = p.select(
-        "id", "name", underlying.alias("underlying"), spot.cast("bigint").alias("spot_id"),
-        F.explode(F.array_distinct(starts)).alias("entry_time"),
+    names = strategies.groupBy(F.col("id").alias("strategy_id")).agg(F.min("name").alias("_sname"))
+    underlying = F.nullif(F.regexp_extract(F.upper("_sname"), r"(?<![A-Z0-9])(BANKNIFTY|NIFTY)(?![A-Z0-9])", 1), F.lit(""))
+    times = F.split(F.coalesce(F.regexp_replace("start_time", r"[{}\s]", ""), F.lit("")), ",")
+    return params.join(names, "strategy_id", "left").select(
+        F.col("id").alias("params_id"), F.concat_ws("@", F.col("id").cast("string"), "name").alias("strategy"),
+        underlying.alias("underlying"), F.array_sort(F.array_distinct(F.filter(times, lambda x: x != ""))).alias("starts"),
         F.coalesce(F.col("end_time"), F.lit(DEFAULT_EXIT_TIME)).alias("exit_time"),
         F.col("stop_loss").cast("double").alias("stop_pct"), F.col("target").cast("double").alias("target_pct"),
-    ).filter((F.col("underlying") != "") & (F.col("entry_time") != ""))
-    legs = F.array(F.struct(F.lit(1).alias("leg"), F.lit(4).alias("option_type")),
-                   F.struct(F.lit(2).alias("leg"), F.lit(3).alias("option_type")))
-    return p.select(
-        F.concat_ws("@", F.col("id").cast("string"), "name", "entry_time").alias("strategy"),
-        F.inline(legs), "underlying", "spot_id", "entry_time", "exit_time", "stop_pct", "target_pct",
-    ).select(
-        "strategy", F.col("leg").cast("int"), "underlying", "spot_id", F.col("option_type").cast("int"),
-        F.lit("SELL").alias("side"), F.lit(1).alias("lots"), "entry_time", "exit_time", "stop_pct", "target_pct",
+    ).distinct()
+
+
+def legs_from_sets(sets: DataFrame) -> DataFrame:
+    """A short-straddle leg table for :func:`parameter_sets`.
+
+    At each start time a set sells the ATM weekly PE and CE of its index (legs 1 and 2 at the
+    first time, 3 and 4 at the second, and so on) and exits at its end time with its stop and
+    target percents. A set without an index or a start time has no legs.
+    """
+    at = sets.where("underlying is not null").select("*", F.posexplode("starts").alias("_n", "entry_time"))
+    legs = F.array(F.struct((2 * F.col("_n") + 1).alias("leg"), F.lit(4).alias("option_type")),
+                   F.struct((2 * F.col("_n") + 2).alias("leg"), F.lit(3).alias("option_type")))
+    spot = F.when(F.col("underlying") == "NIFTY", F.lit(990001)).otherwise(F.lit(990002)).cast("bigint")
+    return at.select("*", F.inline(legs)).select(
+        "strategy", "leg", "underlying", spot.alias("spot_id"), "option_type", F.lit("SELL").alias("side"),
+        F.lit(1).alias("lots"), "entry_time", "exit_time", "stop_pct", "target_pct",
     )
 
 
+def sets_without_entry(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """(strategy, underlying, reason) of the parameter sets that never entered a leg."""
+    seen = entries.groupBy("strategy").agg(
+        F.max(F.col("name").isNotNull()).alias("_listed"), F.max(F.col("entry_price").isNotNull()).alias("_priced")
+    )
+    reason = (
+        F.when(F.col("underlying").isNull(), F.lit("no index in the strategy's name"))
+        .when(F.size("starts") == 0, F.lit("no start time"))
+        .when(F.col("_listed").isNull(), F.lit("no index reading before the start time"))
+        .when(~F.col("_listed"), F.lit("contract not listed"))
+        .when(~F.col("_priced"), F.lit("no bar at the start time"))
+    )
+    return sets.join(seen, "strategy", "left").select("strategy", "underlying", reason.alias("reason")).where("reason is not null")
+
+
 def _at(date_col, time_text) -> F.Column:
     """Timestamp of ``time_text`` (HH:mm:ss) on ``date_col``."""
     t = F.col(time_text) if isinstance(time_text, str) and not time_text[:1].isdigit() else F.lit(time_text)
@@ -160,39 +180,49 @@ def collapsed_bars(bars: DataFrame) -> DataFrame:
     ).withColumn("date", F.to_date("datetime"))
 
 
-def leg_entries(index_ticks: DataFrame, bars: DataFrame, master: DataFrame, listed: DataFrame,
-                legs: DataFrame) -> DataFrame:
-    """Per (strategy, date, leg): spot at entry, ATM strike, weekly expiry, contract and entry price.
+def leg_contracts(index_ticks: DataFrame, master: DataFrame, listed: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per (strategy, date, leg): spot at entry, ATM strike, weekly expiry, contract name and lot size.
 
     Days are the dates with a reading of the leg's index. The spot is the latest
     reading at or before entry time that day (ties: greatest msg_id, pos); days
-    without one give no rows. Readings meet only the few distinct entry times of
-    the configuration (a broadcast table), then one aggregate per (index, day,
-    entry time) picks the spot, so the ticks are scanned once.
+    without one give no rows. Each reading counts for the next entry time only, so
+    the ticks are reduced in one aggregate, to a row for each day and entry time.
     """
-    entry_times = legs.select("spot_id", "entry_time").distinct()
+    times = legs.groupBy("spot_id").agg(F.array_sort(F.collect_set("entry_time")).alias("_times"))
     ticks = index_ticks.select(
-        F.col("exchange_instrument_id").alias("spot_id"), "exchange_time", "price", "msg_id", "pos",
-        F.to_date("exchange_time").alias("date"),
-    ).join(F.broadcast(entry_times), "spot_id")
-    before_entry = ticks.filter(F.col("exchange_time") <= _at("date", "entry_time"))
-    spots = before_entry.groupBy("spot_id", "date", "entry_time").agg(
-        F.max_by("price", F.struct("exchange_time", "msg_id", "pos")).cast(PRICE).alias("spot")
-    )
-    spot = spots.join(F.broadcast(legs), ["spot_id", "entry_time"]).withColumn("_entry_ts", _at("date", "entry_time"))
-    spot = spot.withColumn("strike", atm(F.col("spot"), strike_step_for_spot_id("spot_id")))
+        F.col("exchange_instrument_id").alias("spot_id"), F.to_date("exchange_time").alias("date"),
+        F.date_format("exchange_time", MICROS).alias("_t"), F.struct("exchange_time", "msg_id", "pos", "price").alias("_reading"),
+    ).join(times, "spot_id")
+    upto = F.get(F.filter("_times", lambda x: F.concat(x, F.lit(".000000")) >= F.col("_t")), F.lit(0))
+    latest = ticks.withColumn("_upto", upto).where("_upto is not null").groupBy("spot_id", "date", "_upto").agg(
+        F.max("_reading").alias("_reading"))
+    days = latest.groupBy("spot_id", "date").agg(F.collect_list(F.struct("_upto", "_reading")).alias("_readings"))
+    before = F.filter("_readings", lambda r: r["_upto"] <= F.col("entry_time"))
+    spot = days.join(legs, "spot_id").withColumn("spot", F.array_max(F.transform(before, lambda r: r["_reading"]))["price"].cast(PRICE))
+    spot = spot.where("spot is not null").withColumn("strike", atm(F.col("spot"), strike_step_for_spot_id("spot_id")))
     exp = weekly_expiry(spot.select("underlying", "date").distinct(), listed).select("underlying", "date", "expiry")
     e = spot.join(exp, ["underlying", "date"], "left")
-    contracts = contract_table(master)
-    e = e.join(contracts, ["underlying", "strike", "expiry", "option_type"], "left").select(
-        "*", F.col("_c.contract").alias("name"), F.col("_c.lot_size").alias("lot_size")
-    ).drop("_c")
-    b = collapsed_bars(bars).select(F.col("name").alias("_bn"), F.col("datetime").alias("_bt"),
-                                    F.col("close").alias("entry_price"))
-    e = e.join(b, (e["name"] == b["_bn"]) & (e["_entry_ts"] == b["_bt"]), "left").drop("_bn", "_bt")
-    return e.select(
+    return e.join(contract_table(master), ["underlying", "strike", "expiry", "option_type"], "left").select(
         "strategy", "date", "leg", "underlying", "side", "lots", "entry_time", "exit_time", "stop_pct",
-        "target_pct", "spot", "strike", "expiry", "option_type", "name", "lot_size", "entry_price",
+        "target_pct", "spot", "strike", "expiry", "option_type", F.col("_c.contract").alias("name"),
+        F.col("_c.lot_size").alias("lot_size"),
+    )
+
+
+def contract_days(bars: DataFrame, contracts: DataFrame) -> DataFrame:
+    """(name, date, bars): each contract and day of ``contracts``, its bars in order of time, one for each time."""
+    wanted = contracts.where("name is not null").select("name", "date").distinct()
+    traded = bars.withColumn("date", F.to_date("datetime")).join(wanted, ["name", "date"], "left_semi")
+    return collapsed_bars(traded).groupBy("name", "date").agg(
+        F.array_sort(F.collect_list(F.struct("datetime", "high", "low", "close"))).alias("bars")
+    )
+
+
+def leg_entries(contracts: DataFrame, days: DataFrame) -> DataFrame:
+    """``contracts`` with each leg's entry price: the close of its contract's bar at entry time, else null."""
+    at_entry = F.filter("bars", lambda b: b["datetime"] == _at("date", "entry_time"))
+    return contracts.join(days, ["name", "date"], "left").select(
+        *contracts.columns, F.get(at_entry, F.lit(0))["close"].alias("entry_price")
     )
 
 
@@ -200,7 +230,7 @@ def _pct(c: str) -> F.Column:
     return F.col(c).cast("decimal(9,4)") / F.lit(100)
 
 
-def leg_exits(entries: DataFrame, bars: DataFrame) -> DataFrame:
+def leg_exits(entries: DataFrame, days: DataFrame) -> DataFrame:
     """Exit of every entered leg: at its stop on the first bar reaching it, else at the exit-time close.
 
     For a sold leg the stop is entry * (1 + stop%) and the target entry * (1 - target%);
@@ -215,21 +245,18 @@ def leg_exits(entries: DataFrame, bars: DataFrame) -> DataFrame:
         F.col("entry_price") * (F.lit(1) + _pct("target_pct")))
     e = e.withColumn("stop", F.round(stop, 2).cast(PRICE)).withColumn("target", F.round(target, 2).cast(PRICE))
     e = e.withColumn("_entry_ts", _at("date", "entry_time")).withColumn("_exit_ts", _at("date", "exit_time"))
-    b = collapsed_bars(bars)
-    j = e.join(b, ["name", "date"]).filter(
-        (F.col("datetime") >= F.col("_entry_ts")) & (F.col("datetime") <= F.col("_exit_ts"))
-    )
-    after = F.col("datetime") > F.col("_entry_ts")
-    stop_hit = F.when(sell, F.col("high") >= F.col("stop")).otherwise(F.col("low") <= F.col("stop"))
-    target_hit = F.when(sell, F.col("low") <= F.col("target")).otherwise(F.col("high") >= F.col("target"))
-    target_hit = F.coalesce(target_hit, F.lit(False))
-    key = ["strategy", "date", "leg"]
-    per = j.groupBy(*key).agg(
-        F.min(F.when(after & stop_hit, F.col("datetime"))).alias("_stop_t"),
-        F.min(F.when(after & target_hit, F.col("datetime"))).alias("_target_t"),
-        F.max_by(F.struct("datetime", "close"), "datetime").alias("_last"),
-    )
-    x = e.join(per, key, "left")
+    held = F.filter("bars", lambda b: (b["datetime"] >= F.col("_entry_ts")) & (b["datetime"] <= F.col("_exit_ts")))
+    x = e.join(days, ["name", "date"], "left").withColumn("_held", held)
+
+    def first(hit) -> F.Column:
+        """Time of the first bar after entry for which ``hit`` holds."""
+        return F.get(F.filter("_held", lambda b: (b["datetime"] > F.col("_entry_ts")) & hit(b)), F.lit(0))["datetime"]
+
+    x = x.withColumns({
+        "_stop_t": first(lambda b: F.when(sell, b["high"] >= F.col("stop")).otherwise(b["low"] <= F.col("stop"))),
+        "_target_t": first(lambda b: F.when(sell, b["low"] <= F.col("target")).otherwise(b["high"] >= F.col("target"))),
+        "_last": F.get("_held", F.size("_held") - 1),
+    })
     stop_first = F.col("_stop_t").isNotNull() & (F.col("_target_t").isNull() | (F.col("_stop_t") <= F.col("_target_t")))
     target_first = F.col("_target_t").isNotNull() & ~stop_first
     exit_price = F.when(stop_first, F.col("stop")).when(target_first, F.col("target")).otherwise(F.col("_last.close"))
@@ -259,43 +286,42 @@ def day_pnl(exits: DataFrame) -> DataFrame:
     )
 
 
-def report_days(exits: DataFrame, report_id_of=None) -> DataFrame:
+def report_days(exits: DataFrame) -> DataFrame:
     """Backtest day profits in the exported report's shape: profit truncated toward zero, legs and stops.
 
-    ``report_id`` numbers the strategies (dense, by name), so the report
-    metrics (:mod:`tickspark.operators.reports`) run on backtests unchanged.
+    ``report_id`` is a hash of the strategy, so the report metrics
+    (:mod:`tickspark.operators.reports`) run on backtests unchanged.
     """
-    days = day_pnl(exits)
-    ids = days.select("strategy").distinct().withColumn(
-        "report_id", F.dense_rank().over(Window.orderBy("strategy")).cast("bigint")
-    )
-    return days.join(F.broadcast(ids), "strategy").select(
-        "report_id", "strategy", "date", F.col("day_pnl").cast("bigint").alias("profit"), "legs", "stopped_legs"
+    return day_pnl(exits).select(
+        F.xxhash64("strategy").alias("report_id"), "strategy", "date", F.col("day_pnl").cast("bigint").alias("profit"),
+        "legs", "stopped_legs",
     )
 
 
-def intraday_mtm(exits: DataFrame, entries: DataFrame, bars: DataFrame, step_minutes: int = 1) -> DataFrame:
-    """Best and worst combined mark-to-market of each day's legs, minute by minute from entry to exit.
+def intraday_mtm(exits: DataFrame, entries: DataFrame, days: DataFrame, step_minutes: int = 1) -> DataFrame:
+    """Best and worst combined mark-to-market of each day's legs, every ``step_minutes`` from entry to exit.
 
-    A leg is marked at its latest bar close at or before the minute (0 before its
-    first bar) and frozen at its exit price from its stop or target time on. The minute grid has
-    a fixed length per leg (the session span), so the per-leg window is bounded.
+    A leg is marked at its latest bar close at or before that time (0 before its
+    first bar) and frozen at its exit price from its stop or target time on. A leg has
+    a row for each step of its session, so the per-leg window is bounded.
     """
     x = leg_pnl(exits).filter(F.col("exit_price").isNotNull())
-    cfg = entries.select("strategy", "date", "leg", F.col("entry_time").alias("_from"), F.col("exit_time").alias("_to"))
-    x = x.join(cfg, ["strategy", "date", "leg"])
-    grid = x.withColumn(
-        "t",
-        F.explode(F.sequence(_at("date", "_from"), _at("date", "_to"),
-                             F.make_dt_interval(mins=F.lit(step_minutes)))),
-    )
-    b = collapsed_bars(bars)
-    minute = F.date_trunc("minute", "datetime")
-    aligned = F.when(F.col("datetime") == minute, minute).otherwise(minute + F.make_dt_interval(mins=F.lit(1)))
-    b = b.withColumn("t", aligned).groupBy("name", "t").agg(
-        F.max_by("close", F.struct("datetime", "close")).alias("_close")
-    )
-    g = grid.join(b, ["name", "t"], "left")
+    cfg = entries.select("strategy", "date", "leg", _at("date", "entry_time").alias("_from"), _at("date", "exit_time").alias("_to"))
+    x = x.join(cfg, ["strategy", "date", "leg"]).join(days, ["name", "date"])
+    step = F.make_dt_interval(mins=F.lit(step_minutes))
+
+    def mark(b) -> F.Column:
+        """A bar's close at the first step that is not before it."""
+        steps = F.ceil(F.timestamp_diff("MICROSECOND", F.col("_from"), b["datetime"]) / F.lit(step_minutes * 60_000_000))
+        t = F.col("_from") + F.make_dt_interval(mins=(steps * step_minutes).cast("int"))
+        return F.struct(t.alias("t"), b["datetime"].alias("at"), b["close"].alias("close"))
+
+    none = F.struct(F.lit(None).cast("timestamp_ntz").alias("at"), F.lit(None).cast(PRICE).alias("close"))
+    grid = F.transform(F.sequence("_from", "_to", step), lambda t: F.struct(t.alias("t"), none["at"].alias("at"), none["close"].alias("close")))
+    marks = F.transform(F.filter("bars", lambda b: (b["datetime"] >= F.col("_from")) & (b["datetime"] <= F.col("_to"))), mark)
+    leg = ["strategy", "date", "leg", "side", "lots", "lot_size", "entry_price", "exit_price", "exit_time", "stopped"]
+    g = x.select(*leg, "_to", F.inline(F.concat(grid, marks))).where("t <= _to").groupBy(*leg, "t").agg(
+        F.max_by("close", "at").alias("_close"))
     w = Window.partitionBy("strategy", "date", "leg").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     g = g.withColumn("_p", F.last("_close", ignorenulls=True).over(w))
     frozen = F.col("stopped") & (F.col("t") >= F.col("exit_time"))
@@ -308,10 +334,6 @@ def intraday_mtm(exits: DataFrame, entries: DataFrame, bars: DataFrame, step_min
     )
 
 
-# Time of day with its fraction, so that a reading just after a limit is beyond it.
-MICROS = "HH:mm:ss.SSSSSS"
-
-
 def session_ticks(index_ticks: DataFrame, start: str = "09:15:00", end: str = "15:30:00") -> DataFrame:
     t = F.date_format("exchange_time", MICROS)
     return index_ticks.filter((t >= F.lit(f"{start}.000000")) & (t <= F.lit(f"{end}.000000")))
@@ -399,7 +421,7 @@ def short_straddle_backtest(entries: DataFrame, exits: DataFrame, index_ticks: D
     legs = leg_pnl(exits)
     days = day_pnl(exits).withColumnRenamed("legs", "day_legs")
     ctx = day_context(index_ticks).withColumnRenamed("exchange_instrument_id", "spot_id")
-    e = entries.select("strategy", "date", "leg", "underlying", "spot", "strike", "expiry", "option_type")
+    e = entries.select("strategy", "date", "leg", "underlying", "entry_time", "spot", "strike", "expiry", "option_type")
     spot_ids = index_ticks.select(F.col("exchange_instrument_id").alias("spot_id")).distinct()
     out = (
         legs.join(e, ["strategy", "date", "leg"], "left")
@@ -414,7 +436,7 @@ def short_straddle_backtest(entries: DataFrame, exits: DataFrame, index_ticks: D
     return out.select(
         "strategy", "date", "leg", "underlying", "expiry", "strike",
         F.when(F.col("option_type") == 3, F.lit("CE")).when(F.col("option_type") == 4, F.lit("PE")).alias("option_type"),
-        "name", "spot", "entry_price", "stop", "exit_price", "exit_time", "stopped", "leg_pnl", "day_pnl",
+        "name", "spot", "entry_time", "entry_price", "stop", "exit_price", "exit_time", "stopped", "leg_pnl", "day_pnl",
         "stopped_legs", "gap", "gap_pct", "flag",
     )
 

@@ -130,6 +130,28 @@ def monthly_pnl(days: DataFrame) -> DataFrame:
     return out.withColumn("total", total.cast("bigint"))
 
 
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def report_metrics(days: DataFrame, reports: DataFrame) -> DataFrame:
+    """(report_id, metric, value) with the metrics' names as an exported report prints them.
+
+    ``reports`` has (report_id, legs) for every report, with the most legs that one day can
+    hold. A report without days has drawdown, streaks and stop counts of 0 and no months.
+    """
+    value = F.coalesce("value", F.lit(0)).cast("bigint").alias("value")
+    falls = max_drawdown(days).select("report_id", "max_drawdown").join(streaks(days), "report_id")
+    single = {"Max Drawdown (MDD)": "max_drawdown", "Max Winning Streak": "win_streak", "Max Losing Streak": "loss_streak"}
+    named = F.array(*[F.struct(F.lit(k).alias("metric"), F.col(v).cast("bigint").alias("value")) for k, v in single.items()])
+    extremes = reports.join(falls, "report_id", "left").select("report_id", F.inline(named)).select("report_id", "metric", value)
+    counts = days.groupBy("report_id", F.col("stopped_legs").alias("k")).agg(F.count(F.lit(1)).alias("value"))
+    stops = reports.select("report_id", F.explode(F.sequence(F.lit(0), "legs")).alias("k")).join(counts, ["report_id", "k"], "left")
+    stops = stops.select("report_id", F.concat("k", F.lit(" SL/TP Hit Count")).alias("metric"), value)
+    columns = {name: f"m{k:02d}" for k, name in enumerate(MONTHS, 1)} | {"Total": "total"}
+    cells = F.array(*[F.struct(F.concat("year", F.lit(f" {k}")).alias("metric"), F.col(v).alias("value")) for k, v in columns.items()])
+    return extremes.unionByName(stops).unionByName(monthly_pnl(days).select("report_id", F.inline(cells)))
+
+
 # DuckDB statements of what these queries return, over views named after the tables.
 def _days_sql() -> str:
     from tickspark.sources.reports import REPORT_DAYS_PARSE_SQL
