@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
+from tickspark import catalog
 from tickspark.operators import bars as B
+from tickspark.operators import ticks as TK
 from tickspark.plans import history as H
 from tickspark.plans import master_load as ML
 from tickspark.plans import quote_load as QL
@@ -232,3 +234,38 @@ def test_bar_store_replaces_only_touched_partitions(spark, sf001):
     H.bar_store_write(spark, jan, path)
     stored = spark.read.schema(H.STORE_DDL).parquet(path).select(*H.STORE_COLUMNS)
     assert rows_of(stored) == all_rows == rows_of(H.store_rows(bars).select(*H.STORE_COLUMNS))
+
+
+def test_master_ingest_repeats_a_run_that_stopped_before_its_report(spark, sf001, monkeypatch):
+    dumps = Tables(spark, sf001).master_dumps
+    whole, stopped = scratch(), scratch()
+    expected = rows_of(ML.master_ingest_job(spark, dumps, whole))
+    write = ML.overwrite_partitions
+
+    def stop(table, path, keys):
+        if path.endswith("load_report"):
+            raise RuntimeError("stopped")
+        write(table, path, keys)
+
+    monkeypatch.setattr(ML, "overwrite_partitions", stop)
+    with pytest.raises(RuntimeError):
+        ML.master_ingest_job(spark, dumps, stopped)
+    monkeypatch.setattr(ML, "overwrite_partitions", write)
+    assert rows_of(ML.master_ingest_job(spark, dumps, stopped)) == expected
+    for table in ("quarantine", "load_report"):
+        assert rows_of(spark.read.parquet(os.path.join(stopped, table))) == rows_of(spark.read.parquet(os.path.join(whole, table)))
+
+
+@pytest.mark.parametrize("name", ["quote_ingest", "option_history_build", "tick_store_candles"])
+def test_second_run_on_one_store_gives_the_same_rows(spark, sf0001, name):
+    store = scratch()
+    first = rows_of(getattr(catalog, name)(spark, sf0001, store))
+    assert first and rows_of(getattr(catalog, name)(spark, sf0001, store)) == first
+
+
+def test_minute_candles_gap_and_missing_minutes(spark):
+    ticks = spark.sql("""select 2 exchange_segment, 7L exchange_instrument_id, m msg_id, 0 pos, cast(p as decimal(12,2)) price, t exchange_time
+        from values (1L, 10, timestamp_ntz'2024-01-02 10:00:05'), (2L, 12, timestamp_ntz'2024-01-02 10:00:59.5'),
+        (3L, 9, timestamp_ntz'2024-01-02 10:03:00'), (4L, 20, timestamp_ntz'2024-01-05 09:15:00') v(m, p, t)""")
+    rows = TK.minute_candles(ticks).orderBy("window_start").collect()
+    assert [(r.open, r.close, r.ticks, r.gap, r.missing_minutes) for r in rows] == [(10, 12, 2, None, None), (9, 9, 1, -3, 2), (20, 20, 1, 11, None)]

@@ -437,29 +437,37 @@ def bar_tick_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return TK.bar_tick_reconcile(t.option_bars, Q.priced_ticks(t.quote_log), I.id_description(t.master_dumps))
 
 
-# --- write-side jobs (output under the session's checkpoint folder) ------------------------------
+# --- write-side jobs -----------------------------------------------------------------------------
+# Output goes to ``store``, where a later run goes on from what it finds; without one, to a new folder
+# under the session's checkpoint folder.
 
-def master_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ML.master_ingest_job(spark, Tables(spark, root).master_dumps, job_folder(spark, "master_ingest"))
+def master_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return ML.master_ingest_job(spark, Tables(spark, root).master_dumps, store or job_folder(spark, "master_ingest"))
 
 
-def master_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return ML.master_snapshot_job(spark, Tables(spark, root).master_dumps, job_folder(spark, "master_snapshot"))
+def master_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return ML.master_snapshot_job(spark, Tables(spark, root).master_dumps, store or job_folder(spark, "master_snapshot"))
 
 
-def quote_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return QL.quote_ingest_job(spark, Tables(spark, root).quote_log, job_folder(spark, "quote_ingest"))
+def quote_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return QL.quote_ingest_job(spark, Tables(spark, root).quote_log, store or job_folder(spark, "quote_ingest"))
 
 
-def option_history_build(spark: SparkSession, root: str) -> DataFrame:
-    history, _ = H.option_history_build(
-        spark, Tables(spark, root).option_bars, job_folder(spark, "option_history")
-    )
+def tick_store_candles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One-minute candles with gaps, from the stored ticks; the log is decoded only where the store lacks it."""
+    ticks = quote_ingest(spark, root, store or job_folder(spark, "tick_store"))
+    return TK.minute_candles(ticks.where("price is not null and exchange_time is not null"))
+
+
+def option_history_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    folder = store or job_folder(spark, "option_history")
+    history, _ = H.option_history_build(spark, t.option_bars, folder, expiries=I.description_expiry(t.master_dumps))
     return history
 
 
-def bar_store_write(spark: SparkSession, root: str) -> DataFrame:
-    return H.bar_store_write(spark, Tables(spark, root).option_bars, job_folder(spark, "bar_store"))
+def bar_store_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return H.bar_store_write(spark, Tables(spark, root).option_bars, store or job_folder(spark, "bar_store"))
 
 
 def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -467,8 +475,8 @@ def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
     return H.dedup_rows_job(spark, Tables(spark, root).option_bars, source, job_folder(spark, "dedup_rows"))
 
 
-def report_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return RL.report_ingest_job(spark, Tables(spark, root).report_lines, job_folder(spark, "report_ingest"))
+def report_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return RL.report_ingest_job(spark, Tables(spark, root).report_lines, store or job_folder(spark, "report_ingest"))
 
 
 def table_integrity_audit(spark: SparkSession, root: str, audit_date: str = "2024-03-29") -> DataFrame:
@@ -485,9 +493,9 @@ def instrument_universe(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streams (run to completion on the files present, with checkpoints) --------------------------
 
-def stream_ohlc(spark: SparkSession, root: str) -> DataFrame:
+def stream_ohlc(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Replay the quote log as a stream: live candles, with finished ones appended to the bar table."""
-    folder = job_folder(spark, "stream_ohlc")
+    folder = store or job_folder(spark, "stream_ohlc")
     ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"))
     updates, watermark = run_updates(SQ.candles(ticks), folder, "stream_ohlc")
     live = latest_rows(spark, updates, SQ.CANDLE_DDL, SQ.CANDLE_KEY)
@@ -495,18 +503,18 @@ def stream_ohlc(spark: SparkSession, root: str) -> DataFrame:
     return live.select(*SQ.CANDLE_COLUMNS)
 
 
-def stream_order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def stream_order_outcomes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Replay the order log as a stream; each order's outcome is emitted once its window closes."""
     outcomes = SO.order_outcomes(read_stream(spark, root, "order_events"))
-    data = run_to_parquet(outcomes, job_folder(spark, "stream_order_outcomes"), "stream_order_outcomes")
+    data = run_to_parquet(outcomes, store or job_folder(spark, "stream_order_outcomes"), "stream_order_outcomes")
     emitted = spark.read.schema(SO.OUTCOME_SCHEMA).parquet(data)
     twin = SO.order_outcomes_batch(Tables(spark, root).order_events)
     return close_replay(emitted, twin, ["app_order_id"])
 
 
-def stream_subscribed_quotes(spark: SparkSession, root: str) -> DataFrame:
+def stream_subscribed_quotes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"), event_time="received_at")
     spans = SQ.subscription_intervals(Tables(spark, root).subscription_actions)
-    data = run_to_parquet(SQ.subscribed_ticks(ticks, spans), job_folder(spark, "stream_subscribed_quotes"),
+    data = run_to_parquet(SQ.subscribed_ticks(ticks, spans), store or job_folder(spark, "stream_subscribed_quotes"),
                           "stream_subscribed_quotes")
     return spark.read.schema(QL.TICKS_DDL).parquet(data)

@@ -138,11 +138,14 @@ def _with_as_of(master: DataFrame, dumps: DataFrame, as_of) -> DataFrame:
     return snapshot_of(master, dumps, as_of).withColumn("as_of", F.col("snapshot_date"))
 
 
-def horizon_filter(df: DataFrame) -> DataFrame:
-    """Contracts expiring between ``as_of`` 00:00 and the first of as_of's month + 2 months, inclusive."""
-    start = F.col("as_of").cast("timestamp_ntz")
-    end = F.add_months(F.trunc("as_of", "month"), 2).cast("timestamp_ntz")
-    return df.filter(F.col("contract_expiration").between(start, end))
+def horizon_filter(df: DataFrame, whole_days: bool = False) -> DataFrame:
+    """Contracts expiring between ``as_of`` 00:00 and the first of as_of's month + 2 months, inclusive.
+
+    The last day counts up to 00:00, or with ``whole_days`` to its end.
+    """
+    expiration = F.to_date("contract_expiration") if whole_days else F.col("contract_expiration")
+    end = F.add_months(F.trunc("as_of", "month"), 2)
+    return df.filter(expiration.cast("timestamp_ntz").between(F.col("as_of").cast("timestamp_ntz"), end.cast("timestamp_ntz")))
 
 
 def live_derivatives(dumps: DataFrame, as_of=None) -> DataFrame:

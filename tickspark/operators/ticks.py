@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.operators.backtest import collapsed_bars
@@ -46,6 +46,28 @@ def ohlc_resample(ticks: DataFrame, start="2024-01-01 09:15:00", end="2024-03-29
     )
 
 
+def minute_candles(ticks: DataFrame) -> DataFrame:
+    """One-minute candles of all priced ticks, each with its price gap and the minutes missing before it.
+
+    ``gap`` is the open less the close of the instrument's previous candle on any date;
+    ``missing_minutes`` counts the minutes without a tick since the previous candle of the same
+    date. An instrument has at most one candle a minute, so its window follows the calendar.
+    """
+    candles = ohlc_resample(ticks, "0001-01-01 00:00:00", "9999-12-31 23:59:59", 60)
+    before = Window.partitionBy("exchange_segment", "exchange_instrument_id").orderBy("window_start")
+    last = F.lag(F.struct("window_start", "close")).over(before)
+    c = candles.withColumn("_last", last)
+
+    def minute(t: str) -> F.Column:
+        return F.hour(t) * 60 + F.minute(t)
+
+    same_date = F.to_date("window_start") == F.to_date("_last.window_start")
+    return c.select(
+        *candles.columns, (F.col("open") - F.col("_last.close")).cast(PRICE).alias("gap"),
+        F.when(same_date, minute("window_start") - minute("_last.window_start") - 1).cast("int").alias("missing_minutes"),
+    )
+
+
 def bar_tick_reconcile(bars: DataFrame, ticks: DataFrame, names: DataFrame) -> DataFrame:
     """Each bar's close against the last traded price in [datetime, datetime + 60 s).
 

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.plans.store import partition_values, path_exists
+from tickspark.plans.store import overwrite_partitions, partition_values, path_exists
 from tickspark.schemas import MASTER_COLUMNS, MASTER_FIELDS
 from tickspark.sources.master import master_ingest_frames
 
@@ -26,7 +26,7 @@ MASTER_DDL = "snapshot_date date, " + ", ".join(f"{n} {t}" for n, t in MASTER_FI
 def master_ingest_job(spark: SparkSession, dumps: DataFrame, store: str) -> DataFrame:
     """Load every new snapshot into ``store``; returns the typed master of all stored snapshots."""
     master_path = os.path.join(store, "master")
-    done = partition_values(spark, master_path, "snapshot_date")
+    done = partition_values(spark, os.path.join(store, "load_report"), "snapshot_date")
     todo = dumps.filter(~F.col("snapshot_date").cast("string").isin(done)) if done else dumps
     master, quarantine = master_ingest_frames(todo)
     master = master.cache()
@@ -39,10 +39,10 @@ def master_ingest_job(spark: SparkSession, dumps: DataFrame, store: str) -> Data
         F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"),
         F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"),
     )
-    # Only dates not stored yet are written, so appending never touches an existing snapshot.
-    master.write.mode("append").partitionBy("snapshot_date").parquet(master_path)
-    quarantine.write.mode("append").partitionBy("snapshot_date").parquet(os.path.join(store, "quarantine"))
-    report.write.mode("append").partitionBy("snapshot_date").parquet(os.path.join(store, "load_report"))
+    # The report comes last and marks its dates as stored. A run that stopped earlier is repeated
+    # for the same dates, whose partitions are then replaced.
+    for table, name in ((master, "master"), (quarantine, "quarantine"), (report, "load_report")):
+        overwrite_partitions(table, os.path.join(store, name), ["snapshot_date"])
     master.unpersist()
     quarantine.unpersist()
     return spark.read.schema(MASTER_DDL).parquet(master_path).select(*MASTER_COLUMNS)

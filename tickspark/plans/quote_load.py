@@ -1,8 +1,8 @@
 """Quote-log ingestion: classified responses and typed ticks, resumable by msg_id.
 
 Each run takes the responses with msg_id above the greatest committed one,
-writes ticks partitioned by exchange date and the non-tick responses with
-their class into a run folder, then commits the run with its msg_id range.
+writes ticks partitioned by run and exchange date and the non-tick responses
+with their class, then commits the run with its msg_id range.
 Readers see committed runs only, so a run stopped midway leaves nothing
 visible and the next run redoes its range.
 """
@@ -10,7 +10,6 @@ visible and the next run redoes its range.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +31,12 @@ def quote_ingest_job(spark: SparkSession, quote_log: DataFrame, store: str) -> D
     span = todo.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
     if span["hi"] is not None:
         run_id = new_run_id()
-        run = os.path.join(store, "runs", run_id)
         ticks, aside = quote_ingest_frames(todo)
-        ticks.withColumn("exchange_date", F.to_date("exchange_time")).write.mode("errorifexists").partitionBy(
-            "exchange_date"
-        ).parquet(os.path.join(run, "ticks"))
-        aside.write.mode("errorifexists").partitionBy("class").parquet(os.path.join(run, "quarantine"))
+        # Each task writes a range of dates and instruments, so files follow the size of the batch.
+        ticks = ticks.withColumn("exchange_date", F.to_date("exchange_time")).repartitionByRange(
+            "exchange_date", "exchange_instrument_id", "exchange_time", "msg_id")
+        ticks.write.mode("errorifexists").partitionBy("exchange_date").parquet(os.path.join(store, "ticks", f"run_id={run_id}"))
+        aside.write.mode("errorifexists").partitionBy("class").parquet(os.path.join(store, "quarantine", f"run_id={run_id}"))
         commit_run(spark, store, run_id, {"run_id": run_id, "lo": span["lo"], "hi": span["hi"]})
         runs = committed_runs(spark, store)
     return committed_ticks(spark, store, runs)
@@ -45,14 +44,12 @@ def quote_ingest_job(spark: SparkSession, quote_log: DataFrame, store: str) -> D
 
 def committed_ticks(spark: SparkSession, store: str, runs=None) -> DataFrame:
     runs = committed_runs(spark, store) if runs is None else runs
-    paths = [os.path.join(store, "runs", r["run_id"], "ticks") for r in runs]
-    if not paths:
+    if not runs:
         return spark.createDataFrame([], TICKS_DDL)
-    parts = [spark.read.schema(TICKS_DDL + ", exchange_date date").parquet(p).select(*TICK_COLUMNS) for p in paths]
-    return reduce(DataFrame.unionByName, parts)
+    ticks = spark.read.schema(TICKS_DDL + ", run_id string, exchange_date date").parquet(os.path.join(store, "ticks"))
+    return ticks.where(F.col("run_id").isin([r["run_id"] for r in runs])).select(*TICK_COLUMNS)
 
 
 def committed_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    runs = committed_runs(spark, store)
-    paths = [os.path.join(store, "runs", r["run_id"], "quarantine") for r in runs]
-    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths])
+    aside = spark.read.parquet(os.path.join(store, "quarantine"))
+    return aside.where(F.col("run_id").cast("string").isin([r["run_id"] for r in committed_runs(spark, store)])).drop("run_id")

@@ -48,7 +48,7 @@ def instrument_universe(
         & (F.col("name") != "FINNIFTY")
         & F.col("instrument_type").isin(1, 2)
     )
-    part_a = horizon_filter(B.ladder_filter(live, ladder, ladder_rows)).select(*UNIVERSE_COLUMNS)
+    part_a = horizon_filter(B.ladder_filter(live, ladder, ladder_rows), whole_days=True).select(*UNIVERSE_COLUMNS)
 
     eq = master.filter((F.col("instrument_type") == 8) & F.col("series").isin("EQ", "BE"))
     if watchlist is None:
@@ -87,8 +87,8 @@ ladder AS (SELECT DISTINCT unnest(generate_series(lo, hi, step)) AS strike FROM
 a AS (SELECT {cols} FROM m, d
       WHERE snapshot_date = d.as_of AND series IN ('OPTIDX', 'FUTIDX', 'FUTSTK') AND name <> 'FINNIFTY'
         AND instrument_type IN (1, 2) AND (instrument_type = 1 OR strike_price IN (SELECT strike FROM ladder))
-        AND contract_expiration BETWEEN CAST(d.as_of AS TIMESTAMP)
-            AND CAST(date_trunc('month', d.as_of) + INTERVAL 2 MONTH AS TIMESTAMP)),
+        AND CAST(contract_expiration AS DATE) BETWEEN d.as_of
+            AND CAST(date_trunc('month', d.as_of) + INTERVAL 2 MONTH AS DATE)),
 b AS (SELECT {cols} FROM m
       WHERE instrument_type = 8 AND series IN ('EQ', 'BE')
         AND name IN (SELECT name FROM ({MASTER_ALL_SERIES_SQL}) WHERE exchange_segment = 'NSECM'
