@@ -15,7 +15,8 @@ def components(edges: DataFrame) -> DataFrame:
     then for smaller neighbours, until all edges lead straight to the smallest node of
     their component. Edges never grow in number and rounds grow with the logarithm of the
     longest path. A node with very many neighbours is a hot key of a plain equi-join with
-    one row on the other side, which adaptive execution splits. Self-links and nulls are
+    one row on the other side. That side is a stored table, since adaptive execution splits
+    hot keys only where both sides come straight from a shuffle. Self-links and nulls are
     ignored.
     """
     edges = stored(
@@ -25,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        low = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "components")
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
