@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -116,3 +117,21 @@ def test_neighbours_of_odd_vectors(spark):
     want = {(q, int(n)) for q in range(0, 300, 20) for n in [k for k in np.argsort(-data @ data[q]) if k != q][:5]}
     assert len(found) == 75 and len(want & {(x["query_id"], x["vec_id"]) for x in found}) >= 0.9 * 75
     assert forest.nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_word_order_counts_in_scores(spark):
+    rng = random.Random(4)
+    names = [f"{a}{b}" for a in "bcdfg" for b in "aeiou"]
+    follower = dict(zip(names, names[1:] + names[:1], strict=True))
+
+    def chain():
+        words = [rng.choice(names)]
+        while len(words) < 30:
+            words.append(follower[words[-1]])
+        return words
+
+    texts = [chain() for _ in range(400)]
+    docs = [(k, " ".join(x)) for k, x in enumerate(texts)] + [(1000 + k, " ".join(reversed(x))) for k, x in enumerate(texts) if zlib.crc32(str(1000 + k).encode()) % 10 == 0]
+    scores = {x["doc_id"]: x["score"] for x in restaurants.score_texts(spark.createDataFrame(docs, "doc_id long, text string")).where("held_out").collect()}
+    ordered, backward = ([x for k, x in scores.items() if (k >= 1000) == late] for late in (False, True))
+    assert min(ordered) > max(backward) + 10

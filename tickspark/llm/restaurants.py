@@ -1,14 +1,14 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Words are customers of restaurants. There is one restaurant for each way in which the word
-before can end, and all of them order new dishes from one parent restaurant, which draws from
-all known words and one more alike. A customer joins a table that has its dish or opens a new
-one, which sends a customer to the parent. Gibbs sampling reseats the customers, and
-predictions are averaged over the samples.
-
-A word's tables in all restaurants are sampled together, from its counts alone and the
-restaurants' totals. So the words are spread over all tasks, and only the totals, a few numbers
-from each task, meet on the driver between samples.
+Words are customers of restaurants. There is one restaurant for each word that can come
+before, and all of them order new dishes from one parent restaurant, which draws from all
+known words and one more alike. A customer joins a table that has its dish or opens a new one,
+which sends a customer to the parent. The customers are seated several times, each time given
+the parent's probabilities and the restaurants' sizes of the time before, and predictions are
+averaged over these samples.
+
+Restaurants grow with the texts: pairs of words, words and contexts are tables, and a sample is
+two joins and their sums. Only totals over all words come to the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,46 +28,49 @@ from tickspark.session import ship_package
 from tickspark.sources.tables import table_path
 
 #: Discount and strength of the context restaurants, then of their parent.
-DISCOUNT, STRENGTH = (0.7, 0.7), (500.0, 1000.0)
+DISCOUNT, STRENGTH = (0.7, 0.7), (1.0, 1000.0)
 #: Samples thrown away at first, and samples that predictions are averaged over.
 BURN_IN, SAMPLES = 2, 3
-#: Context of a word: 0 at a text's start, else by the last byte before it: the end of a sentence, a pause, another mark or digit, a letter.
-CONTEXTS = 5
-_CONTEXT = np.full(256, 4, np.uint64)
-_CONTEXT[:65] = _CONTEXT[91:97] = _CONTEXT[123:128] = 3
-_CONTEXT[list(b".!?")] = 1
-_CONTEXT[list(b",;:")] = 2
-#: The end of a text, counted as a word.
+#: The end of a text, counted as a word; it is also the word before a text's first.
 _END = np.uint64(0x5851F42D4C957F28)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(key, row) of all words and ends; a key is a word's hash with its context in the last 3 bits."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(context, word, row) of all words and ends; a context is the hash of the word before."""
     words = split(texts, lower=True)
     row = np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
-    last = np.flatnonzero(np.diff(row, append=len(texts)))
-    inside = np.ones(len(row), bool)
-    inside[last] = False
-    key = np.full(len(row), _END)
-    key[inside] = span_hashes(words.data, words.start, words.end)
-    context = np.zeros(len(row) + 1, np.uint64)
-    context[1:][inside] = _CONTEXT[words.data[words.end - 1]]
-    return key & ~np.uint64(7) | context[:-1], row
+    inside = np.diff(row, append=len(texts)) == 0
+    word = np.full(len(row), _END)
+    word[inside] = span_hashes(words.data, words.start, words.end)
+    return np.append(_END, word[:-1]), word, row
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n0, n1, ...): how often each word comes in each context of the texts to learn from."""
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts equal keys together, and where each key starts in it."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    return order, np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+
+
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """(context, word, n) for all pairs of words; ``n`` counts those in the texts to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in blocks(batch.column(0), 8 << 20):
-                key, n = np.unique(_tokens(texts)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n, pa.int64())], names=["key", "n"])
+            learned = ~batch.column(1).to_numpy(zero_copy_only=False)
+            for at, texts in blocks(batch.column(0), 8 << 20):
+                context, word, row = _tokens(texts)
+                order, starts = _grouped(_pair(context, word))
+                n = np.add.reduceat(learned[at + row[order]].astype(np.int64), starts)
+                first = order[starts]
+                yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)], names=["context", "word", "n"])
 
-    counted = docs.where("not held_out").select("text").mapInArrow(count, "key long, n long")
-    context = F.col("key").bitwiseAND(F.lit(7))
-    sums = [F.sum(F.when(context == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(CONTEXTS)]
-    return counted.groupBy(F.shiftright("key", 3).alias("word")).agg(*sums)
+    counted = docs.select("text", "held_out").mapInArrow(count, "context long, word long, n long")
+    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seed: np.ndarray) -> np.ndarray:
@@ -91,82 +95,91 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seed: np.n
     return tables
 
 
+def _pair_tables(context: np.ndarray, word: np.ndarray, n: np.ndarray, weight: np.ndarray, sample: int) -> np.ndarray:
+    """Tables of each pair in one sample; the same arguments always give the same tables, so they need not be stored."""
+    return seat(n, weight, DISCOUNT[0], mixed(_pair(context, word) + np.uint64(sample)))
+
+
 class Restaurants:
-    """The process with ``words`` known words and the totals of each sample so far."""
-
-    def __init__(self, words: int, customers: np.ndarray):
-        self.words, self.customers = words, customers
-        self.totals: list[np.ndarray] = []  # tables of each restaurant, the parent's last
-
-    def _fresh(self, sample: int) -> float:
-        """Weight of a table that the parent opens for one word."""
-        return (STRENGTH[1] + DISCOUNT[1] * self.totals[sample][-1]) / (self.words + 1)
-
-    def parent(self, sample: int, customers: np.ndarray | float, tables: np.ndarray | float) -> np.ndarray | float:
-        """The parent's probability of words with so many customers and tables there."""
-        return (customers - DISCOUNT[1] * tables + self._fresh(sample)) / (STRENGTH[1] + self.totals[sample][:-1].sum())
-
-    def opening(self, sample: int) -> np.ndarray:
-        """Weight of new tables in each context restaurant."""
-        return STRENGTH[0] + DISCOUNT[0] * self.totals[sample][:-1]
-
-    def states(self, word: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Tables of the words in each context and in the parent, for one sample after another.
-
-        The same words always get the same tables, so that a lost task can be run again and no
-        sample has to be stored.
-        """
-        tables, above = np.minimum(counts, 1), np.ones(len(word), np.int64)
-        yield tables, above
-        for sample in range(len(self.totals)):
-            chance = self.parent(sample, tables.sum(1), above)
-            seeds = [mixed(word.view(np.uint64) * np.uint64(8) + np.uint64(k) + np.uint64(sample) * np.uint64(0x2545F4914F6CDD1D)) for k in range(CONTEXTS + 1)]
-            tables = np.column_stack([seat(counts[:, k], weight * chance, DISCOUNT[0], seeds[k]) for k, weight in enumerate(self.opening(sample))])
-            above = seat(tables.sum(1), np.full(len(word), self._fresh(sample)), DISCOUNT[1], seeds[CONTEXTS])
-            yield tables, above
-
-    def predictions(self, word: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Mean probability of each word in each context over the samples kept."""
-        total = np.zeros(counts.shape)
-        for sample, (tables, above) in zip(range(len(self.totals)), self.states(word, counts), strict=False):
-            if sample > BURN_IN:
-                new = self.opening(sample) * np.reshape(self.parent(sample, tables.sum(1), above), (-1, 1))
-                total += (counts - DISCOUNT[0] * tables + new) / (STRENGTH[0] + self.customers)
-        return total / SAMPLES
-
-    def unknown(self) -> np.ndarray:
-        """Mean probability of a word that no text had, in each context."""
-        kept = range(BURN_IN + 1, len(self.totals))
-        return sum(self.opening(k) * self.parent(k, 0, 0) / (STRENGTH[0] + self.customers) for k in kept) / SAMPLES
-
-
-def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch.column(0).to_numpy(), np.column_stack([x.to_numpy() for x in batch.columns[1:]])
-
-
-def sampled(words: DataFrame) -> Restaurants:
-    """Seat all customers and reseat them ``BURN_IN + SAMPLES`` times."""
-    known = words.agg(F.count("*"), *[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(CONTEXTS)]).first()
-    model = Restaurants(known[0], np.array(known[1:], float))
-    for _ in range(BURN_IN + SAMPLES + 1):
-
-        def total(batches: Iterator[pa.RecordBatch], model: Restaurants = model) -> Iterator[pa.RecordBatch]:
-            tables = np.zeros(CONTEXTS + 1, np.int64)
+    """All restaurants over the samples so far.
+
+    ``words`` has a word's probability in the parent and ``contexts`` the weight of a new table
+    in each restaurant, as columns ``p0``, ``p1``, ... and ``o0``, ``o1``, ... for the samples.
+    """
+
+    def __init__(self, pairs: DataFrame):
+        seen, once = F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)
+        self.pairs = pairs
+        words = stored(pairs.groupBy("word").agg(F.sum("n").alias("n"), once.alias("once"), seen.alias("customers")), "restaurants")
+        self.known, self.train = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+        contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("n"), once.alias("once"), seen.alias("tables")), "restaurants")
+        self._add(0, words.withColumn("tables", F.least("customers", F.lit(1))), contexts)
+        for sample in range(1, BURN_IN + SAMPLES + 1):
+            self._reseat(sample)
+
+    def _add(self, sample: int, words: DataFrame, contexts: DataFrame) -> None:
+        customers, tables = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+        self.fresh = (STRENGTH[1] + DISCOUNT[1] * tables) / (self.known + 1)
+        parent = (F.col("customers") - DISCOUNT[1] * F.col("tables") + self.fresh) / (STRENGTH[1] + customers)
+        self.words = words.withColumn(f"p{sample}", parent).drop("customers", "tables")
+        self.contexts = contexts.withColumn(f"o{sample}", STRENGTH[0] + DISCOUNT[0] * F.col("tables")).drop("tables")
+
+    def _reseat(self, sample: int) -> None:
+        """Seat all customers again, given the sample before. A pair that comes once has one table in any sample."""
+
+        def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                context, word, n, weight = (x.to_numpy() for x in batch.columns)
+                if not len(n):
+                    continue
+                tables = _pair_tables(context, word, n, weight, sample)
+                for side, keys in enumerate((context, word)):
+                    order, starts = _grouped(keys)
+                    sums = np.add.reduceat(tables[order], starts)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sums), side, np.int32)), pa.array(keys[order[starts]]), pa.array(sums)], names=["side", "key", "more"])
+
+        fresh = self.fresh
+
+        @F.pandas_udf("long")
+        def above(word: pd.Series, customers: pd.Series) -> pd.Series:
+            seeds = mixed(word.to_numpy().view(np.uint64) + np.uint64(sample))
+            return pd.Series(seat(customers.to_numpy(), np.full(len(word), fresh), DISCOUNT[1], seeds))
+
+        last = sample - 1
+        joined = self.pairs.where("n > 1").join(self.words.select("word", f"p{last}"), "word").join(self.contexts.select("context", f"o{last}"), "context")
+        each = joined.select("context", "word", "n", (F.col(f"p{last}") * F.col(f"o{last}")).alias("weight")).mapInArrow(total, "side int, key long, more long")
+        sums = stored(each.groupBy("side", "key").agg(F.sum("more").alias("more")), "restaurants")
+        seated = F.col("once") + F.coalesce("more", F.lit(0))
+        kept = range(BURN_IN, sample)  # a sample's tables follow from the one before
+        words = self.words.select("word", "n", "once", *[f"p{k}" for k in kept]).join(sums.where("side = 1").select(F.col("key").alias("word"), "more"), "word", "left")
+        words = words.withColumn("customers", seated).withColumn("tables", above("word", "customers")).drop("more")
+        contexts = self.contexts.select("context", "n", "once", *[f"o{k}" for k in kept]).join(sums.where("side = 0").select(F.col("key").alias("context"), "more"), "context", "left")
+        self._add(sample, stored(words, "restaurants"), stored(contexts.withColumn("tables", seated).drop("more"), "restaurants"))
+
+    def predictions(self) -> DataFrame:
+        """(pair, n, chance): how often the word comes at all, and the log10 of its mean probability after the context."""
+        samples = range(BURN_IN, BURN_IN + SAMPLES + 1)
+        names = [f"{x}{k}" for x in "po" for k in samples]
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for state in model.states(*_columns(batch)):
-                    last = state
-                tables += np.append(last[0].sum(0), last[1].sum())
-            yield pa.RecordBatch.from_pydict({"tables": [tables.tolist()]})
+                context, word, n, _, customers, *rest = (x.to_numpy() for x in batch.columns)
+                weights = [p * o for p, o in zip(rest[: len(samples)], rest[len(samples) :], strict=True)]
+                chance = np.zeros(len(n))
+                for sample, before, new in zip(samples[1:], weights[:-1], weights[1:], strict=True):
+                    tables = _pair_tables(context, word, n, before, sample)
+                    chance += (n - DISCOUNT[0] * tables + new) / (STRENGTH[0] + customers)
+                chance = np.log10(chance / SAMPLES).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array(_pair(context, word).view(np.int64)), batch.column(3), pa.array(chance)], names=["pair", "n", "chance"])
 
-        rows = words.mapInArrow(total, "tables array<long>").collect()
-        model.totals.append(np.array([x[0] for x in rows] or [[0] * (CONTEXTS + 1)]).sum(0))
-    return model
+        joined = self.pairs.join(self.words.withColumnRenamed("n", "uses"), "word").join(self.contexts.withColumnRenamed("n", "customers"), "context")
+        return joined.select("context", "word", "n", "uses", "customers", *names).mapInArrow(predict, "pair long, n long, chance float")
 
 
 def _uses(docs: DataFrame) -> DataFrame:
-    """(word, context, block, places): who uses each word, by the place in a block of texts.
+    """(pair, head, block, places): who uses each pair of words, by the place in a block of texts.
 
-    For each block one more row, of context -1, has the doc_ids of all places.
+    For each block one more row, the head, has the doc_ids of all places.
     """
 
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,22 +188,22 @@ def _uses(docs: DataFrame) -> DataFrame:
             for at, texts in blocks(batch.column(1), 8 << 20):
                 for low in range(0, len(texts), 65536):
                     own = texts.slice(low, 65536)
-                    key, row = _tokens(own)
-                    order = np.argsort(key, kind="stable")
-                    key, places = key[order], row[order].astype("<u2")
-                    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-                    ends = np.append(starts, len(key)) * 2
+                    context, word, row = _tokens(own)
+                    pair = _pair(context, word)
+                    order, starts = _grouped(pair)
+                    places = row[order].astype("<u2")
+                    ends = np.append(starts, len(row)) * 2
                     lists = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(places)])
                     ids = batch.column(0).slice(at + low, len(own))
                     ids = pa.array([ids.fill_null(0).to_numpy().tobytes() + np.packbits(ids.is_valid().to_numpy(zero_copy_only=False)).tobytes()], pa.binary())
-                    word = np.append((key[starts].view(np.int64) >> 3), block * 0x9E3779B1 % (1 << 60))
-                    context = np.append((key[starts] & np.uint64(7)).astype(np.int32), np.int32(-1))
+                    pair = np.append(pair[order[starts]].view(np.int64), block * 0x9E3779B1 % (1 << 60))
+                    head = np.arange(len(pair)) == len(starts)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(word), pa.array(context), pa.array(np.full(len(word), block)), pa.concat_arrays([lists, ids])], names=["word", "context", "block", "places"]
+                        [pa.array(pair), pa.array(head), pa.array(np.full(len(pair), block)), pa.concat_arrays([lists, ids])], names=["pair", "head", "block", "places"]
                     )
                     block += 1
 
-    return docs.select("doc_id", "text").mapInArrow(use, "word long, context int, block long, places binary")
+    return docs.select("doc_id", "text").mapInArrow(use, "pair long, head boolean, block long, places binary")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -205,38 +218,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
-    words = stored(_word_counts(docs), "restaurants")
-    model = sampled(words)
-    train = int(model.customers.sum())
-    floor = np.log10(train + 0.1 * (model.words + 1))
-    unknown = np.log10(model.unknown())
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, counts = _columns(batch)
-            chances = np.log10(model.predictions(word, counts)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts.sum(1)), *map(pa.array, chances.T)], names=["word", "n", *(f"p{k}" for k in range(CONTEXTS))])
-
-    names = [f"p{k}" for k in range(CONTEXTS)]
-    predicted = words.mapInArrow(predict, "word long, n long, " + ", ".join(f"{x} float" for x in names))
-    place = F.greatest("context", F.lit(0)) + 1
-    chance = F.coalesce(F.element_at(F.array(*names), place), F.element_at(F.array(*map(F.lit, unknown.tolist())), place).cast("float"))
-    uses = _uses(docs).join(predicted, "word", "left").select("context", "block", "places", F.coalesce("n", F.lit(0)).alias("n"), chance.alias("chance"))
+    model = Restaurants(stored(_pair_counts(docs), "restaurants"))
+    train = int(model.train)
+    floor = np.log10(train + 0.1 * (model.known + 1))
+    uses = _uses(docs).join(model.predictions(), "pair", "left").select("head", "block", "places", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("chance", F.lit(0.0)).cast("float").alias("chance"))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}  # n_tokens, n_known, base and score of each place of a block
         ids: dict[int, pa.Array] = {}
         for batch in batches:
-            context, blocks_, n, chance = (batch.column(k).to_numpy() for k in (0, 1, 3, 4))
-            for k in np.flatnonzero(context < 0).tolist():
+            head, blocks_, n, chance = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1, 3, 4))
+            for k in np.flatnonzero(head).tolist():
                 raw = batch.column(2)[k].as_py()
                 count = len(raw) * 8 // 65
                 valid = np.unpackbits(np.frombuffer(raw, np.uint8, offset=8 * count), count=count)
                 ids[int(blocks_[k])] = pa.array(np.frombuffer(raw, np.int64, count), mask=valid == 0)
-            words_ = batch.filter(pa.array(context >= 0))
+            words_ = batch.filter(pa.array(~head))
             if not len(words_):
                 continue
-            n, chance, blocks_ = n[context >= 0], chance[context >= 0], blocks_[context >= 0]
+            n, chance, blocks_ = n[~head], chance[~head], blocks_[~head]
             lists = words_.column(2).cast(pa.large_binary())
             ends = np.frombuffer(lists.buffers()[1], np.int64)[lists.offset : lists.offset + len(lists) + 1] // 2
             places = np.frombuffer(lists.buffers()[2], "<u2")[ends[0] : ends[-1]].astype(np.int64)
