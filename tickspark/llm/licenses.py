@@ -19,6 +19,8 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
+#: Ends the terms of longer licences.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
 #: Other spellings of words in licences, after the first of which the digest is taken.
 SPELLINGS = (
     ("license", "licence"), ("noninfringement", "non-infringement"), ("acknowledgment", "acknowledgement"), ("favor", "favour"), ("organization", "organisation"),
@@ -32,7 +34,7 @@ def canonical(text: Column) -> Column:
     """A text without case, copyright lines, punctuation and spacing, in one spelling."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)\s*(\(c\)|©|\d|<|\[|by\b)[^\n]*$", " ")
     for one, other in SPELLINGS:
-        text = F.regexp_replace(text, rf"\b{other}(?=s?\b|d\b)", one)
+        text = F.regexp_replace(text, rf"\b{other}(?=(?:s|d|es?)?\b)", one)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
@@ -41,8 +43,13 @@ def digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license, text) of the licences and notices that come with the library."""
-    texts = [(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "known_licenses").glob("*.txt"))]
+    """(license, text) of the licences and notices that come with the library.
+
+    A file's name is the licence, with ``+`` and a word for a second wording of the same one.
+    Instructions after a licence's last term are often left out, so it is also known without.
+    """
+    texts = [(path.stem.split("+")[0], path.read_text()) for path in sorted((Path(__file__).parent / "known_licenses").glob("*.txt"))]
+    texts += [(name, text[: text.index(LAST_LINE) + len(LAST_LINE)]) for name, text in texts if LAST_LINE in text]
     # Literals tell the optimizer how small the table is, so it goes to the documents and none of them is shuffled for the join.
     rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in [*texts, *NOTICES.items()]]
     return spark.range(1).select(F.inline(F.array(*rows)))
