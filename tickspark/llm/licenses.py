@@ -26,13 +26,18 @@ SPELLINGS = (
     ("license", "licence"), ("noninfringement", "non-infringement"), ("acknowledgment", "acknowledgement"), ("favor", "favour"), ("organization", "organisation"),
     ("authorized", "authorised"), ("merchantability", "merchantibility"), ("sublicense", "sub-license"), ("sublicense", "sublicence"), ("copyright holder", "copyright owner"), ("https", "http"),
 )
+#: A line that only names the licence, such as "The MIT License (MIT)".
+_TITLE = r"(?:the )?(?:mit|isc|zlib|expat|0?bsd|new|modified|revised|simplified|original|zero|two|three|[023]|apache|mozilla|gnu)\b[ /-]?(?:[\w./-]+ ){0,4}licen[cs]e[ ,]*(?:\([^)\n]*\)|v(?:ersion)? ?\d[^\n]{0,30})?"
+#: Titles, copyright lines and the like above a licence's first sentence.
+HEAD = rf"\A(?:[^\p{{L}}\p{{N}}©(]*+(?:\(?{_TITLE}|version \d[^\n]{{0,30}}|(?:copyright\b|\(c\)|©)[^\n]*+|all rights reserved)[^\p{{L}}\p{{N}}\n]*+(?:\n|\z)){{1,20}}"
 #: Every known text has one of these, whichever spelling it uses; texts without any need no digest.
 MARKS = r"(?i)licen[cs]|permission|warrant"
 
 
 def canonical(text: Column) -> Column:
-    """A text without case, copyright lines, punctuation and spacing, in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)\s*(\(c\)|©|\d|<|\[|by\b)[^\n]*$", " ")
+    """A text without case, titles, copyright lines, punctuation and spacing, in one spelling."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), r"\r", ""), HEAD, " ")
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\n]*(?:(copyright|\(c\)|©)\s*(\(c\)|©|\d|<|\[|by\b)[^\n]*|all rights reserved[^\p{L}\p{N}\n]*)$", " ")
     for one, other in SPELLINGS:
         text = F.regexp_replace(text, rf"\b{other}(?=(?:s|d|es?)?\b)", one)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
@@ -60,8 +65,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``whole_license`` is the licence whose text the document's whole text is, ``licenses`` those
     of its lines that are known texts, sorted. ``known`` has (license, text); each text must
-    have one of ``MARKS``. Case, punctuation, spacing, copyright lines and equivalent spellings
-    make no difference. A null or empty text has no licence; repeated rows stay.
+    have one of ``MARKS``. Case, punctuation, spacing, titles, copyright lines and equivalent
+    spellings make no difference. A null or empty text has no licence; repeated rows stay.
     """
     digests = known.select(digest(F.col("text")).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
     marked = docs.select("doc_id", F.when(F.col("text").rlike(MARKS), F.col("text")).alias("text")).withColumn("row", F.monotonically_increasing_id())
