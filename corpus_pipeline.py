@@ -36,8 +36,8 @@ def in_training_order(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 2048."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Places of all documents' tokens in sequences of 2048, which follow the training order."""
+    return packing.pack_in_order(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

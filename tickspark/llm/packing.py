@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickspark.llm.ranking import running_total
@@ -19,6 +19,9 @@ from tickspark.llm.words import blocks
 from tickspark.session import ship_package
 from tickspark.sources.tables import table_path
 
+#: Stretches of a table that are packed one after another, where its order counts.
+STRETCHES = 50
+
 
 def exact_fill(gap: int, available: np.ndarray) -> list[int] | None:
     """One, two or three available lengths that add up to ``gap``, the longest first.
@@ -78,68 +81,87 @@ def packing_plan(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32[, ids]): each text's ids and ``end_id``, cut where longer than ``capacity``.
+    """(doc_id, piece, start, length, ids_crc32, stretch[, ids]): each text's ids and ``end_id``, cut where longer than ``capacity``.
 
     The first piece takes what is over, so all others are full. A null text is empty and has
-    ``end_id`` alone.
+    ``end_id`` alone. ``docs`` has (doc_id, text, stretch).
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, stretch int" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            names = batch.column(0).to_pylist()
+            names, stretches = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             for at, texts in blocks(batch.column(1)):
                 rows = []
-                for name, ids in zip(names[at : at + len(texts)], encode(texts), strict=True):
+                own_rows = slice(at, at + len(texts))
+                for name, stretch, ids in zip(names[own_rows], stretches[own_rows], encode(texts), strict=True):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                         own = ids[a:b]
-                        rows.append((name, piece, a, b - a, zlib.crc32(own), *[own.astype(np.int32)] * with_ids))
+                        rows.append((name, piece, a, b - a, zlib.crc32(own), stretch, *[own.astype(np.int32)] * with_ids))
                 columns = zip(*rows, strict=True)
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=False)], names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids])
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32())]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=False)], names=["doc_id", "piece", "start", "length", "ids_crc32", "stretch", "ids"][: 6 + with_ids])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("stretch").cast("int")).mapInArrow(cut, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False, stretch: Column | None = None) -> DataFrame:
     """Pack all texts of ``docs`` (doc_id, text) into as few sequences as it can.
 
-    Returns the columns of ``token_pieces`` with ``sequence_id`` and ``offset``, the piece's
-    place there. The plan is made from the number of pieces of each length, at most
-    ``capacity`` numbers; each piece finds its place by its rank among those of its length.
-    An empty table gives an empty result; repeated rows are packed each.
+    Returns the columns of ``token_pieces`` but ``stretch``, with ``sequence_id`` and
+    ``offset``, the piece's place there. The plan is made from the number of pieces of each
+    length, at most ``capacity`` numbers; each piece finds its place by its rank among those of
+    its length. With ``stretch``, a number from 0 to ``STRETCHES`` - 1 for each row, each stretch
+    is packed on its own and a later one has later sequences. An empty table gives an empty
+    result; repeated rows are packed each.
     """
     ship_package(docs.sparkSession)
+    docs = docs.select("doc_id", "text", (F.lit(0) if stretch is None else stretch).alias("stretch"))
     pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, with_ids), "packing")
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        counts[length] = count
+    counts = np.zeros((1 if stretch is None else STRETCHES, capacity + 1), np.int64)
+    for part, length, count in pieces.groupBy("stretch", "length").count().collect():
+        counts[part, length] = count
     slots, sequence = [], 0
-    taken = np.zeros(capacity + 1, np.int64)
-    for times, items in packing_plan(counts, capacity):
-        offset = 0
-        for length in items:
-            slots.append((length, taken[length], sequence, offset))
-            taken[length] += times
-            offset += length
-        sequence += times
+    taken = np.zeros_like(counts)
+    for part, own in enumerate(counts):
+        for times, items in packing_plan(own, capacity):
+            offset = 0
+            for length in items:
+                slots.append((part * (capacity + 1) + length, taken[part, length], sequence, offset))
+                taken[part, length] += times
+                offset += length
+            sequence += times
     table = np.array(slots, np.int64).reshape(-1, 4)
-    before = np.cumsum(counts) - counts  # pieces of shorter lengths
+    before = np.cumsum(counts) - counts.ravel()  # pieces of earlier stretches and shorter lengths
     first = before[table[:, 0]] + table[:, 1]
     order = np.argsort(first)
     first, table = first[order], table[order]
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = before[length.to_numpy()] + rank.to_numpy()
+    def place(part: pd.Series, length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        at = before[part.to_numpy() * (capacity + 1) + length.to_numpy()] + rank.to_numpy()
         slot = np.searchsorted(first, at, "right") - 1
         return pd.DataFrame({"sequence_id": table[slot, 2] + at - first[slot], "offset": table[slot, 3]})
 
-    ranked = running_total(pieces, ["length"], 1, ["doc_id", "piece", "ids_crc32"], "_rank")
-    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.*")
+    ranked = running_total(pieces, ["stretch", "length"], 1, ["doc_id", "piece", "ids_crc32"], "_rank")
+    return ranked.withColumn("_place", place("stretch", "length", "_rank")).select(*[x for x in pieces.columns if x != "stretch"], "_place.*")
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+    """Pack a table read from Parquet files so that sequences follow the order in which its rows were written.
+
+    The order is that of the files' names and of the rows in each. Inside a stretch, a
+    ``STRETCHES``-th of the rows, it gives way to full sequences.
+    """
+    placed = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = placed.groupBy("file").count()  # one row for each file
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"), F.sum("count").over(Window.partitionBy()).alias("total"))
+    stretch = F.floor((F.col("before") + F.col("row")) * STRETCHES / F.col("total"))
+    return pack_documents(placed.join(F.broadcast(files), "file"), tokenizer, capacity, stretch=stretch)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
