@@ -61,7 +61,7 @@ def text_profile(docs: DataFrame) -> DataFrame:
     """Counts of each row's whole text: those of the base rules, character classes and common words."""
     words = F.filter(F.split(F.coalesce(F.col("text"), F.lit("")), r"[ \t-\r]+"), lambda x: x != "")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    kept = docs.select("doc_id", "lang", row_key().alias("row_key"), F.col("text").alias("rest"), words.alias("words"), lines.alias("lines"))
+    kept = docs.select("doc_id", "lang", row_key().alias("row_key"), F.xxhash64("text").alias("text_key"), F.col("text").alias("rest"), words.alias("words"), lines.alias("lines"))
     counts = []
     for name, pattern in CHARACTER_CLASSES.items():
         kept = kept.withColumn("less", F.regexp_replace("rest", pattern, ""))
@@ -78,7 +78,7 @@ def text_profile(docs: DataFrame) -> DataFrame:
     for lang, names in COMMON_WORDS.items():
         common = F.when(F.col("lang") == lang, _listed_words(names)).otherwise(common)
     return kept.select(
-        "doc_id", "lang", "row_key", F.size("words").cast("long").alias("n_words"), *counts, "n_other",
+        "doc_id", "lang", "row_key", "text_key", F.size("words").cast("long").alias("n_words"), *counts, "n_other",
         F.coalesce(F.size("lines") - F.size(F.array_distinct("lines")), F.lit(0)).cast("long").alias("n_dup_lines"),
         F.coalesce(_repeated_words(F.col("windows")), F.lit(0)).cast("long").alias("n_repeat_words"), common.alias("common"),
     )
@@ -98,8 +98,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     Base rules: a text fails with fewer than 20 words, or if over 30 % of its words lie in
     8-word windows that it has twice or more. Others are compared with their language: shares
-    of character classes and of common words against the mean shares of all texts of that
-    language that pass the base rules, by Jensen-Shannon distance. A text too short for a
+    of character classes and of common words against the mean shares of all different texts of
+    that language that pass the base rules, by Jensen-Shannon distance. A text too short for a
     histogram is not judged by it, nor is one without a language by the word histogram (its
     characters are compared with those of all texts without one). A null text has no words
     and fails. Returns doc_id, row_key, n_words, word_chars, n_symbols, n_dup_lines,
@@ -118,7 +118,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     shares = shares.withColumns({f"c{k}": F.col(x) / F.greatest(characters, F.lit(1)) for k, x in enumerate(classes)} | {f"w{k}": x / F.greatest("n_words", F.lit(1)) for k, x in enumerate(hits)})
     shares = shares.withColumn(f"w{len(places)}", 1 - sum((F.col(f"w{k}") for k in places), F.lit(0.0))).drop("names", "common")
     parts = [f"c{k}" for k in range(len(classes))] + [f"w{k}" for k in range(len(places) + 1)]
-    reference = shares.where("not base_failed").groupBy("lang").agg(*[F.avg(x).alias(f"{x}_") for x in parts]).withColumnRenamed("lang", "lang_")
+    different = shares.where("not base_failed").groupBy("lang", "text_key").agg(*[F.max(x).alias(x) for x in parts])
+    reference = different.groupBy("lang").agg(*[F.avg(x).alias(f"{x}_") for x in parts]).withColumnRenamed("lang", "lang_")
     judged = shares.join(reference, F.col("lang").eqNullSafe(F.col("lang_")), "left")
     far = {
         name: distance([F.col(x) for x in parts if x[0] == name[0]], [F.col(f"{x}_") for x in parts if x[0] == name[0]]).alias(f"{name}_distance")
