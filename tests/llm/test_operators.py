@@ -62,6 +62,9 @@ def test_near_duplicates_equal_brute_force(spark):
     found = {x["doc_id"]: x["component_id"] for x in jaccard.jaccard_components(docs).collect()}
     assert found == dict(enumerate(group))
     assert jaccard.keep_one(docs).count() == len(set(group))
+    nameless = docs.unionByName(docs.select(F.lit(None).cast("long").alias("doc_id"), "text"))
+    found = {x["doc_id"]: x["component_id"] for x in jaccard.jaccard_components(nameless).where("doc_id is not null").collect()}
+    assert found == dict(enumerate(group))
 
 
 def test_packing_is_gapless_and_encodes_like_the_tokenizer(spark):

@@ -167,20 +167,22 @@ def _links(docs: DataFrame, signed: DataFrame, families: DataFrame, size: int, p
     A large family is cut into blocks and each pair of blocks is one group, so that a group
     is bounded whatever the family's size.
     """
-    one = signed.where("prefix is not null").groupBy("key").agg(F.min_by("doc_id", F.struct("doc_id")).alias("doc_id"), F.max("n").alias("n"))
+    one = signed.where("prefix is not null").groupBy("key").agg(F.min_by("row_key", F.struct("row_key")).alias("row_key"), F.max("n").alias("n"))
     members = one.join(families, "key")
     cuts = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("cuts"), F.count("*").alias("in_family")).where("in_family > 1")
-    members = members.join(cuts, "family").select("doc_id", "key", "family", "cuts", F.pmod(F.hash("key"), "cuts").alias("cut"))
-    texts = members.join(docs, "doc_id")
+    members = members.join(cuts, "family").select("row_key", "key", "family", "cuts", F.pmod(F.hash("key"), "cuts").alias("cut"))
+    texts = members.join(docs, "row_key")
     other = F.explode(F.expr("if(cuts = 1, array(0), filter(sequence(0, cuts - 1), x -> x != cut))")).alias("other")
     groups = texts.select("family", "key", "text", "cut", other).select("family", F.least("cut", "other").alias("i"), F.greatest("cut", "other").alias("j"), "key", "text")
 
     def verify(group: pa.Table) -> pa.Table:
         keys, sets = [], []
+        known: set[int] = set()
         wanted = group.column("key").to_pylist()
         for at, texts in blocks(group.column("text").combine_chunks()):
             for k, members in enumerate(shingle_sets(texts, size), at):
-                if len(members) and set_key(members) == wanted[k]:  # another row may have the same doc_id
+                if wanted[k] not in known:  # the same row may come repeatedly
+                    known.add(wanted[k])
                     keys.append(wanted[k])
                     sets.append(members)
         root = list(range(len(keys)))
