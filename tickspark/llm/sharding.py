@@ -9,32 +9,61 @@ from tickspark.llm.ranking import running_total
 from tickspark.llm.storage import stored
 from tickspark.sources.tables import table_path
 
-#: Rounds of moves at most.
-ROUNDS = 6
 
+def gather(cut: dict[tuple[int, int], dict[int, int]], free: list[int]) -> dict[tuple[int, int], int]:
+    """New shards for groups that lie in several, given as rows by shard.
 
-def propagate_labels(members: DataFrame, shards: int, room: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move linked rows to the shard that most of their neighbours are in.
+    The largest go first, each to the shard that has most of its rows among those with room for
+    all of it, then to the one with most room. ``free`` is each shard's room and is kept up to
+    date. What leaves makes room for others, so it goes on until nobody moves.
+    """
+    found: dict[tuple[int, int], int] = {}
+    while True:
+        before = len(found)
+        for group, held in sorted(cut.items(), key=lambda x: (-sum(x[1].values()), x[0])):
+            size = sum(held.values())
+            fits = [k for k, room in enumerate(free) if room + held.get(k, 0) >= size]
+            if group in found or not fits:
+                continue
+            found[group] = target = max(fits, key=lambda k: (held.get(k, 0), free[k]))
+            for k, n in held.items():
+                if k < len(free):
+                    free[k] += n
+            free[target] -= size
+        if len(found) == before:
+            return found
+
+
+def place_links(members: DataFrame, room: list[int]) -> DataFrame:
+    """(row, shard) for ``members`` (row, link), so that as few links as possible lie in several shards.
 
-    ``members`` has (row, link, shard): rows of the same link are neighbours. In each round a
-    row wants the shard of most rows of its link. A shard takes newcomers, in a fixed random
-    order, while its rows stay within ``room``; who finds no room stays. It ends when nobody
-    moves. A link may hold any share of the rows: votes are counted before they are shuffled.
+    A link with more rows than a shard has places fills whole shards; its rest counts as a group
+    like any other. Groups fill one shard after another. Those on a border, at most one for each
+    shard, go to a shard with room for all of their rows where there is one. The few rows
+    after the last border have no result.
     """
-    members = stored(members.select("row", "link", "shard"), "sharding")
-    for _ in range(rounds):
-        votes = members.groupBy("link", "shard").count()
-        wanted = votes.groupBy("link").agg(F.max_by("shard", F.struct("count", F.xxhash64("link", "shard"))).alias("wanted"))
-        held = dict(members.groupBy("shard").count().collect())  # one row for each shard
-        free = F.array(*[F.lit(room[k] - held.get(k, 0)) for k in range(shards)])
-        moving = stored(members.join(wanted, "link").where("shard != wanted").select("row", "wanted"), "sharding")
-        taken = running_total(moving, ["wanted"], 1, ["row"], "before").where(F.col("before") < free[F.col("wanted")]).select("row", "wanted")
-        after = members.join(taken, "row", "left").withColumn("moved", F.col("wanted").isNotNull())
-        members = stored(after.select("row", "link", F.coalesce("wanted", "shard").alias("shard"), "moved"), "sharding")
-        if members.where("moved").isEmpty():
-            break
-        members = members.drop("moved")
-    return members.select("row", "link", "shard")
+    shards, quota = len(room), min(room)
+    if not quota:
+        return members.select("row", F.lit(0).alias("shard")).limit(0)
+    ranked = running_total(members, ["link"], 1, ["row"], "rank")
+    ranked = stored(ranked.select("row", "link", F.expr(f"rank div {quota}").alias("chunk"), F.expr(f"rank % {quota}").alias("place")), "sharding")
+    groups = stored(ranked.groupBy("link", "chunk").agg(F.count("*").alias("size")).withColumn("full", F.col("size") == quota), "sharding")
+    n_full, total = groups.agg(F.count_if("full"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    start = F.col("start") + F.when(F.col("full"), 0).otherwise(n_full * quota)
+    groups = stored(running_total(groups, ["full"], "size", ["link", "chunk"], "start").select("link", "chunk", "size", start.alias("start")), "sharding")
+    cut: dict[tuple[int, int], dict[int, int]] = {}
+    last = F.expr(f"(start + size - 1) div {quota}")
+    for link, chunk, size, at in groups.where((last > F.expr(f"start div {quota}")) | (last >= shards)).select("link", "chunk", "size", "start").collect():
+        border = (at // quota + 1) * quota
+        own = {at // quota: min(size, border - at), at // quota + 1: size - min(size, border - at)}
+        cut[link, chunk] = {k: n for k, n in own.items() if n}
+    moved = gather(cut, [x - min(max(total - k * quota, 0), quota) for k, x in enumerate(room)])
+    target = F.lit(None).cast("long")
+    for (link, chunk), shard in moved.items():
+        target = F.when((F.col("link") == link) & (F.col("chunk") == chunk), F.lit(shard).cast("long")).otherwise(target)
+    groups = groups.select("link", "chunk", "start", target.alias("target"))
+    placed = ranked.join(groups, ["link", "chunk"]).select("row", F.coalesce("target", F.expr(f"(start + place) div {quota}")).cast("int").alias("shard"))
+    return stored(placed.where(F.col("shard") < shards), "sharding")
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -54,8 +83,8 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     total = rows.count()
     room = [total // shards + (k < total % shards) for k in range(shards)]
     groups = rows.where("not alone").groupBy("link").count().where("count > 1").select("link")
-    linked = rows.where("not alone").join(groups, "link").select("row", "link", F.pmod("row", F.lit(shards)).cast("int").alias("shard"))
-    placed = propagate_labels(linked, shards, room).select("row", "shard")
+    linked = stored(rows.where("not alone").join(groups, "link").select("row", "link"), "sharding")
+    placed = place_links(linked, room)
     held = dict(placed.groupBy("shard").count().collect())
     ends = [sum(room[j] - held.get(j, 0) for j in range(k + 1)) for k in range(shards)]
     others = stored(rows.join(placed, "row", "left_anti").select("row"), "sharding")
