@@ -201,19 +201,21 @@ def test_column_pruning_reaches_scan(spark, sf001):
     assert "ReadSchema: struct<name:string,datetime:timestamp_ntz>" in plan
 
 
-def test_legs_from_params(spark):
-    from tickspark.operators.backtest import legs_from_params
+def test_legs_from_parameter_sets(spark):
+    from tickspark.operators.backtest import legs_from_sets, parameter_sets
 
     strategies = spark.createDataFrame([(1, "Short Straddle 13:00 BANKNIFTY"), (2, "Scalper NIFTY 10:15"), (3, "No index")],
                                        "id bigint, name string")
     params = spark.createDataFrame(
-        [(10, 1, "set-a", "{09:20:00,13:00:00}", None, None, 30.0), (11, 2, "set-b", "10:15:00", "14:55:00", 50.0, 25.0),
+        [(10, 1, "set-a", "{13:00:00,09:20:00,13:00:00}", None, None, 30.0), (11, 2, "set-b", "10:15:00", "14:55:00", 50.0, 25.0),
          (12, 3, "set-c", "10:00:00", None, None, 10.0), (13, 9, "set-d", "10:00:00", None, None, 10.0)],
         "id bigint, strategy_id bigint, name string, start_time string, end_time string, target double, stop_loss double")
-    got = {(r.strategy, r.leg): r for r in legs_from_params(params, strategies).collect()}
-    assert sorted({k[0] for k in got}) == ["10@set-a@09:20:00", "10@set-a@13:00:00", "11@set-b@10:15:00"]
-    a = got[("10@set-a@09:20:00", 1)]
-    assert (a.underlying, a.spot_id, a.option_type, a.exit_time, a.stop_pct, a.target_pct) == (
-        "BANKNIFTY", 990002, 4, "15:05:00", 30.0, None)
-    b = got[("11@set-b@10:15:00", 2)]
+    legs = legs_from_sets(parameter_sets(params, strategies)).collect()
+    got = {(r.strategy, r.leg): r for r in legs}
+    assert sorted(got) == [("10@set-a", 1), ("10@set-a", 2), ("10@set-a", 3), ("10@set-a", 4), ("11@set-b", 1), ("11@set-b", 2)]
+    assert [(got["10@set-a", k].entry_time, got["10@set-a", k].option_type) for k in (1, 2, 3, 4)] == [
+        ("09:20:00", 4), ("09:20:00", 3), ("13:00:00", 4), ("13:00:00", 3)]
+    a = got["10@set-a", 1]
+    assert (a.underlying, a.spot_id, a.exit_time, a.stop_pct, a.target_pct) == ("BANKNIFTY", 990002, "15:05:00", 30.0, None)
+    b = got["11@set-b", 2]
     assert (b.underlying, b.option_type, b.exit_time, b.target_pct) == ("NIFTY", 3, "14:55:00", 50.0)

@@ -214,6 +214,23 @@ def test_master_ingest_reuses_written_snapshots(spark, sf001):
     assert all(read >= kept > 0 for read, kept in report.values())
 
 
+@pytest.mark.parametrize("late_first", [False, True])
+def test_batches_by_receipt_lose_no_ticks(spark, sf001, late_first):
+    """Message ids do not follow receipt, so each batch holds ids below the greatest of the other."""
+    log = Tables(spark, sf001).quote_log
+    cut = log.agg(F.expr("percentile_approx(unix_micros(cast(received_at as timestamp)), 0.5)")).first()[0]
+    early = F.unix_micros(F.col("received_at").cast("timestamp")) <= cut
+    batches = [log.filter(early), log.filter(~early)]
+    store = scratch()
+    for batch in [*(reversed(batches) if late_first else batches), batches[0]]:
+        ticks = QL.quote_ingest_job(spark, batch, store)
+    whole = Q.quote_parse(log)
+    assert rows_of(ticks) == rows_of(whole)
+    priced = "price is not null and exchange_time is not null"
+    assert rows_of(TK.minute_candles(ticks.where(priced))) == rows_of(TK.minute_candles(whole.where(priced)))
+    assert len(QL.committed_runs(spark, store)) == 2
+
+
 def test_quote_ingest_resumes_after_last_msg_id(spark, sf001):
     log = Tables(spark, sf001).quote_log
     store = scratch()

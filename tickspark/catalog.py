@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from tickspark.operators import backtest as BT
 from tickspark.operators import bars as B
+from tickspark.operators import coverage as CV
+from tickspark.operators import execution as EX
 from tickspark.operators import instruments as I
 from tickspark.operators import integrity as G
+from tickspark.operators import option_chain as OC
 from tickspark.operators import orders as O
 from tickspark.operators import positions as P
 from tickspark.operators import relational as R
 from tickspark.operators import reports as RM
+from tickspark.operators import statements as ST
 from tickspark.operators import ticks as TK
 from tickspark.plans import audit as AU
 from tickspark.plans import history as H
@@ -27,11 +31,13 @@ from tickspark.plans import master_load as ML
 from tickspark.plans import quote_load as QL
 from tickspark.plans import report_load as RL
 from tickspark.plans import universe as U
+from tickspark.plans.store import new_run_id
 from tickspark.session import ensure_checkpoint_dir, job_folder
 from tickspark.sources import master as M
 from tickspark.sources import quotes as Q
 from tickspark.sources import reports as RP
 from tickspark.sources.tables import Tables, table_path
+from tickspark.streaming import alerts as SA
 from tickspark.streaming import orders as SO
 from tickspark.streaming import quotes as SQ
 from tickspark.streaming.runner import close_replay, latest_rows, read_stream, run_to_parquet, run_updates
@@ -133,6 +139,11 @@ def bars_resample(spark: SparkSession, root: str) -> DataFrame:
     return B.bars_resample(Tables(spark, root).option_bars)
 
 
+def bar_backfill_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return CV.bar_backfill_requests(t.option_bars, I.listed_contracts(t.master_dumps))
+
+
 def strike_bounds(spark: SparkSession, root: str) -> DataFrame:
     return B.strike_bounds(spark, Tables(spark, root).option_bars)
 
@@ -188,6 +199,11 @@ def ltp_asof(spark: SparkSession, root: str) -> DataFrame:
     return O.ltp_asof(O.order_requests(t.order_events), Q.priced_ticks(t.quote_log))
 
 
+def execution_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return EX.execution_cost_report(EX.with_arrival_price(EX.placed_orders(t.order_events), Q.quote_parse(t.quote_log)))
+
+
 def page(spark: SparkSession, root: str) -> DataFrame:
     return R.page(Tables(spark, root).order_events)
 
@@ -466,6 +482,34 @@ def option_history_build(spark: SparkSession, root: str, store: str | None = Non
     return history
 
 
+def _set_aside(rows: DataFrame, folder: str, name: str) -> None:
+    """Write rows that a job could not place to a side table, one part for each run."""
+    rows.write.mode("errorifexists").parquet(os.path.join(folder, name, f"run_id={new_run_id()}"))
+
+
+def option_chain_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The daily option chain from the stored history; bars of unlisted contracts go to ``unlisted_bars``."""
+    folder = store or job_folder(spark, "option_chain")
+    history = option_history_build(spark, root, os.path.join(folder, "history"))
+    listed, unlisted = OC.with_contract(history, I.listed_contracts(Tables(spark, root).master_dumps, options_only=True))
+    _set_aside(unlisted, folder, "unlisted_bars")
+    return OC.option_chain_history(listed)
+
+
+def open_interest_levels(spark: SparkSession, root: str) -> DataFrame:
+    return OC.open_interest_levels(_cut(option_chain_history(spark, root)))
+
+
+def client_statement(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Monthly statements of all clients; live fills of unknown orders go to ``unknown_orders``."""
+    t = Tables(spark, root)
+    known, unknown = ST.client_fills(t.positions, t.order_events)
+    _set_aside(unknown, store or job_folder(spark, "client_statement"), "unknown_orders")
+    fills = _cut(ST.monthly_fills(known))
+    first, last = fills.agg(F.min("month"), F.max("month")).first()
+    return ST.client_statement(fills, ST.monthly_fees(t.subscribers, t.strategies, first, last))
+
+
 def bar_store_write(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return H.bar_store_write(spark, Tables(spark, root).option_bars, store or job_folder(spark, "bar_store"))
 
@@ -518,3 +562,10 @@ def stream_subscribed_quotes(spark: SparkSession, root: str, store: str | None =
     data = run_to_parquet(SQ.subscribed_ticks(ticks, spans), store or job_folder(spark, "stream_subscribed_quotes"),
                           "stream_subscribed_quotes")
     return spark.read.schema(QL.TICKS_DDL).parquet(data)
+
+
+def stream_stop_alerts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replay the quote log as a stream and raise one alert for each open position whose stop is reached."""
+    t = Tables(spark, root)
+    watches = _cut(SA.stop_watches(t.positions, t.strategy_params, I.listed_contracts(t.master_dumps)))
+    return SA.run_stop_alerts(read_stream(spark, root, "quote_log"), watches, store or job_folder(spark, "stream_stop_alerts"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.contracts import option_type_code, option_type_label
 from tickspark.schemas import MASTER_COLUMNS, UNIVERSE_COLUMNS
-from tickspark.sources.master import master_rows, one_per_key, snapshot_of
+from tickspark.sources.master import master_ingest, master_rows, one_per_key, snapshot_of
 
 def segment_name(code) -> F.Column:
     c = F.col(code) if isinstance(code, str) else code
@@ -256,6 +256,23 @@ def id_description(dumps: DataFrame) -> DataFrame:
     )
 
 
+def listed_contracts(dumps: DataFrame, options_only: bool = False) -> DataFrame:
+    """Terms of each futures-and-options contract by its description (``contract``), which bars and fills name.
+
+    Where several rows of the loaded master share a description, the latest snapshot wins, then the
+    lowest instrument id.
+    """
+    m = master_ingest(dumps).filter((F.col("exchange_segment") == "NSEFO") & F.col("description").isNotNull())
+    if options_only:
+        m = m.filter(F.col("instrument_type") == 2)
+    terms = F.struct(
+        "exchange_instrument_id", F.col("name").alias("underlying"), F.to_date("contract_expiration").alias("expiry"),
+        F.col("strike_price").alias("strike"), option_type_label("option_type").alias("option_type"),
+    )
+    latest = F.struct("snapshot_date", -F.col("exchange_instrument_id"))
+    return m.groupBy(F.col("description").alias("contract")).agg(F.max_by(terms, latest).alias("_t")).select("contract", "_t.*")
+
+
 # DuckDB statements of what these queries return, over views named after the tables.
 def _sql():
     from tickspark.sources.master import MASTER_ALL_SERIES_SQL, MASTER_ONE_PER_KEY_SQL, MASTER_ROWS_SQL
@@ -352,3 +369,16 @@ FROM r LEFT JOIN m
  AND CAST(r.strike AS DECIMAL(10,2)) IS NOT DISTINCT FROM m.strike_price
 GROUP BY 1, 2, 3, 4, 5, 6
 """
+
+
+def listed_contracts_sql(options_only: bool = False) -> str:
+    from tickspark.sources.master import MASTER_INGEST_SQL
+
+    return f"""
+SELECT DISTINCT ON (description) description AS contract, exchange_instrument_id, name AS underlying,
+       CAST(contract_expiration AS DATE) AS expiry, strike_price AS strike,
+       CASE option_type WHEN 3 THEN 'CE' WHEN 4 THEN 'PE' END AS option_type
+FROM ({MASTER_INGEST_SQL})
+WHERE exchange_segment = 'NSEFO' AND description IS NOT NULL{" AND instrument_type = 2" if options_only else ""}
+ORDER BY description, snapshot_date DESC, exchange_instrument_id
+"""

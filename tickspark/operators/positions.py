@@ -126,31 +126,33 @@ def run_pnl(positions: DataFrame) -> DataFrame:
     )
 
 
-def stop_levels(positions: DataFrame, params: DataFrame) -> DataFrame:
-    """Stop-loss and target price of each entry fill from its strategy's percent settings.
+def entry_settings(positions: DataFrame, params: DataFrame) -> DataFrame:
+    """Priced entry fills with ``stop`` and ``target_level`` from their strategy's percent settings, and its ``end_time``.
 
     A sell's stop is above the price and its target below; a buy's the reverse.
     The settings are the strategy's parameter row with the lowest id.
     """
     entries = trimmed(positions).filter((F.col("condition_type") == "ENTRY") & F.col("traded_price").isNotNull())
     settings = params.groupBy("strategy_id").agg(
-        F.min_by(F.struct("stop_loss", "target"), "id").alias("_s")
+        F.min_by(F.struct("stop_loss", "target", "end_time"), "id").alias("_s")
     )
-    j = entries.join(settings, "strategy_id")
-    sell = F.col("txn_type") == "S"
-    sign = F.when(sell, F.lit(1)).otherwise(F.lit(-1))
+    sign = F.when(F.col("txn_type") == "S", F.lit(1)).otherwise(F.lit(-1))
     price = F.col("traded_price")
     stop = price * (F.lit(1) + sign * F.col("_s.stop_loss") / F.lit(100))
     target = price * (F.lit(1) - sign * F.col("_s.target") / F.lit(100))
-    return j.select(
-        "id",
-        "traded_price",
-        "txn_type",
+    return entries.join(settings, "strategy_id").select(
+        *positions.columns,
         F.round(stop, 2).cast("decimal(12,2)").alias("stop"),
         F.round(target, 2).cast("decimal(12,2)").alias("target_level"),
+        F.col("_s.end_time").alias("end_time"),
     )
 
 
+def stop_levels(positions: DataFrame, params: DataFrame) -> DataFrame:
+    """Stop-loss and target price of each entry fill (see :func:`entry_settings`)."""
+    return entry_settings(positions, params).select("id", "traded_price", "txn_type", "stop", "target_level")
+
+
 def latest_price_before(ticks: DataFrame, cutoff, segment: int = 2) -> DataFrame:
     """Per instrument, the latest priced tick at or before ``cutoff`` (ties: greatest msg_id, pos)."""
     t = ticks.filter(

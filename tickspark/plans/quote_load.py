@@ -1,8 +1,9 @@
-"""Quote-log ingestion: classified responses and typed ticks, resumable by msg_id.
+"""Quote-log ingestion: classified responses and typed ticks, each response once.
 
-Each run takes the responses with msg_id above the greatest committed one,
-writes ticks partitioned by run and exchange date and the non-tick responses
-with their class, then commits the run with its msg_id range.
+Each run takes the responses whose msg_id no committed run has, in whatever order they arrive,
+and decodes them once into a staging table of its own. From that it writes the ticks,
+partitioned by run and exchange date, the other responses with their class, and the ids it took;
+then it commits the run with its msg_id range.
 Readers see committed runs only, so a run stopped midway leaves nothing
 visible and the next run redoes its range.
 """
@@ -14,8 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.plans.store import commit_run, committed_runs, new_run_id
-from tickspark.sources.quotes import TICK_COLUMNS, quote_ingest_frames
+from tickspark.plans.store import commit_run, committed_runs, delete_own, new_run_id
+from tickspark.sources.quotes import TICK_COLUMNS, decoded_responses, split_responses
 
 TICKS_DDL = (
     "msg_id bigint, pos int, received_at timestamp_ntz, message_code int, exchange_segment int, "
@@ -23,22 +24,40 @@ TICKS_DDL = (
 )
 
 
+def unseen_responses(spark: SparkSession, quote_log: DataFrame, store: str, runs: list[dict]) -> DataFrame:
+    """Responses whose msg_id is in no committed run; only runs whose range meets the batch's are looked into."""
+    batch = quote_log.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
+    near = [r["run_id"] for r in runs if batch["hi"] is not None and r["lo"] <= batch["hi"] and r["hi"] >= batch["lo"]]
+    if not near:
+        return quote_log
+    seen = spark.read.schema("msg_id bigint, run_id string").parquet(os.path.join(store, "ids"))
+    return quote_log.join(seen.where(F.col("run_id").isin(near)).select("msg_id"), "msg_id", "left_anti")
+
+
 def quote_ingest_job(spark: SparkSession, quote_log: DataFrame, store: str) -> DataFrame:
-    """Process every response after the last committed msg_id; returns all committed ticks."""
+    """Process every response that the store lacks; returns all committed ticks."""
     runs = committed_runs(spark, store)
-    last = max((r["hi"] for r in runs if r.get("hi") is not None), default=None)
-    todo = quote_log if last is None else quote_log.filter(F.col("msg_id") > F.lit(last))
-    span = todo.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
+    run_id = new_run_id()
+
+    def folder(table: str) -> str:
+        return os.path.join(store, table, f"run_id={run_id}")
+
+    staging = folder("staging")
+    todo = decoded_responses(unseen_responses(spark, quote_log, store, runs))
+    todo.write.mode("errorifexists").parquet(staging)
+    decoded = spark.read.schema(todo.schema).parquet(staging)
+    span = decoded.agg(F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")).first()
     if span["hi"] is not None:
-        run_id = new_run_id()
-        ticks, aside = quote_ingest_frames(todo)
+        ticks, aside = split_responses(decoded)
         # Each task writes a range of dates and instruments, so files follow the size of the batch.
         ticks = ticks.withColumn("exchange_date", F.to_date("exchange_time")).repartitionByRange(
             "exchange_date", "exchange_instrument_id", "exchange_time", "msg_id")
-        ticks.write.mode("errorifexists").partitionBy("exchange_date").parquet(os.path.join(store, "ticks", f"run_id={run_id}"))
-        aside.write.mode("errorifexists").partitionBy("class").parquet(os.path.join(store, "quarantine", f"run_id={run_id}"))
+        ticks.write.mode("errorifexists").partitionBy("exchange_date").parquet(folder("ticks"))
+        aside.write.mode("errorifexists").partitionBy("class").parquet(folder("quarantine"))
+        decoded.select("msg_id").write.mode("errorifexists").parquet(folder("ids"))
         commit_run(spark, store, run_id, {"run_id": run_id, "lo": span["lo"], "hi": span["hi"]})
         runs = committed_runs(spark, store)
+    delete_own(spark, staging)
     return committed_ticks(spark, store, runs)
 
 

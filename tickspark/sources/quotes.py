@@ -70,18 +70,24 @@ def response_classify(quote_log: DataFrame) -> DataFrame:
     return df.select("msg_id", "http_status", "class", "description").distinct()
 
 
-def _tick_rows(env: DataFrame) -> DataFrame:
-    """Explode the quote texts of tick-bearing envelopes and decode each one.
+def _bears_ticks() -> F.Column:
+    """Whether a response with its envelope is a source of ticks."""
+    source = (F.col("http_status") == 200) & F.col("_valid_json") & (F.col("_env.type") == "success")
+    return F.coalesce(source, F.lit(False))
+
 
-    The tick-source test and the element decoding sit inside the generator
-    (``posexplode`` over ``transform``), so no filter is pushed below the JSON
-    decoding and every text is parsed exactly once.
+def _quotes() -> F.Column:
+    """The decoded quote texts of a tick-bearing envelope, null for any other.
+
+    The tick-source test and the element decoding sit in one expression, for a generator or a
+    stored column, so no filter is pushed below the JSON decoding and every text is parsed once.
     """
-    source = (F.col("http_status") == 200) & F.col("_valid_json") & (F.col("_env.type") == "success")
-    decoded_list = F.transform(F.col("_env.result.listQuotes"), lambda x: F.from_json(x, QUOTE_SCHEMA, _CORRUPT))
-    exploded = env.select(
-        "msg_id", "received_at", F.posexplode(F.when(source, decoded_list)).alias("pos", "_q")
-    )
+    texts = F.transform(F.col("_env.result.listQuotes"), lambda x: F.from_json(x, QUOTE_SCHEMA, _CORRUPT))
+    return F.when(_bears_ticks(), texts)
+
+
+def _ticks(exploded: DataFrame) -> DataFrame:
+    """Typed ticks from (msg_id, received_at, pos, _q); quotes that failed to parse give none."""
     decoded = exploded.filter(F.col("_q").isNotNull() & F.col("_q._corrupt").isNull())
     code = F.col("_q.MessageCode")
     price_text = F.when(code == 1501, F.col("_q.LastTradedPrice")).when(code == 1504, F.col("_q.IndexValue"))
@@ -97,6 +103,12 @@ def _tick_rows(env: DataFrame) -> DataFrame:
     )
 
 
+def stream_rows(quote_log: DataFrame) -> DataFrame:
+    """Ticks of every response, row by row, as a stream needs them; copies of a response stay."""
+    env = _with_envelope(quote_log)
+    return _ticks(env.select("msg_id", "received_at", F.posexplode(_quotes()).alias("pos", "_q")))
+
+
 def quote_parse(quote_log: DataFrame) -> DataFrame:
     """One typed tick per quote of every successful response (msg_id, pos).
 
@@ -104,21 +116,32 @@ def quote_parse(quote_log: DataFrame) -> DataFrame:
     removed after decoding: the shuffle carries narrow fixed-width ticks, not
     response bodies, and the distinct runs as a hash aggregate.
     """
-    return _tick_rows(_with_envelope(quote_log)).distinct()
+    return stream_rows(quote_log).distinct()
 
 
-def quote_ingest_frames(quote_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ticks of tick-bearing responses, and the other responses with their class.
+def decoded_responses(quote_log: DataFrame) -> DataFrame:
+    """Every response with its class and its decoded ``quotes``; only those without ticks keep their body.
 
-    The envelope is decoded once and feeds both outputs.
+    Stored, this is all that ticks and quarantine are made of, so that the log is read and decoded once.
     """
     env = _classify(_with_envelope(quote_log))
-    ticks = _tick_rows(env).distinct()
-    tick_source = (F.col("http_status") == 200) & F.col("_valid_json") & (F.col("_env.type") == "success")
-    aside = env.filter(~tick_source).select(
-        "msg_id", "received_at", "http_status", "content_type", "class", "description", "body"
-    ).distinct()
-    return ticks, aside
+    return env.select(
+        "msg_id", "received_at", "http_status", "content_type", "class", "description", _bears_ticks().alias("bears_ticks"),
+        F.when(~_bears_ticks(), F.col("body")).alias("body"), _quotes().alias("quotes"),
+    )
+
+
+def split_responses(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ticks of :func:`decoded_responses`, and the responses without ticks with their class; copies count once."""
+    quotes = decoded.select("msg_id", "received_at", F.posexplode("quotes").alias("pos", "_q"))
+    aside = decoded.filter(~F.col("bears_ticks")).drop("bears_ticks", "quotes")
+    columns = ["msg_id", "received_at", "http_status", "content_type", "class", "description", "body"]
+    return _ticks(quotes).distinct(), aside.select(*columns).distinct()
+
+
+def quote_ingest_frames(quote_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ticks of tick-bearing responses, and the other responses with their class."""
+    return split_responses(decoded_responses(quote_log))
 
 
 def priced_ticks(quote_log: DataFrame) -> DataFrame:

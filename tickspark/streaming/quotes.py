@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.sources.quotes import _tick_rows, _with_envelope
+from tickspark.sources.quotes import stream_rows
 
 CANDLE_COLUMNS = ["exchange_instrument_id", "window_start", "open", "high", "low", "close", "ticks"]
 CANDLE_KEY = ["exchange_instrument_id", "window_start"]
@@ -23,7 +23,7 @@ def stream_ticks(quote_log_stream: DataFrame, delay: str = "10 minutes", event_t
     state and the later event-time windows. The log arrives in the order of
     ``received_at``: with that event time no tick is late, however old its exchange time.
     """
-    ticks = _tick_rows(_with_envelope(quote_log_stream)).withColumn("_et", F.col(event_time).cast("timestamp"))
+    ticks = stream_rows(quote_log_stream).withColumn("_et", F.col(event_time).cast("timestamp"))
     return ticks.withWatermark("_et", delay).dropDuplicates(["msg_id", "pos", "_et"])
 
 
