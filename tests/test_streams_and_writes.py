@@ -22,7 +22,7 @@ from tickspark.sources import quotes as Q
 from tickspark.sources.tables import Tables
 from tickspark.streaming import orders as SO
 from tickspark.streaming import quotes as SQ
-from tickspark.streaming.runner import close_replay, latest_rows, run_to_parquet, run_updates
+from tickspark.streaming.runner import run_to_parquet
 
 
 def scratch() -> str:
@@ -47,21 +47,30 @@ def write_in_parts(df, folder: str, parts: int, order: str) -> None:
         append_file(spark.createDataFrame(rows[i:i + size], df.schema), folder, seq)
 
 
+def final_rows(spark, folder: str, keys: list[str]) -> list[tuple]:
+    """Keys of all rows that were stored as final, by every run."""
+    stored = spark.read.parquet(os.path.join(folder, "results")).where("cast(done as boolean)")
+    return [tuple(r) for r in stored.select(*keys).collect()]
+
+
 def test_stream_candles_equal_batch_twin(spark, sf001):
-    src = os.path.join(scratch(), "quote_log")
-    write_in_parts(Tables(spark, sf001).quote_log, src, 4, "received_at")
-    stream = spark.readStream.schema(TABLE_DDL["quote_log"]).option("maxFilesPerTrigger", 1).parquet(src)
-    folder = scratch()
-    updates, watermark = run_updates(SQ.candles(SQ.stream_ticks(stream, delay="1 minute")), folder, "candles_test")
-    live = latest_rows(spark, updates, SQ.CANDLE_DDL, SQ.CANDLE_KEY)
-    bars = os.path.join(folder, "bars")
-    SQ.append_finished(spark, live, watermark, bars)
-    SQ.append_finished(spark, live, watermark, bars)  # a rerun appends nothing twice
-    finished = [(r.exchange_instrument_id, r.window_start) for r in spark.read.parquet(bars).collect()]
-    assert len(finished) == len(set(finished)) > 0
+    """Over two runs: finished candles are stored once, open ones go on."""
+    src, folder = os.path.join(scratch(), "quote_log"), scratch()
+    log = Tables(spark, sf001).quote_log
+    cut = log.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
+    counts = []
+    for part in (F.col("received_at") < cut, F.col("received_at") >= cut):
+        write_in_parts(log.filter(part), src, 2, "received_at")
+        stream = spark.readStream.schema(TABLE_DDL["quote_log"]).option("maxFilesPerTrigger", 1).parquet(src)
+        live = SQ.run_candles(SQ.stream_ticks(stream, delay="1 minute"), folder)
+        finished = final_rows(spark, folder, SQ.CANDLE_KEY)
+        assert len(finished) == len(set(finished))
+        counts.append(len(finished))
+    assert 0 < counts[0] < counts[1]
     twin = {(r.exchange_instrument_id, r.window_start): r for r in SQ.candles(Q.quote_parse(spark.read.parquet(src))).collect()}
-    got = {(r.exchange_instrument_id, r.window_start): r for r in live.collect()}
-    assert set(got) <= set(twin)
+    rows = live.collect()
+    got = {(r.exchange_instrument_id, r.window_start): r for r in rows}
+    assert len(got) == len(rows) and set(got) <= set(twin)
     differing = [k for k in twin if got.get(k) != twin[k]]
     # only ticks that arrived behind the watermark are missing, so windows lose ticks, never gain them
     assert all(k not in got or got[k].ticks < twin[k].ticks for k in differing)
@@ -99,7 +108,7 @@ def test_subscribed_ticks_keep_old_exchange_times(spark, sf001):
     src = os.path.join(scratch(), "quote_log")
     write_in_parts(Tables(spark, sf001).quote_log, src, 6, "received_at")
     stream = spark.readStream.schema(TABLE_DDL["quote_log"]).option("maxFilesPerTrigger", 1).parquet(src)
-    spans = SQ.subscription_intervals(Tables(spark, sf001).subscription_actions)
+    spans = SQ.subscribed_spans(Tables(spark, sf001).subscription_actions)
     ticks = SQ.stream_ticks(stream, delay="1 second", event_time="received_at")
     out = spark.read.parquet(run_to_parquet(SQ.subscribed_ticks(ticks, spans), scratch(), "subscribed_test"))
     twin = SQ.subscribed_ticks(Q.quote_parse(spark.read.parquet(src)), spans)
@@ -126,15 +135,49 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
 
 def test_order_outcome_stream_equals_batch_twin(spark, sf001):
     events = Tables(spark, sf001).order_events
-    src = os.path.join(scratch(), "order_events")
+    src, folder = os.path.join(scratch(), "order_events"), scratch()
     write_in_parts(events, src, 3, "polled_at")
     stream = spark.readStream.schema(TABLE_DDL["order_events"]).option("maxFilesPerTrigger", 1).parquet(src)
-    out = run_to_parquet(SO.order_outcomes(stream, delay="10 minutes"), scratch(), "outcomes_test")
-    emitted = spark.read.schema(SO.OUTCOME_SCHEMA).parquet(out)
-    ids = [r.app_order_id for r in emitted.collect()]
-    assert len(ids) == len(set(ids)) and len(ids) > 0
-    twin = SO.order_outcomes_batch(events)
-    assert rows_of(close_replay(emitted, twin, ["app_order_id"])) == rows_of(twin)
+    outcomes = SO.run_order_outcomes(stream, folder, delay="10 minutes")
+    assert rows_of(outcomes) == rows_of(SO.order_outcomes(events).drop("first_poll"))
+    final = final_rows(spark, folder, ["app_order_id"])
+    assert 0.9 * outcomes.count() < len(final) == len(set(final))
+
+
+def test_an_order_polled_days_later_keeps_its_outcome(spark):
+    def poll(k, order, when, status, price=""):
+        return {"event_id": k, "app_order_id": order, "polled_at": dt.datetime.fromisoformat(when), "order_status": status,
+                "order_average_traded_price": price, "last_update_datetime": when}
+
+    parts = [
+        [poll(1, 1, "2024-01-02T10:00:00", "New"), poll(2, 2, "2024-01-02T10:00:00", "New"), poll(3, 2, "2024-01-02T10:00:09", "Filled", "1,200.5")],
+        [poll(4, 3, "2024-01-02T11:00:00", "New")],
+        [poll(5, 1, "2024-01-05T09:00:00", "Filled", "7"), poll(6, 2, "2024-01-05T09:00:00", "Filled", "8"), poll(7, 3, "2024-01-02T11:00:05", "Filled", "9")],
+        [poll(8, 4, "2024-01-09T09:00:00", "New")],
+    ]
+    src, folder, counts = os.path.join(scratch(), "order_events"), scratch(), []
+    columns = [f.name for f in spark.createDataFrame([], TABLE_DDL["order_events"]).schema]
+    for seq, part in enumerate(parts):
+        append_file(spark.createDataFrame([tuple(r.get(c) for c in columns) for r in part], TABLE_DDL["order_events"]), src, seq)
+        outcomes = SO.run_order_outcomes(spark.readStream.schema(TABLE_DDL["order_events"]).parquet(src), folder)
+        final = [k for k, in final_rows(spark, folder, ["app_order_id"])]
+        assert len(final) == len(set(final))
+        counts.append(len(final))
+    got = {r.app_order_id: (r.outcome, r.fill_price) for r in outcomes.collect()}
+    assert got == {1: ("timed_out", None), 2: ("filled", Decimal("1200.50")), 3: ("filled", Decimal(9)), 4: ("timed_out", None)}
+    assert counts[1] >= 2 and counts[-1] == 3
+
+
+def test_dense_ids_follow_sparse_keys(spark):
+    from tickspark.operators.integrity import dense_ids
+
+    keys = [k * 10**12 - 7 * k * k for k in range(-150, 150)]
+    df = spark.createDataFrame([(k,) for k in keys], "old long").repartition(5)
+    for start in (1, 9_000_000_000):
+        rows = sorted((r.old, r.id) for r in dense_ids(df, "old", start).collect())
+        assert [i for _, i in rows] == list(range(start, start + len(keys)))
+    plan = dense_ids(df, "old", 1)._jdf.queryExecution().toString()
+    assert "Window" not in plan
 
 
 def test_subscribed_ticks_match_brute_force(spark):
@@ -153,7 +196,7 @@ def test_subscribed_ticks_match_brute_force(spark):
         "msg_id bigint, pos int, received_at timestamp_ntz, message_code int, exchange_segment int, "
         "exchange_instrument_id bigint, price decimal(12,2), exchange_time timestamp_ntz")
     kept = {(r.exchange_instrument_id, r.exchange_time)
-            for r in SQ.subscribed_ticks(ticks, SQ.subscription_intervals(actions)).collect()}
+            for r in SQ.subscribed_ticks(ticks, SQ.subscribed_spans(actions)).collect()}
     assert kept == {(10, base), (10, base + dt.timedelta(minutes=30)), (11, base + dt.timedelta(days=5))}
 
 

@@ -40,7 +40,7 @@ from tickspark.sources.tables import Tables, table_path
 from tickspark.streaming import alerts as SA
 from tickspark.streaming import orders as SO
 from tickspark.streaming import quotes as SQ
-from tickspark.streaming.runner import close_replay, latest_rows, read_stream, run_to_parquet, run_updates
+from tickspark.streaming.runner import read_stream, run_to_parquet
 
 STORED_TABLES = [
     "quote_log", "master_dumps", "option_bars", "order_events", "positions", "subscribers", "strategies",
@@ -538,27 +538,18 @@ def instrument_universe(spark: SparkSession, root: str) -> DataFrame:
 # --- streams (run to completion on the files present, with checkpoints) --------------------------
 
 def stream_ohlc(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Replay the quote log as a stream: live candles, with finished ones appended to the bar table."""
-    folder = store or job_folder(spark, "stream_ohlc")
-    ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"))
-    updates, watermark = run_updates(SQ.candles(ticks), folder, "stream_ohlc")
-    live = latest_rows(spark, updates, SQ.CANDLE_DDL, SQ.CANDLE_KEY)
-    SQ.append_finished(spark, live, watermark, os.path.join(folder, "bars"))
-    return live.select(*SQ.CANDLE_COLUMNS)
+    """Replay the quote log as a stream of live candles; finished ones are stored once."""
+    return SQ.run_candles(SQ.stream_ticks(read_stream(spark, root, "quote_log")), store or job_folder(spark, "stream_ohlc"))
 
 
 def stream_order_outcomes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Replay the order log as a stream; each order's outcome is emitted once its window closes."""
-    outcomes = SO.order_outcomes(read_stream(spark, root, "order_events"))
-    data = run_to_parquet(outcomes, store or job_folder(spark, "stream_order_outcomes"), "stream_order_outcomes")
-    emitted = spark.read.schema(SO.OUTCOME_SCHEMA).parquet(data)
-    twin = SO.order_outcomes_batch(Tables(spark, root).order_events)
-    return close_replay(emitted, twin, ["app_order_id"])
+    """Replay the order log as a stream; each order's outcome is stored once, when its window closes."""
+    return SO.run_order_outcomes(read_stream(spark, root, "order_events"), store or job_folder(spark, "stream_order_outcomes"))
 
 
 def stream_subscribed_quotes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     ticks = SQ.stream_ticks(read_stream(spark, root, "quote_log"), event_time="received_at")
-    spans = SQ.subscription_intervals(Tables(spark, root).subscription_actions)
+    spans = SQ.subscribed_spans(Tables(spark, root).subscription_actions)
     data = run_to_parquet(SQ.subscribed_ticks(ticks, spans), store or job_folder(spark, "stream_subscribed_quotes"),
                           "stream_subscribed_quotes")
     return spark.read.schema(QL.TICKS_DDL).parquet(data)

@@ -6,12 +6,13 @@ enforce on write are checked here as queries, and mutations produce new tables.
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.operators.skew import salted_join
+from tickspark.session import ensure_checkpoint_dir
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -26,7 +27,7 @@ def orphans(child: DataFrame, child_name: str, fk: str, parent: DataFrame, paren
     """Child rows whose non-null ``fk`` matches no ``parent_key`` value."""
     keys = parent.select(F.col(parent_key).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
     c = child.filter(F.col(fk).isNotNull())
-    missing = salted_join(c, keys, fk, "_pk", "left_anti")
+    missing = c.join(keys, c[fk] == keys["_pk"], "left_anti")
     return missing.select(
         F.lit(child_name).alias("child_table"),
         F.lit(fk).alias("fk_column"),
@@ -139,23 +140,24 @@ def update_with_touch(target: DataFrame, changes: DataFrame, keys: list[str], as
     return j.select(*out)
 
 
-def dense_ids(df: DataFrame, order: str, start, bucket_width: int = 1 << 20, name: str = "id") -> DataFrame:
-    """Assign ``start, start+1, ...`` densely in ``order`` (an integer column with unique values).
+def dense_ids(df: DataFrame, order: str, start: int, name: str = "id") -> DataFrame:
+    """Assign ``start, start+1, ...`` densely in ``order`` (unique values, as sparse as they like).
 
-    No single global window: rows are numbered inside buckets of ``order`` and
-    each bucket is offset by the row count of the buckets before it, taken from
-    a per-bucket count table (one row per bucket).
+    Rows are sorted into ranges over the cluster and numbered within their range; a range begins
+    where the rows of the ranges before it end. Only one count per range comes to the driver. The
+    sorted rows are checkpointed, so the numbers hold when a task is run again.
     """
-    b = df.withColumn("_b", F.floor(F.col(order) / F.lit(bucket_width)))
-    counts = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_b", "_off")
-    within = Window.partitionBy("_b").orderBy(order)
-    numbered = b.withColumn("_rn", F.row_number().over(within)).join(offsets, "_b")
-    return numbered.withColumn(name, (F.lit(start) + F.col("_off") + F.col("_rn") - 1).cast("bigint")).drop(
-        "_b", "_rn", "_off"
-    )
+    ensure_checkpoint_dir(df.sparkSession)
+    # A row's generated id has the range in its upper bits and the place there in the lower 33.
+    placed = df.repartitionByRange(order).sortWithinPartitions(order).withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.checkpoint()
+    part = F.shiftright("_at", 33)
+    counts = sorted(tuple(r) for r in placed.groupBy(part).count().collect())
+    before = itertools.accumulate((n for _, n in counts), initial=0)
+    offsets = df.sparkSession.createDataFrame([(p, n) for (p, _), n in zip(counts, before)], "_part bigint, _off bigint")
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = placed.join(F.broadcast(offsets), part == F.col("_part"))  # one row per range
+    return numbered.withColumn(name, (F.lit(start) + F.col("_off") + place).cast("bigint")).drop("_at", "_part", "_off")
 
 
 def insert_with_defaults(target: DataFrame, batch: DataFrame, order: str, defaults: dict, as_of) -> DataFrame:

@@ -1,134 +1,58 @@
 """Streaming order watch: one outcome per order once its fill window has closed in event time.
 
-Per order the state holds the first poll time and the earliest Filled poll
-seen so far (``applyInPandasWithState``). When the watermark passes first poll +
-timeout the outcome is emitted: ``filled`` with price and time if a Filled poll
-lies inside the window, else ``timed_out``. The state then stays as a
-tombstone for a day of event time (orders are day orders), so later polls of
-the same order never emit a second outcome; after that it is removed, keeping
-state bounded by one day of orders. Times reach the function as epoch
-microseconds of the same instants the watermark is computed on, so the
-comparison holds in any session time zone.
+The stream keeps one small row per order: its first poll and its earliest Filled poll. An order's
+outcome is final when the watermark passes first poll + timeout, and is stored once. The row stays
+in the stream's state, because an order may be polled again at any time: such a poll finds the
+same first poll, and so the outcome that is stored already.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-from decimal import Decimal, InvalidOperation
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickspark.functions.text import iso_seconds, money_text
 from tickspark.operators.orders import DEFAULT_TIMEOUT_SECONDS
-from tickspark.session import ship_package
-
-OUTCOME_SCHEMA = "app_order_id bigint, outcome string, fill_price decimal(12,2), fill_time timestamp_ntz"
-STATE_SCHEMA = "first_ms long, fill_ms long, fill_price string, fill_time string, done boolean"
-
-
-DAY_MS = 24 * 3600 * 1000
-
-
-def _price(text):
-    if text is None:
-        return None
-    try:
-        return Decimal(text.replace(",", "").strip()).quantize(Decimal("0.01"))
-    except (InvalidOperation, ValueError):
-        return None
-
+from tickspark.streaming.runner import merge_updates, run_updates, watermark_passed
 
-def _seconds(text):
-    """First 19 characters of an ISO time as a naive datetime, None when unreadable."""
-    if not text:
-        return None
-    try:
-        return datetime.fromisoformat(text[:19])
-    except ValueError:
-        return None
+OUTCOME_DDL = "app_order_id bigint, outcome string, fill_price decimal(12,2), fill_time timestamp_ntz"
 
 
-def _outcome_fn(timeout_seconds: float):
-    timeout_ms = int(round(timeout_seconds * 1000))
+def _after(timeout: float) -> F.Column:
+    return F.col("first_poll") + F.make_dt_interval(secs=F.lit(timeout).cast("decimal(18,6)"))
 
-    def step(key, batches, state):
-        (order_id,) = key
-        if state.hasTimedOut:
-            first_ms, fill_ms, fill_price, fill_time, done = state.get
-            if done:
-                state.remove()
-                return
-            filled = fill_ms is not None and fill_ms - first_ms <= timeout_ms
-            row = {
-                "app_order_id": order_id,
-                "outcome": "filled" if filled else "timed_out",
-                "fill_price": _price(fill_price) if filled else None,
-                "fill_time": _seconds(fill_time) if filled else None,
-            }
-            state.update((first_ms, fill_ms, fill_price, fill_time, True))
-            state.setTimeoutTimestamp(max(first_ms + DAY_MS, state.getCurrentWatermarkMs() + 1))
-            yield pd.DataFrame([row])
-            return
-        if state.exists:
-            first_ms, fill_ms, fill_price, fill_time, done = state.get
-        else:
-            first_ms, fill_ms, fill_price, fill_time, done = None, None, None, None, False
-        for pdf in batches:
-            if done or pdf.empty:
-                continue
-            times = pdf["_us"] // 1000
-            batch_first = int(times.min())
-            first_ms = batch_first if first_ms is None else min(first_ms, batch_first)
-            timed = pdf.assign(_ms=times)
-            fills = timed[timed["order_status"] == "Filled"]
-            if not fills.empty:
-                best = fills.sort_values(["_ms", "event_id"]).iloc[0]
-                if fill_ms is None or int(best["_ms"]) < fill_ms:
-                    fill_ms = int(best["_ms"])
-                    fill_price = best["order_average_traded_price"]
-                    fill_time = str(best["last_update_datetime"])[:19]
-        if first_ms is None:
-            return
-        state.update((first_ms, fill_ms, fill_price, fill_time, done))
-        # A late poll of a finished order must not leave its state without an end.
-        wait_ms = DAY_MS if done else timeout_ms
-        state.setTimeoutTimestamp(max(first_ms + wait_ms, state.getCurrentWatermarkMs() + 1))
-        yield from ()
 
-    return step
+def order_outcomes(events: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+    """Outcome of each order as its events so far tell, with its first poll; for a stream or a batch.
 
-
-def order_outcomes(events: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS, delay: str = "2 minutes") -> DataFrame:
-    """One outcome per order from an order-event stream (event time: ``polled_at``)."""
-    ship_package(events.sparkSession)
-    ev = events.select(
-        "app_order_id", "event_id", "order_status", "order_average_traded_price", "last_update_datetime",
-        F.col("polled_at").cast("timestamp").alias("_et"),
-    ).withColumn("_us", F.unix_micros("_et")).withWatermark("_et", delay)
-    return ev.groupBy("app_order_id").applyInPandasWithState(
-        _outcome_fn(timeout), OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def order_outcomes_batch(events: DataFrame, timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
-    """The batch twin of :func:`order_outcomes`, in plain aggregates."""
+    ``filled`` with price and time if a Filled event was polled within ``timeout`` seconds of the
+    first poll, else ``timed_out``.
+    """
     is_fill = F.col("order_status") == "Filled"
     per = events.groupBy("app_order_id").agg(
-        F.min("polled_at").alias("_first"),
+        F.min("polled_at").alias("first_poll"),
         F.min_by(F.struct("polled_at", "order_average_traded_price", "last_update_datetime"),
                  F.when(is_fill, F.struct("polled_at", "event_id"))).alias("_fill"),
     )
-    deadline = F.col("_first") + F.make_dt_interval(secs=F.lit(timeout).cast("decimal(18,6)"))
-    filled = F.col("_fill.polled_at").isNotNull() & (F.col("_fill.polled_at") <= deadline)
+    filled = F.col("_fill.polled_at").isNotNull() & (F.col("_fill.polled_at") <= _after(timeout))
     return per.select(
         "app_order_id",
         F.when(filled, F.lit("filled")).otherwise(F.lit("timed_out")).alias("outcome"),
         F.when(filled, money_text(F.col("_fill.order_average_traded_price"))).alias("fill_price"),
         F.when(filled, iso_seconds(F.col("_fill.last_update_datetime"))).alias("fill_time"),
+        "first_poll",
+    )
+
+
+def run_order_outcomes(events: DataFrame, folder: str, timeout: float = DEFAULT_TIMEOUT_SECONDS, delay: str = "2 minutes") -> DataFrame:
+    """Run an order-event stream into ``folder``; returns final outcomes, and open orders as they stand."""
+    timed = events.withColumn("_et", F.col("polled_at").cast("timestamp")).withWatermark("_et", delay)
+    _, watermark = run_updates(order_outcomes(timed, timeout), folder, "stream_order_outcomes")
+    closed = watermark_passed(watermark, _after(timeout))
+    outcomes = merge_updates(
+        events.sparkSession, folder, f"{OUTCOME_DDL}, first_poll timestamp_ntz", ["app_order_id"], F.to_date("first_poll"), closed
     )
+    return outcomes.drop("first_poll")
 
 
 # DuckDB statement of what a full replay returns, over views named after the tables.

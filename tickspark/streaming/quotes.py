@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.sources.quotes import stream_rows
+from tickspark.streaming.runner import merge_updates, run_updates, watermark_passed
 
 CANDLE_COLUMNS = ["exchange_instrument_id", "window_start", "open", "high", "low", "close", "ticks"]
 CANDLE_KEY = ["exchange_instrument_id", "window_start"]
@@ -52,68 +53,44 @@ def candles(ticks: DataFrame, seconds: int = 60, delay: str = "10 minutes") -> D
     )
 
 
-def append_finished(spark, live: DataFrame, watermark: str | None, bars_path: str, seconds: int = 60) -> None:
-    """Append candles whose window ended at or before ``watermark`` to the bar table, each once.
+def run_candles(ticks: DataFrame, folder: str, seconds: int = 60) -> DataFrame:
+    """Run the candles of a tick stream into ``folder``; returns finished and still open ones.
 
-    Windows already in the table are skipped, so rerunning after a restart
-    appends only windows finished since.
+    Candles whose window the watermark has passed are final and are appended once, by day; a later
+    run reads only the open ones again.
     """
-    from tickspark.plans.store import path_exists
+    spark = ticks.sparkSession
+    _, watermark = run_updates(candles(ticks, seconds), folder, "stream_ohlc")
+    ended = watermark_passed(watermark, F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds)))
+    return merge_updates(spark, folder, CANDLE_DDL, CANDLE_KEY, F.to_date("window_start"), ended).select(*CANDLE_COLUMNS)
 
-    if watermark is None:
-        return
-    cutoff = F.lit(watermark).cast("timestamp").cast("timestamp_ntz")  # UTC text to the session's wall clock
-    finished = live.filter(F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds)) <= cutoff)
-    if path_exists(spark, bars_path):
-        stored = spark.read.schema(CANDLE_DDL).parquet(bars_path).select(*CANDLE_KEY)
-        finished = finished.join(stored, CANDLE_KEY, "left_anti")
-    finished.select(*CANDLE_COLUMNS).write.mode("append").parquet(bars_path)
 
+def subscribed_spans(actions: DataFrame) -> DataFrame:
+    """One row per (segment, instrument) with ``spans``, the [start, end) times when its latest action is 'subscribe'.
 
-def subscription_intervals(actions: DataFrame) -> DataFrame:
-    """Per (segment, instrument): [start, end) spans over which the latest action (any client) holds.
-
-    Actions at one instant resolve to the greatest action_id. The last span of
-    an instrument is open (null end). The window runs over one instrument's
-    distinct action instants, which is small next to the tick volume.
+    Actions by any client count; those at one instant resolve to the greatest action_id. Only
+    changes between the two actions bound a span, so repeated subscriptions add nothing. The last
+    span may be open (null end).
     """
-    per_instant = actions.groupBy("exchange_segment", "exchange_instrument_id", "action_ts").agg(
-        F.max_by("action", "action_id").alias("action")
-    )
-    w = Window.partitionBy("exchange_segment", "exchange_instrument_id").orderBy("action_ts")
-    return per_instant.withColumn("_end", F.lead("action_ts").over(w)).select(
-        "exchange_segment", "exchange_instrument_id", F.col("action_ts").alias("_start"), "_end", "action"
-    )
-
+    key = ["exchange_segment", "exchange_instrument_id"]
+    per_instant = actions.groupBy(*key, "action_ts").agg((F.max_by("action", "action_id") == "subscribe").alias("_on"))
+    w = Window.partitionBy(*key).orderBy("action_ts")
+    changes = per_instant.withColumn("_before", F.lag("_on").over(w)).filter(~F.col("_on").eqNullSafe(F.col("_before")))
+    spans = changes.withColumn("_end", F.lead("action_ts").over(w)).filter("_on")
+    span = F.struct(F.col("action_ts").alias("start"), F.col("_end").alias("end"))
+    return spans.groupBy(*key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
-def _same_instrument(t: DataFrame, s: DataFrame):
-    return (t["exchange_segment"] == s["exchange_segment"]) & (t["exchange_instrument_id"] == s["exchange_instrument_id"])
 
+def subscribed_ticks(ticks: DataFrame, spans: DataFrame) -> DataFrame:
+    """Ticks within a span of their instrument (see :func:`subscribed_spans`), stream or batch.
 
-def subscribed_ticks(ticks: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Ticks whose instrument's latest action at the tick's time is 'subscribe' (stream or batch).
-
-    Closed spans are exploded into the days they touch and matched on
-    (segment, instrument, day) plus a range test, so a tick only meets that
-    day's spans; the single open span per instrument is matched on
-    (segment, instrument) alone. The two matches are disjoint in time.
+    One join with one row per instrument, so the ticks are decoded and matched once.
     """
-    subs = intervals.filter(F.col("action") == "subscribe")
-    closed = subs.filter(F.col("_end").isNotNull()).withColumn(
-        "_day", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end")))
-    )
-    open_spans = subs.filter(F.col("_end").isNull())
-    t = ticks.withColumn("_day", F.to_date("exchange_time"))
-    in_closed = t.join(
-        closed,
-        _same_instrument(t, closed) & (t["_day"] == closed["_day"]) & (t["exchange_time"] >= closed["_start"])
-        & (t["exchange_time"] < closed["_end"]),
-        "left_semi",
-    )
-    in_open = t.join(open_spans, _same_instrument(t, open_spans) & (t["exchange_time"] >= open_spans["_start"]), "left_semi")
-    cols = ["msg_id", "pos", "received_at", "message_code", "exchange_segment", "exchange_instrument_id", "price",
-            "exchange_time"]
-    return in_closed.select(*cols).unionByName(in_open.select(*cols))
+    time = F.col("exchange_time")
+    inside = F.exists("spans", lambda s: (s["start"] <= time) & (s["end"].isNull() | (time < s["end"])))
+    kept = ticks.join(spans, ["exchange_segment", "exchange_instrument_id"]).filter(inside)
+    return kept.select("msg_id", "pos", "received_at", "message_code", "exchange_segment", "exchange_instrument_id", "price",
+                       "exchange_time")
 
 
 # DuckDB statements of what a full replay returns (no tick arrives behind the watermark),

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.plans.store import list_children
+from tickspark.plans.store import commit_run, committed_runs, list_children, new_run_id
 from tickspark.schemas import TABLE_DDL
 from tickspark.sources.tables import table_path
 
@@ -56,19 +56,6 @@ def run_to_parquet(stream: DataFrame, folder: str, query_name: str, output_mode:
     return data
 
 
-def close_replay(emitted: DataFrame, twin: DataFrame, keys: list[str]) -> DataFrame:
-    """The final result of a replay: emitted rows, plus the batch twin for keys still open at the end.
-
-    In append mode a window (or an order's fill window) is emitted once the
-    watermark passes it; when a replay of a stored log ends, the last ones are
-    still open because no later event moves the watermark. They are decided
-    from all their input, as the batch twin does. Emitted rows are never
-    recomputed, so ticks the stream dropped as late stay dropped.
-    """
-    still_open = twin.join(emitted.select(*keys), keys, "left_anti")
-    return emitted.unionByName(still_open.select(*emitted.columns))
-
-
 def run_updates(stream: DataFrame, folder: str, query_name: str, trigger: dict | None = None) -> tuple[str, str | None]:
     """Run an aggregating ``stream`` in update mode; each micro-batch's changed rows go to their own folder.
 
@@ -96,11 +83,50 @@ def run_updates(stream: DataFrame, folder: str, query_name: str, trigger: dict |
     return updates, (progress.get("eventTime") or {}).get("watermark")
 
 
-def latest_rows(spark: SparkSession, updates: str, ddl: str, keys: list[str]) -> DataFrame:
-    """The latest version of every key across the update folders (greatest batch id wins)."""
-    if not list_children(spark, updates):
+def watermark_passed(watermark: str | None, moment: Column) -> Column:
+    """Whether the final watermark of a run (see :func:`run_updates`) has reached ``moment``, a zoneless time."""
+    if watermark is None:
+        return F.lit(False)
+    return moment <= F.lit(watermark).cast("timestamp").cast("timestamp_ntz")
+
+
+def merge_updates(spark: SparkSession, folder: str, ddl: str, keys: list[str], day: Column, finished: Column) -> DataFrame:
+    """Fold the updates written since the last merge into the results under ``folder``; returns all results.
+
+    A key's latest version counts. A ``finished`` one is final: it is written once, and updates that
+    still come for it are ignored. The others stay open and are read again by the next merge, along
+    with the new updates and the final keys of the same days, and nothing else. ``day`` must not
+    change between the versions of a key.
+    """
+    updates, results = os.path.join(folder, "updates"), os.path.join(folder, "results")
+    merges = sorted(committed_runs(spark, folder), key=lambda m: m["batch"])
+    last = merges[-1] if merges else {"batch": -1, "run_id": ""}
+    numbers = [int(n.removeprefix("batch_id=")) for n in list_children(spark, updates) if n.startswith("batch_id=")]
+    new = [n for n in numbers if n > last["batch"]]
+
+    def stored() -> DataFrame:
+        return spark.read.schema(f"{ddl}, run_id string, done boolean, day date").parquet(results)
+
+    if new:
+        rows = spark.read.schema(f"{ddl}, batch_id bigint").option("basePath", updates).parquet(
+            *[os.path.join(updates, f"batch_id={n}") for n in new])
+        columns = [c for c in rows.columns if c != "batch_id"]
+        if merges:
+            # One row for each day that the new updates touch.
+            days = [r[0] for r in rows.select(day).distinct().collect()]
+            final = stored().where(F.col("run_id").isin([m["run_id"] for m in merges]) & F.col("done") & F.col("day").isin(days))
+            rows = rows.join(final.select(*keys), keys, "left_anti")
+            still_open = stored().where((F.col("run_id") == last["run_id"]) & ~F.col("done"))
+            rows = rows.unionByName(still_open.select(*columns, F.lit(-1).cast("bigint").alias("batch_id")))
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), "batch_id").alias("_r"))
+        latest = latest.select(*keys, "_r.*").withColumns({"done": finished, "day": day})
+        run_id = new_run_id()
+        latest.repartitionByRange("done", "day", *keys).write.mode("errorifexists").partitionBy("done", "day").parquet(
+            os.path.join(results, f"run_id={run_id}"))
+        last = {"run_id": run_id, "batch": max(new)}
+        commit_run(spark, folder, run_id, last)
+        merges.append(last)
+    if not merges:
         return spark.createDataFrame([], ddl)
-    rows = spark.read.schema(ddl + ", batch_id bigint").parquet(updates)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_r"))
-    return latest.select(*keys, "_r.*")
+    final = F.col("run_id").isin([m["run_id"] for m in merges]) & F.col("done")
+    return stored().where(final | ((F.col("run_id") == last["run_id"]) & ~F.col("done"))).drop("run_id", "done", "day")
