@@ -16,6 +16,7 @@ from tickspark.operators import backtest as BT
 from tickspark.operators import bars as B
 from tickspark.operators import coverage as CV
 from tickspark.operators import execution as EX
+from tickspark.operators import feed_health as FH
 from tickspark.operators import instruments as I
 from tickspark.operators import integrity as G
 from tickspark.operators import option_chain as OC
@@ -23,10 +24,13 @@ from tickspark.operators import orders as O
 from tickspark.operators import positions as P
 from tickspark.operators import relational as R
 from tickspark.operators import reports as RM
+from tickspark.operators import round_trips as RT
 from tickspark.operators import statements as ST
 from tickspark.operators import ticks as TK
+from tickspark.operators import volatility as V
 from tickspark.plans import audit as AU
 from tickspark.plans import history as H
+from tickspark.plans import instrument_history as IH
 from tickspark.plans import master_load as ML
 from tickspark.plans import quote_load as QL
 from tickspark.plans import report_load as RL
@@ -120,6 +124,11 @@ def response_classify(spark: SparkSession, root: str) -> DataFrame:
     return Q.response_classify(Tables(spark, root).quote_log)
 
 
+def quote_feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Failures, delays and silences of each day; the log is decoded once into a narrow stored table."""
+    return FH.quote_feed_health(_cut(FH.response_delays(Tables(spark, root).quote_log)))
+
+
 # --- bars ----------------------------------------------------------------------------------------
 
 def option_bars_enrich(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +231,10 @@ def run_pnl(spark: SparkSession, root: str) -> DataFrame:
     return P.run_pnl(Tables(spark, root).positions)
 
 
+def trade_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    return RT.trade_round_trips(Tables(spark, root).positions)
+
+
 def stop_levels(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return P.stop_levels(t.positions, t.strategy_params)
@@ -425,12 +438,25 @@ def parameter_set_backtest(spark: SparkSession, root: str) -> DataFrame:
     return rows.unionByName(BT.sets_without_entry(sets, entries), allowMissingColumns=True)
 
 
-def backtest_report_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Drawdown, streaks, stop histogram and monthly profits of every stored parameter set."""
+def _parameter_set_days(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored parameter sets, and the profits of each (params_id) on the days that it traded."""
     t = Tables(spark, root)
     sets = _cut(BT.parameter_sets(t.strategy_params, t.strategies))
     exits = BT.leg_exits(*_backtest(spark, root, BT.legs_from_sets(sets)))
-    days = BT.report_days(exits).join(sets.select("strategy", "params_id"), "strategy").withColumn("report_id", F.col("params_id"))
+    return sets, BT.report_days(exits).join(sets.select("strategy", "params_id"), "strategy")
+
+
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every strategy's best parameter set of each month, judged by the month after."""
+    _, days = _parameter_set_days(spark, root)
+    owners = Tables(spark, root).strategy_params.select(F.col("id").alias("params_id"), "strategy_id")
+    return BT.walk_forward(_cut(days), owners)
+
+
+def backtest_report_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Drawdown, streaks, stop histogram and monthly profits of every stored parameter set."""
+    sets, days = _parameter_set_days(spark, root)
+    days = days.withColumn("report_id", F.col("params_id"))
     most = sets.select(F.col("params_id").alias("report_id"), (2 * F.size("starts")).alias("legs"))
     return RM.report_metrics(_cut(days), most).withColumnRenamed("report_id", "params_id")
 
@@ -496,6 +522,21 @@ def option_chain_history(spark: SparkSession, root: str, store: str | None = Non
     return OC.option_chain_history(listed)
 
 
+def option_volatility_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Implied volatility and delta of the stored history; bars of unlisted contracts go to ``unlisted_bars``."""
+    t, folder = Tables(spark, root), store or job_folder(spark, "option_volatility")
+    history = option_history_build(spark, root, os.path.join(folder, "history"))
+    listed, unlisted = OC.with_contract(history, I.listed_contracts(t.master_dumps, options_only=True, with_strike=True))
+    _set_aside(unlisted, folder, "unlisted_bars")
+    return V.option_volatility(V.with_spot(listed, Q.quote_parse(t.quote_log)))
+
+
+def instrument_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Trading terms of every instrument over time; a store is extended by the snapshots that it lacks."""
+    master = _cut(M.master_ingest(Tables(spark, root).master_dumps))
+    return IH.instrument_history_job(spark, master, store or job_folder(spark, "instrument_history"))
+
+
 def open_interest_levels(spark: SparkSession, root: str) -> DataFrame:
     return OC.open_interest_levels(_cut(option_chain_history(spark, root)))
 

@@ -298,6 +298,27 @@ def report_days(exits: DataFrame) -> DataFrame:
     )
 
 
+def walk_forward(days: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each month, every strategy's best parameter set of the month before, and what that choice then earned.
+
+    ``days`` has (params_id, date, profit), ``sets`` the strategy_id of each params_id. A set's result for a
+    month is the sum over its dates; of equal results the lowest params_id is chosen. Only the month
+    before decides, and a month counts if any set of the strategy has a result in it.
+    """
+    month = F.trunc("date", "month")
+    results = days.groupBy("params_id", month.alias("month")).agg(F.sum("profit").cast("bigint").alias("profit"))
+    results = results.join(sets.select("params_id", "strategy_id").distinct(), "params_id")
+    chosen = results.groupBy("strategy_id", F.add_months("month", 1).alias("month")).agg(
+        F.max_by(F.struct("params_id", "profit"), F.struct(F.col("profit"), -F.col("params_id"))).alias("_c"),
+        F.count(F.lit(1)).alias("candidates"),
+    )
+    best = results.groupBy("strategy_id", "month").agg(F.max("profit").alias("best_profit"))
+    picked = chosen.join(best, ["strategy_id", "month"]).select(
+        "strategy_id", "month", F.col("_c.params_id").alias("params_id"), F.col("_c.profit").alias("past_profit"), "best_profit", "candidates")
+    return picked.join(results, ["strategy_id", "month", "params_id"], "left").select(
+        "strategy_id", "month", "params_id", "past_profit", "profit", "best_profit", "candidates")
+
+
 def intraday_mtm(exits: DataFrame, entries: DataFrame, days: DataFrame, step_minutes: int = 1) -> DataFrame:
     """Best and worst combined mark-to-market of each day's legs, every ``step_minutes`` from entry to exit.
 

@@ -256,18 +256,20 @@ def id_description(dumps: DataFrame) -> DataFrame:
     )
 
 
-def listed_contracts(dumps: DataFrame, options_only: bool = False) -> DataFrame:
+def listed_contracts(dumps: DataFrame, options_only: bool = False, with_strike: bool = False) -> DataFrame:
     """Terms of each futures-and-options contract by its description (``contract``), which bars and fills name.
 
     Where several rows of the loaded master share a description, the latest snapshot wins, then the
-    lowest instrument id.
+    lowest instrument id; ``with_strike`` leaves out rows cut short before the strike.
     """
     m = master_ingest(dumps).filter((F.col("exchange_segment") == "NSEFO") & F.col("description").isNotNull())
     if options_only:
         m = m.filter(F.col("instrument_type") == 2)
+    if with_strike:
+        m = m.filter(F.col("strike_price").isNotNull())
     terms = F.struct(
         "exchange_instrument_id", F.col("name").alias("underlying"), F.to_date("contract_expiration").alias("expiry"),
-        F.col("strike_price").alias("strike"), option_type_label("option_type").alias("option_type"),
+        F.col("strike_price").alias("strike"), option_type_label("option_type").alias("option_type"), "underlying_instrument_id",
     )
     latest = F.struct("snapshot_date", -F.col("exchange_instrument_id"))
     return m.groupBy(F.col("description").alias("contract")).agg(F.max_by(terms, latest).alias("_t")).select("contract", "_t.*")
@@ -377,7 +379,7 @@ def listed_contracts_sql(options_only: bool = False) -> str:
     return f"""
 SELECT DISTINCT ON (description) description AS contract, exchange_instrument_id, name AS underlying,
        CAST(contract_expiration AS DATE) AS expiry, strike_price AS strike,
-       CASE option_type WHEN 3 THEN 'CE' WHEN 4 THEN 'PE' END AS option_type
+       CASE option_type WHEN 3 THEN 'CE' WHEN 4 THEN 'PE' END AS option_type, underlying_instrument_id
 FROM ({MASTER_INGEST_SQL})
 WHERE exchange_segment = 'NSEFO' AND description IS NOT NULL{" AND instrument_type = 2" if options_only else ""}
 ORDER BY description, snapshot_date DESC, exchange_instrument_id

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickspark.sources.reports import report_day_legs, report_summary_parse
 
@@ -15,9 +16,10 @@ DAY_LEG_DDL = (
 
 
 def report_ingest_job(spark: SparkSession, report_lines: DataFrame, store: str) -> DataFrame:
-    """Write ``day_legs``, ``settings`` and ``rejected`` under ``store``; returns the day-leg rows."""
+    """Write ``day_legs`` by month, ``settings`` and ``rejected`` under ``store``; returns the day-leg rows."""
     legs, rejected = report_day_legs(report_lines)
-    legs.write.mode("errorifexists").partitionBy("report_id").parquet(os.path.join(store, "day_legs"))
+    legs = legs.withColumn("month", F.trunc("date", "month")).repartitionByRange("month", "report_id", "date", "leg")
+    legs.write.mode("errorifexists").partitionBy("month").parquet(os.path.join(store, "day_legs"))
     report_summary_parse(report_lines).write.mode("errorifexists").parquet(os.path.join(store, "settings"))
     rejected.write.mode("errorifexists").parquet(os.path.join(store, "rejected"))
     return spark.read.schema(DAY_LEG_DDL).parquet(os.path.join(store, "day_legs")).select(
