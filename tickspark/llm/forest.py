@@ -15,8 +15,12 @@ from tickspark.llm.storage import stored
 from tickspark.session import ship_package
 from tickspark.sources.tables import table_path
 
-#: Trees, vectors of a leaf, and the share of all trees' leaves that one search opens. A share keeps recall alike at every size, also where vectors spread evenly in all directions and no plane separates them well; there, two trees find as much as more trees do with as many comparisons.
-TREES, LEAF, OPENED = 2, 256, 0.36
+#: Trees, and vectors of a leaf.
+TREES, LEAF = 2, 256
+#: Share of the nearest vectors that searches are meant to find, and the searches that are tried beforehand to see how many leaves this takes.
+RECALL, TRIALS = 0.95, 150
+#: Part of those leaves that a first look opens, to learn which scores can still be among the best.
+FIRST = 0.2
 #: Vectors that the trees' planes are fitted to at most; every vector is put in a leaf of each tree.
 SAMPLE = 100_000
 #: Levels of a branch, whose leaves are compared in one place; its vectors and searches in one place at most.
@@ -77,6 +81,29 @@ class Forest:
         return found
 
 
+def leaves_to_open(forest: Forest, vectors: np.ndarray, k: int, recall: float = RECALL, trials: int = TRIALS) -> int:
+    """How many leaves a search must open to find the share ``recall`` of its ``k`` nearest, tried on ``vectors``.
+
+    The trials compare some of the vectors with all of them, so the answer follows how well planes
+    separate these data: few leaves where vectors form groups, most where they spread evenly.
+    """
+    inner, every = forest.cuts.shape[1], forest.trees * (forest.cuts.shape[1] + 1)
+    leaves = forest.leaves(vectors) - inner
+    when = []
+    for own in np.random.default_rng(5).choice(len(vectors), min(trials, len(vectors)), replace=False).tolist():
+        vector = np.append(vectors[own, :-1], 0).astype(np.float32)
+        scores = vectors @ vector
+        scores[own] = -np.inf
+        best = np.argpartition(-scores, min(k, len(scores) - 1))[:k]
+        best = best[scores[best] > -np.inf]
+        place = np.zeros((forest.trees, inner + 1), np.int64)
+        for n, (tree, node) in enumerate(forest.search(vector, every)):
+            place[tree, node - inner] = n + 1
+        when.append(place[np.arange(forest.trees), leaves[best]].min(axis=1))
+    opened = np.sort(np.concatenate(when))
+    return int(opened[math.ceil(recall * len(opened)) - 1]) if len(opened) else every
+
+
 def usable(vector: Column) -> Column:
     """Vectors without null or non-finite parts that are not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -87,9 +114,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _best(rows: np.ndarray, leaves: np.ndarray, vectors: np.ndarray, opened: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best(rows: np.ndarray, leaves: np.ndarray, vectors: np.ndarray, opened: list[np.ndarray], k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(vector, row, score) of the ``k`` best ``rows`` for each of ``vectors`` in the leaves it opens, ties included.
 
+    Rows that score less than the vector's ``floor`` are left out.
+
     Products of whole leaves choose the rows; their scores are then summed one by one, so that
     a pair has the same score wherever it is found.
     """
@@ -99,13 +128,13 @@ def _best(rows: np.ndarray, leaves: np.ndarray, vectors: np.ndarray, opened: lis
     for leaf in np.unique(leaves):
         asking, own = which[wanted == leaf], np.flatnonzero(leaves == leaf)
         scores[np.ix_(asking, own)] = vectors[asking] @ rows[own].T
-    least = np.partition(scores, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(vectors), -np.inf)
+    least = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k] if len(rows) > k else -np.inf)
     room = 1e-12 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(rows, axis=1).max()
     vector, row = np.nonzero((scores >= (least - room)[:, None]) & (scores > -np.inf))
     return vector, row, (rows[row] * vectors[vector]).sum(1)
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 20, opened: float = OPENED) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products found for each query.
 
     ``vectors`` has (vec_id, embedding), all of one dimension; ``queries`` picks those to search
@@ -114,6 +143,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, opened: float = OP
     null or non-finite part) take no part. Equal vectors are indexed once with as many of their
     smallest ids as a result can hold. Vectors get one more part that makes them equally long,
     so that the largest inner product is the smallest distance, which the trees' planes follow.
+
+    Each search is sent out twice. First it opens the nearest few of its leaves; the score of the
+    last of the ``k`` best found there goes with it when it opens all of them. So what comes back
+    follows the number of searches, though comparisons grow with searches times opened leaves.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -134,10 +167,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, opened: float = OP
         return np.column_stack([rows, more]).astype(np.float32)
 
     depth = max(0, math.ceil(math.log2(min(total / LEAF, len(sample) / 8))))
-    forest = spark.sparkContext.broadcast(Forest(level(sample), depth))
+    trees = Forest(level(sample), depth)
+    wanted = leaves_to_open(trees, level(sample), k, recall)
+    forest = spark.sparkContext.broadcast(trees)
     levels = min(depth, LEVELS)
     chunks = math.ceil(total / 2 ** (depth - levels) / CHUNK)
-    wanted = max(TREES, math.ceil(opened * TREES * 2**depth))
     asked = good.where(queries).dropDuplicates(["vec_id"])
     parts = math.ceil(max(1, asked.count()) / SEARCHES)
 
@@ -153,45 +187,65 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, opened: float = OP
                         names=["tree", "part", "branch", "chunk", "leaf", "ids", "embedding"],
                     )
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = _matrix(batch.column(1))
-            for start in range(0, len(rows), 64):
-                at = []
-                for n, vector in enumerate(rows[start : start + 64], start):
-                    branches: dict[tuple[int, int], list[int]] = {}
-                    for tree, node in forest.value.search(np.append(vector, 0).astype(np.float32), wanted):
-                        leaf = node - (2**depth - 1)
-                        branches.setdefault((tree, leaf >> levels), []).append(leaf)
-                    at += [(n, tree, branch, chunk, own) for (tree, branch), own in branches.items() for chunk in range(chunks)]
-                which, tree, branch, chunk, leaves = zip(*at, strict=True)
-                which = pa.array(which, pa.int64())
-                part = pa.array(batch.column(0).take(which).to_numpy() // 7 % parts, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tree, pa.int32()), part, pa.array(branch, pa.int64()), pa.array(chunk, pa.int32()), pa.array(leaves, pa.list_(pa.int64())), batch.column(0).take(which), batch.column(1).take(which)],
-                    names=["tree", "part", "branch", "chunk", "leaves", "query_id", "query"],
-                )
+    def look(leaves_opened: int):
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = _matrix(batch.column(1))
+                for start in range(0, len(rows), 64):
+                    at = []
+                    for n, vector in enumerate(rows[start : start + 64], start):
+                        branches: dict[tuple[int, int], list[int]] = {}
+                        for tree, node in forest.value.search(np.append(vector, 0).astype(np.float32), leaves_opened):
+                            leaf = node - (2**depth - 1)
+                            branches.setdefault((tree, leaf >> levels), []).append(leaf)
+                        at += [(n, tree, branch, chunk, own) for (tree, branch), own in branches.items() for chunk in range(chunks)]
+                    which, tree, branch, chunk, leaves = zip(*at, strict=True)
+                    which = pa.array(which, pa.int64())
+                    part = pa.array(batch.column(0).take(which).to_numpy() // 7 % parts, pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(tree, pa.int32()), part, pa.array(branch, pa.int64()), pa.array(chunk, pa.int32()), pa.array(leaves, pa.list_(pa.int64())), *(x.take(which) for x in batch.columns)],
+                        names=["tree", "part", "branch", "chunk", "leaves", "query_id", "query", "floor"],
+                    )
 
-    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        return send
+
+    def found_in(asked: pa.Table, held: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """The searches' ids, and which search found which row with what score, some searches at a time."""
         if len(asked) and len(held):
             rows, leaves = _matrix(held.column("embedding").combine_chunks()), held.column("leaf").to_numpy()
-            ids = held.column("ids").combine_chunks()
-            first, every = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
             for start in range(0, len(asked), BLOCK):
                 own = asked.slice(start, BLOCK)
                 opened = [np.array(x) for x in own.column("leaves").to_pylist()]
-                vector, row, score = _best(rows, leaves, _matrix(own.column("query").combine_chunks()), opened, k + 1)
-                copies = first[row + 1] - first[row]
-                place = np.arange(copies.sum()) + np.repeat(first[row] - np.cumsum(copies) + copies, copies)
-                found.append((np.repeat(own.column("query_id").to_numpy()[vector], copies), every[place], np.repeat(score, copies)))
+                yield own.column("query_id").to_numpy(), *_best(rows, leaves, _matrix(own.column("query").combine_chunks()), opened, k + 1, own.column("floor").to_numpy())
+
+    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        ids = held.column("ids").combine_chunks()
+        first, every = np.append(0, np.cumsum(ids.value_lengths().to_numpy())), ids.flatten().to_numpy()
+        for queries, vector, row, score in found_in(asked, held):
+            copies = first[row + 1] - first[row]
+            place = np.arange(copies.sum()) + np.repeat(first[row] - np.cumsum(copies) + copies, copies)
+            found.append((np.repeat(queries[vector], copies), every[place], np.repeat(score, copies)))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
+    def best_scores(asked: pa.Table, held: pa.Table) -> pa.Table:
+        found = [(int(queries[n]), score[vector == n].tolist()) for queries, vector, _, score in found_in(asked, held) for n in np.unique(vector)]
+        return pa.table({"query_id": pa.array([x for x, _ in found], pa.int64()), "scores": pa.array([x for _, x in found], pa.list_(pa.float64()))})
+
     keys = ["tree", "part", "branch", "chunk"]
     places = "tree int, part int, branch long, chunk int"
     held = distinct.select(F.abs(F.col("same") % 1_000_003), "embedding", "ids").mapInArrow(index, f"{places}, leaf long, ids array<long>, embedding {kind}")
-    asked = asked.mapInArrow(look, f"{places}, leaves array<long>, query_id long, query {kind}")
-    results = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
+
+    def search(asked: DataFrame, leaves_opened: int, function, schema: str) -> DataFrame:
+        sent = asked.mapInArrow(look(leaves_opened), f"{places}, leaves array<long>, query_id long, query {kind}, floor double")
+        return sent.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(function, schema)
+
+    # Equal scores count once, so the floor is never too high.
+    seen = search(asked.select("vec_id", "embedding", F.lit(float("-inf"))), max(TREES, math.ceil(FIRST * wanted)), best_scores, "query_id long, scores array<double>")
+    scores = F.sort_array(F.array_distinct(F.flatten(F.collect_list("scores"))), asc=False)
+    floors = seen.groupBy("query_id").agg(F.get(scores, F.lit(k)).alias("floor"))
+    known = asked.join(floors, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "embedding", F.coalesce("floor", F.lit(float("-inf"))))
+    results = search(known, wanted, compare, "query_id long, vec_id long, score double")
     # A pair found in several trees has one score, so its repeats stand next to each other.
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = results.where("query_id != vec_id").withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
