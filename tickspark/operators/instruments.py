@@ -8,6 +8,8 @@ runtime size is under the broadcast threshold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,30 +168,19 @@ def live_derivatives(dumps: DataFrame, as_of=None) -> DataFrame:
 WATCHLIST_SUFFIXES = ("TEX", "PHARM", "BANK")
 
 
-def default_watchlist(dumps: DataFrame) -> DataFrame:
-    """Every cash-segment name ending in TEX, PHARM or BANK (exact case)."""
-    cm = master_rows(dumps, cash_series_filter=False).filter(F.col("exchange_segment") == "NSECM")
-    cond = None
-    for s in WATCHLIST_SUFFIXES:
-        c = F.col("name").endswith(s)
-        cond = c if cond is None else cond | c
-    return cm.filter(cond).select(F.col("name").alias("watch_name")).distinct()
+def on_watchlist(equities: DataFrame, watchlist=None) -> DataFrame:
+    """Equities whose name is watched: a list of names, a DataFrame with column ``watch_name``, or by default names ending in TEX, PHARM or BANK (exact case)."""
+    if isinstance(watchlist, DataFrame):
+        return equities.join(watchlist, equities["name"] == watchlist["watch_name"], "left_semi")
+    if watchlist is not None:
+        return equities.filter(F.col("name").isin(list(watchlist)))
+    return equities.filter(reduce(lambda a, b: a | b, [F.col("name").endswith(s) for s in WATCHLIST_SUFFIXES]))
 
 
 def equity_watchlist(dumps: DataFrame, watchlist=None) -> DataFrame:
-    """Watch-listed cash equities (type 8, series EQ or BE) of every snapshot, distinct rows.
-
-    ``watchlist`` is a list of names or a DataFrame with column ``watch_name``;
-    by default the names are derived from the master itself.
-    """
+    """Watch-listed cash equities (type 8, series EQ or BE) of every snapshot, distinct rows (see :func:`on_watchlist`)."""
     eq = master_rows(dumps).filter((F.col("instrument_type") == 8) & F.col("series").isin("EQ", "BE"))
-    if watchlist is None:
-        watchlist = default_watchlist(dumps)
-    if isinstance(watchlist, DataFrame):
-        eq = eq.join(watchlist, eq["name"] == watchlist["watch_name"], "left_semi")
-    else:
-        eq = eq.filter(F.col("name").isin(list(watchlist)))
-    return eq.select(*UNIVERSE_COLUMNS).distinct()
+    return on_watchlist(eq, watchlist).select(*UNIVERSE_COLUMNS).distinct()
 
 
 def instrument_search(dumps: DataFrame, text: str = "nifty24f", as_of=None) -> DataFrame:

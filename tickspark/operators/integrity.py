@@ -234,47 +234,40 @@ def strategy_scorecard(strategies: DataFrame, subscribers: DataFrame, runs: Data
     )
 
 
-def audit_findings(tables: dict[str, tuple[DataFrame, list[str]]], orphan_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Integrity findings per (table, check) and the offending rows behind them.
+def offending_rows(tables: dict[str, tuple[DataFrame, list[str]]], orphan_rows: DataFrame) -> DataFrame:
+    """(table_name, check, row, copies): the rows that break a rule, as JSON text, each different row once per rule.
 
-    ``tables`` maps a name to (DataFrame, key columns). Checks: ``rows``,
-    ``repeated_rows`` (rows minus distinct rows), ``key_repeats`` (rows whose
-    non-null key occurs more than once) and ``orphans`` (from ``orphan_rows``,
-    counted under the child table). Offending rows are returned as JSON text.
+    ``tables`` maps a name to (DataFrame, key columns). Rules: ``repeated_rows`` (the whole row occurs
+    more than once), ``key_repeats`` (its non-null key does) and ``orphans`` (``orphan_rows``, under the
+    child table). Both repeat rules rest on one grouping of a table's rows.
     """
-    findings, offenders = [], []
+    found = []
     for name, (df, keys) in tables.items():
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        rows_v = counted.agg(
-            F.sum("_n").alias("rows"), (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows")
-        )
-        findings.append(rows_v.select(F.lit(name).alias("table_name"), F.lit("rows").alias("check"),
-                                      F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("value")))
-        findings.append(rows_v.select(F.lit(name).alias("table_name"), F.lit("repeated_rows").alias("check"),
-                                      F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("bigint").alias("value")))
-        offenders.append(counted.filter(F.col("_n") > 1).select(
-            F.lit(name).alias("table_name"), F.lit("repeated_rows").alias("check"),
-            F.to_json(F.struct(*df.columns)).alias("row")))
+        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         non_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        key_counts = df.filter(non_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_kn"))
-        repeated_keys = key_counts.filter(F.col("_kn") > 1)
-        kr = repeated_keys.agg(F.coalesce(F.sum("_kn"), F.lit(0)).cast("bigint").alias("value"))
-        findings.append(kr.select(F.lit(name).alias("table_name"), F.lit("key_repeats").alias("check"), "value"))
-        keyed = df.join(repeated_keys.select(*keys), keys, "left_semi")
-        offenders.append(keyed.select(F.lit(name).alias("table_name"), F.lit("key_repeats").alias("check"),
-                                      F.to_json(F.struct(*df.columns)).alias("row")))
-    children = orphan_rows.groupBy(F.col("child_table").alias("table_name")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("value")
-    )
-    child_names = [r for r in ("strategy_params", "subscribers", "positions") if r in tables]
-    base = tables[child_names[0]][0].sparkSession.createDataFrame([(n,) for n in child_names], "table_name string")
-    orphan_counts = base.join(children, "table_name", "left").select(
-        "table_name", F.lit("orphans").alias("check"), F.coalesce("value", F.lit(0)).cast("bigint").alias("value")
-    )
-    findings.append(orphan_counts)
-    offenders.append(orphan_rows.select(F.col("child_table").alias("table_name"), F.lit("orphans").alias("check"),
-                                        F.to_json(F.struct(*orphan_rows.columns)).alias("row")))
-    return reduce(DataFrame.unionByName, findings), reduce(DataFrame.unionByName, offenders)
+        repeated = counted.filter(non_null).groupBy(*keys).agg(F.sum("copies").alias("_kn")).filter(F.col("_kn") > 1)
+        judged = counted.join(repeated, keys, "left").withColumn("check", F.explode(F.array_compact(F.array(
+            F.when(F.col("copies") > 1, F.lit("repeated_rows")), F.when(F.col("_kn").isNotNull(), F.lit("key_repeats"))))))
+        found.append(judged.select(F.lit(name).alias("table_name"), "check", F.to_json(F.struct(*df.columns)).alias("row"), "copies"))
+    found.append(orphan_rows.select(F.col("child_table").alias("table_name"), F.lit("orphans").alias("check"),
+                                    F.to_json(F.struct(*orphan_rows.columns)).alias("row"), F.lit(1).cast("bigint").alias("copies")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def audit_findings(tables: dict[str, tuple[DataFrame, list[str]]], offenders: DataFrame) -> DataFrame:
+    """(table_name, check, value) of every table and rule, with 0 where nothing was found.
+
+    Checks: ``rows``; ``repeated_rows`` (rows minus distinct rows), ``key_repeats`` (rows whose key occurs more
+    than once) and ``orphans``, all from the stored :func:`offending_rows`.
+    """
+    checks = [(t, c) for t in tables for c in ("repeated_rows", "key_repeats")]
+    checks += [(t, "orphans") for t in ("strategy_params", "subscribers", "positions") if t in tables]
+    expected = offenders.sparkSession.createDataFrame(checks, "table_name string, check string")
+    surplus = F.col("copies") - (F.col("check") == "repeated_rows").cast("bigint")
+    values = offenders.groupBy("table_name", "check").agg(F.sum(surplus).alias("value"))
+    found = expected.join(values, ["table_name", "check"], "left").select("table_name", "check", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"))
+    rows = table_counts({name: df for name, (df, _) in tables.items()})
+    return rows.select("table_name", F.lit("rows").alias("check"), F.col("rows").alias("value")).unionByName(found)
 
 
 # DuckDB statements of what these queries return, over views named after the tables.

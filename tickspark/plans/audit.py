@@ -6,13 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from tickspark.operators.integrity import audit_findings, fk_orphans
+from tickspark.operators.integrity import audit_findings, fk_orphans, offending_rows
+from tickspark.plans.store import overwrite_partitions
 
 
-def integrity_frames(tables) -> tuple[DataFrame, DataFrame]:
-    """Findings and offending rows for the market-data and subscription tables of ``tables``."""
-    keyed = {
+def keyed_tables(tables) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The market-data and subscription tables under audit, with their keys."""
+    return {
         "option_bars": (tables.option_bars, ["name", "datetime"]),
         "positions": (tables.positions, ["id"]),
         "subscribers": (tables.subscribers, ["id"]),
@@ -20,21 +22,21 @@ def integrity_frames(tables) -> tuple[DataFrame, DataFrame]:
         "strategy_params": (tables.strategy_params, ["id"]),
         "order_events": (tables.order_events, ["event_id"]),
     }
-    orphan_rows = fk_orphans(tables.strategies, tables.strategy_params, tables.subscribers, tables.positions,
-                             tables.order_events)
-    return audit_findings(keyed, orphan_rows)
 
 
 def table_integrity_audit_job(spark: SparkSession, tables, store: str, audit_date) -> DataFrame:
-    """Write findings (with ``audit_date``) and offending rows per check; returns the findings."""
-    findings, offenders = integrity_frames(tables)
+    """Write offending rows per check, then the findings that follow from them (with ``audit_date``); returns the findings."""
+    keyed = keyed_tables(tables)
     day = F.lit(audit_date).cast("date")
-    findings.withColumn("audit_date", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("audit_date").parquet(os.path.join(store, "findings"))
-    offenders.withColumn("audit_date", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("audit_date", "check").parquet(os.path.join(store, "offending_rows"))
-    stored = spark.read.parquet(os.path.join(store, "findings"))
-    return stored.filter(F.col("audit_date") == day).select("table_name", "check", "value")
+    orphans = fk_orphans(tables.strategies, tables.strategy_params, tables.subscribers, tables.positions, tables.order_events)
+
+    def write(rows: DataFrame, name: str, by: list[str]) -> DataFrame:
+        path = os.path.join(store, name)
+        overwrite_partitions(rows.withColumn("audit_date", day), path, by)
+        return spark.read.schema(StructType([*rows.schema, StructField("audit_date", DateType())])).parquet(path).filter(F.col("audit_date") == day)
+
+    offenders = write(offending_rows(keyed, orphans), "offending_rows", ["audit_date", "check"])
+    return write(audit_findings(keyed, offenders), "findings", ["audit_date"]).select("table_name", "check", "value")
 
 
 # DuckDB statement of the findings, over views named after the tables.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.operators import bars as B
-from tickspark.operators.instruments import default_watchlist, horizon_filter
+from tickspark.operators.instruments import on_watchlist, horizon_filter
 from tickspark.schemas import UNIVERSE_COLUMNS
 from tickspark.sources.master import master_ingest
 
@@ -51,13 +51,7 @@ def instrument_universe(
     part_a = horizon_filter(B.ladder_filter(live, ladder, ladder_rows), whole_days=True).select(*UNIVERSE_COLUMNS)
 
     eq = master.filter((F.col("instrument_type") == 8) & F.col("series").isin("EQ", "BE"))
-    if watchlist is None:
-        watchlist = default_watchlist(dumps)
-    if isinstance(watchlist, DataFrame):
-        eq = eq.join(watchlist, eq["name"] == watchlist["watch_name"], "left_semi")
-    else:
-        eq = eq.filter(F.col("name").isin(list(watchlist)))
-    part_b = eq.select(*UNIVERSE_COLUMNS)
+    part_b = on_watchlist(eq, watchlist).select(*UNIVERSE_COLUMNS)
     return part_a.unionByName(part_b).distinct()
 
 
