@@ -93,9 +93,17 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, blocked: tuple[str, ...] =
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", own).alias("verdict"), "bad_share")
 
 
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """(page_id, bad) for pages (page_id, html) with text: more than a tenth as many symbols as words is bad.
+
+    Scripts, styles, comments, tags and character references are no text. A page without words has no outcome.
+    """
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b[^>]*>.*?</\1>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    words, symbols = F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.regexp_count("text", F.lit(r"[#*$%&|<>]"))
+    return pages.select("page_id", text.alias("text")).select("page_id", F.when(words > 0, 10 * symbols > words).alias("bad"))
+
+
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Verdicts on the urls of all ``pages``; ``labels`` of the same id say which pages are poor or toxic."""
+    """Verdicts on the urls of all ``pages``; what the pages hold says which hosts are worth reading."""
     pages = spark.read.parquet(table_path(tables, "pages"))
-    labels = spark.read.parquet(table_path(tables, "labels"))
-    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    return judge_urls(pages, labels.select(F.col("doc_id").alias("page_id"), bad.alias("bad")))
+    return judge_urls(pages, page_outcomes(pages))

@@ -10,37 +10,45 @@ from tickspark.llm.storage import stored
 from tickspark.sources.tables import table_path
 
 
-def gather(cut: dict[tuple[int, int], dict[int, int]], free: list[int]) -> dict[tuple[int, int], int]:
-    """New shards for groups that lie in several, given as rows by shard.
+#: Rounds of moves at most, and rows of a group that are joined with it in one place.
+ROUNDS, PART = 8, 4096
 
-    The largest go first, each to the shard that has most of its rows among those with room for
-    all of it, then to the one with most room. ``free`` is each shard's room and is kept up to
-    date. What leaves makes room for others, so it goes on until nobody moves.
+
+def propagate_labels(votes: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """Move groups that lie in several shards to the one where most of their rows are.
+
+    ``votes`` has (link, chunk, shard, n): how many rows of a group each shard holds; shards beyond
+    the last of ``room`` stand for rows without a place yet. In each round a split group wants the
+    shard with most of its votes among those that can take all of it, then the one with most room.
+    A shard takes newcomers, in a fixed random order, while its rows stay within its room; what
+    they leave makes room for the next round. It ends when nobody moves.
     """
-    found: dict[tuple[int, int], int] = {}
-    while True:
-        before = len(found)
-        for group, held in sorted(cut.items(), key=lambda x: (-sum(x[1].values()), x[0])):
-            size = sum(held.values())
-            fits = [k for k, room in enumerate(free) if room + held.get(k, 0) >= size]
-            if group in found or not fits:
-                continue
-            found[group] = target = max(fits, key=lambda k: (held.get(k, 0), free[k]))
-            for k, n in held.items():
-                if k < len(free):
-                    free[k] += n
-            free[target] -= size
-        if len(found) == before:
-            return found
+    votes = stored(votes, "sharding-votes")
+    for _ in range(rounds):
+        held = dict(votes.groupBy("shard").agg(F.sum("n")).collect())  # one row for each shard
+        free = F.array(*[F.lit(x - held.get(k, 0)).cast("long") for k, x in enumerate(room)])
+        groups = votes.groupBy("link", "chunk").agg(F.sum("n").alias("size"), F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("held"))
+        choices = F.transform(F.sequence(F.lit(0), F.lit(len(room) - 1)), lambda k: F.struct(
+            F.coalesce(F.try_element_at("held", k), F.lit(0)).cast("long").alias("votes"), F.get(free, k).alias("free"), k.alias("shard")))
+        asking = groups.where((F.size("held") > 1) | F.exists(F.map_keys("held"), lambda k: k >= len(room)))
+        asking = asking.withColumn("best", F.array_max(F.filter(choices, lambda x: x["free"] + x["votes"] >= F.col("size")))).where("best is not null")
+        asking = stored(asking.select("link", "chunk", F.col("best.shard").alias("wanted"), (F.col("size") - F.col("best.votes")).alias("need")), "sharding-asking")
+        taken = running_total(asking, ["wanted"], "need", ["link", "chunk"], "before").where(F.col("before") + F.col("need") <= F.get(free, F.col("wanted")))
+        taken = stored(taken.select("link", "chunk", "wanted"), "sharding-taken")
+        if taken.isEmpty():
+            break
+        moved = votes.join(taken, ["link", "chunk"], "left").groupBy("link", "chunk", F.coalesce("wanted", "shard").alias("shard"))
+        votes = stored(moved.agg(F.sum("n").alias("n")), "sharding-votes")
+    return votes
 
 
 def place_links(members: DataFrame, room: list[int]) -> DataFrame:
     """(row, shard) for ``members`` (row, link), so that as few links as possible lie in several shards.
 
     A link with more rows than a shard has places fills whole shards; its rest counts as a group
-    like any other. Groups fill one shard after another. Those on a border, at most one for each
-    shard, go to a shard with room for all of their rows where there is one. The few rows
-    after the last border have no result.
+    like any other. At first groups fill one shard after another, so only those on a border lie in
+    two; :func:`propagate_labels` then brings these together. Rows after the last border that find
+    no group's shard have no result.
     """
     shards, quota = len(room), min(room)
     if not quota:
@@ -48,21 +56,20 @@ def place_links(members: DataFrame, room: list[int]) -> DataFrame:
     ranked = running_total(members, ["link"], 1, ["row"], "rank")
     ranked = stored(ranked.select("row", "link", F.expr(f"rank div {quota}").alias("chunk"), F.expr(f"rank % {quota}").alias("place")), "sharding")
     groups = stored(ranked.groupBy("link", "chunk").agg(F.count("*").alias("size")).withColumn("full", F.col("size") == quota), "sharding")
-    n_full, total = groups.agg(F.count_if("full"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_full = groups.agg(F.count_if("full")).first()[0]
     start = F.col("start") + F.when(F.col("full"), 0).otherwise(n_full * quota)
     groups = stored(running_total(groups, ["full"], "size", ["link", "chunk"], "start").select("link", "chunk", "size", start.alias("start")), "sharding")
-    cut: dict[tuple[int, int], dict[int, int]] = {}
-    last = F.expr(f"(start + size - 1) div {quota}")
-    for link, chunk, size, at in groups.where((last > F.expr(f"start div {quota}")) | (last >= shards)).select("link", "chunk", "size", "start").collect():
-        border = (at // quota + 1) * quota
-        own = {at // quota: min(size, border - at), at // quota + 1: size - min(size, border - at)}
-        cut[link, chunk] = {k: n for k, n in own.items() if n}
-    moved = gather(cut, [x - min(max(total - k * quota, 0), quota) for k, x in enumerate(room)])
-    target = F.lit(None).cast("long")
-    for (link, chunk), shard in moved.items():
-        target = F.when((F.col("link") == link) & (F.col("chunk") == chunk), F.lit(shard).cast("long")).otherwise(target)
-    groups = groups.select("link", "chunk", "start", target.alias("target"))
-    placed = ranked.join(groups, ["link", "chunk"]).select("row", F.coalesce("target", F.expr(f"(start + place) div {quota}")).cast("int").alias("shard"))
+    end = F.col("start") + F.col("size")
+    first, last = F.expr(f"start div {quota}"), F.expr(f"(start + size - 1) div {quota}")
+    # A group is no larger than a shard, so it lies in two at most.
+    spans = groups.select("link", "chunk", F.explode(F.array_distinct(F.array(first, last))).alias("shard"), "start", end.alias("end"))
+    inside = F.least("end", (F.col("shard") + 1) * quota) - F.greatest("start", F.col("shard") * quota)
+    votes = propagate_labels(spans.select("link", "chunk", F.least("shard", F.lit(shards)).cast("int").alias("shard"), inside.alias("n")), room)
+    whole = votes.groupBy("link", "chunk").agg(F.min("shard").alias("target"), F.count("*").alias("parts"))
+    labels = groups.join(whole, ["link", "chunk"]).select(
+        "link", "chunk", "start", F.when(F.col("parts") == 1, F.col("target")).alias("target"), F.explode(F.sequence(F.lit(0), F.expr(f"(size - 1) div {PART}"))).alias("part"))
+    placed = ranked.withColumn("part", F.expr(f"place div {PART}")).join(labels, ["link", "chunk", "part"])
+    placed = placed.select("row", F.coalesce("target", F.expr(f"(start + place) div {quota}")).cast("int").alias("shard"))
     return stored(placed.where(F.col("shard") < shards), "sharding")
 
 
