@@ -126,15 +126,15 @@ def run_pnl(positions: DataFrame) -> DataFrame:
     )
 
 
-def entry_settings(positions: DataFrame, params: DataFrame) -> DataFrame:
-    """Priced entry fills with ``stop`` and ``target_level`` from their strategy's percent settings, and its ``end_time``.
+def entry_settings(positions: DataFrame, params: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
+    """Priced entry fills with ``stop`` and ``target_level`` from their strategy's percent settings, and its ``further`` ones.
 
     A sell's stop is above the price and its target below; a buy's the reverse.
     The settings are the strategy's parameter row with the lowest id.
     """
     entries = trimmed(positions).filter((F.col("condition_type") == "ENTRY") & F.col("traded_price").isNotNull())
     settings = params.groupBy("strategy_id").agg(
-        F.min_by(F.struct("stop_loss", "target", "end_time"), "id").alias("_s")
+        F.min_by(F.struct("stop_loss", "target", *further), "id").alias("_s")
     )
     sign = F.when(F.col("txn_type") == "S", F.lit(1)).otherwise(F.lit(-1))
     price = F.col("traded_price")
@@ -144,7 +144,7 @@ def entry_settings(positions: DataFrame, params: DataFrame) -> DataFrame:
         *positions.columns,
         F.round(stop, 2).cast("decimal(12,2)").alias("stop"),
         F.round(target, 2).cast("decimal(12,2)").alias("target_level"),
-        F.col("_s.end_time").alias("end_time"),
+        *[F.col(f"_s.{c}").alias(c) for c in further],
     )
 
 

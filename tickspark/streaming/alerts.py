@@ -31,7 +31,7 @@ def stop_watches(positions: DataFrame, params: DataFrame, contracts: DataFrame)
     A fill stored twice counts once. ``exit_at`` is the earliest later fill of the same strategy, broker,
     run and instrument on the other side; from then on the entry is no longer watched.
     """
-    entries = entry_settings(positions, params)
+    entries = entry_settings(positions, params, ("end_time",))
     paper = F.when(F.col("order_id").isNull(), F.col("id"))
     entries = entries.groupBy(F.col("order_id").alias("_order"), paper.alias("_paper")).agg(
         F.min_by(F.struct(*entries.columns), "id").alias("_e")
