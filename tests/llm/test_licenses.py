@@ -41,5 +41,12 @@ def test_usual_headings_make_no_difference(spark, name):
     assert found(spark, [f"{x}{body}" for x in HEADINGS]) == [name] * len(HEADINGS)
 
 
+def test_any_number_of_copyright_lines(spark):
+    body = (FOLDER / "MIT.txt").read_text()
+    body = body[body.index("holders>") + len("holders>") :].strip()
+    holders = "".join(f"Copyright Contributor {k}\n" for k in range(20_000))
+    assert found(spark, [f"MIT License\n\n{holders}\n{body}"]) == ["MIT"]
+
+
 def test_a_heading_alone_is_no_license(spark):
     assert found(spark, ["MIT License", "Copyright Example Foundation\nAll rights reserved.", "The MIT License (MIT)\n\nSome other text."]) == [None] * 3

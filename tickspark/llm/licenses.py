@@ -29,7 +29,7 @@ SPELLINGS = (
 #: A line that only names the licence, such as "The MIT License (MIT)".
 _TITLE = r"(?:the )?(?:mit|isc|zlib|expat|0?bsd|new|modified|revised|simplified|original|zero|two|three|[023]|apache|mozilla|gnu)\b[ /-]?(?:[\w./-]+ ){0,4}licen[cs]e[ ,]*(?:\([^)\n]*\)|v(?:ersion)? ?\d[^\n]{0,30})?"
 #: Titles, copyright lines and the like above a licence's first sentence.
-HEAD = rf"\A(?:[^\p{{L}}\p{{N}}©(]*+(?:\(?{_TITLE}|version \d[^\n]{{0,30}}|(?:copyright\b|\(c\)|©)[^\n]*+|all rights reserved)[^\p{{L}}\p{{N}}\n]*+(?:\n|\z)){{1,20}}"
+HEAD = rf"\A(?:[^\p{{L}}\p{{N}}©(]*+(?:\(?{_TITLE}|version \d[^\n]{{0,30}}|(?:copyright\b|\(c\)|©)[^\n]*+|all rights reserved)[^\p{{L}}\p{{N}}\n]*+(?:\n|\z))++"
 #: Every known text has one of these, whichever spelling it uses; texts without any need no digest.
 MARKS = r"(?i)licen[cs]|permission|warrant"
 
