@@ -63,12 +63,12 @@ def candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def scan_secrets(docs: DataFrame, repository: str, owner: str, repositories: int = 10, owners: int = 5) -> DataFrame:
+def scan_secrets(docs: DataFrame, repository: str, owner: str, times: float = 3.0) -> DataFrame:
     """Secrets of every row of ``docs`` (doc_id, text and the two columns named).
 
-    Equal secrets are counted over the whole corpus. One that at least ``repositories``
-    repositories and ``owners`` owners hold is a widely copied example, any other is taken
-    for live. Returns doc_id, row_key, n_assign, n_access, n_hex, base_sha256 (of the base
+    Equal secrets are counted over the whole corpus. One that has at least ``times`` as many
+    repositories, and as many owners, as the median secret is a widely copied example, any
+    other is taken for live. Returns doc_id, row_key, n_assign, n_access, n_hex, base_sha256 (of the base
     kinds' "kind:start:end", comma-joined), spans (with the further kinds where live),
     n_live, n_example and ``live``: the places of live secrets. A null text is empty; a null
     repository or owner counts as none. Repeated rows stay.
@@ -81,9 +81,12 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, repositories: int
     found = stored(candidates(docs).withColumn("row", F.monotonically_increasing_id()), "secrets")
     each = found.where(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("at"))
     holders = each.select(F.col("at.secret").alias("secret"), "repository", "owner").distinct()
-    shared = holders.groupBy("secret").agg(F.countDistinct("repository").alias("n_repositories"), F.countDistinct("owner").alias("n_owners"))
-    common = (F.col("n_repositories") >= repositories) & (F.col("n_owners") >= owners)
-    judged = each.select("row", F.col("at.secret").alias("secret"), "at").join(shared.select("secret", common.alias("example")), "secret")
+    shared = stored(holders.groupBy("secret").agg(F.countDistinct("repository").alias("n_repositories"), F.countDistinct("owner").alias("n_owners")), "secrets")
+    usual = shared.agg(*[F.greatest(F.percentile_approx(x, 0.5), F.lit(1)).alias(x) for x in ("n_repositories", "n_owners")]).first()
+    common = (F.col("n_repositories") >= times * usual["n_repositories"]) & (F.col("n_owners") >= times * usual["n_owners"])
+    # Few secrets are examples, so only those are joined; a secret that very many rows hold needs no task of its own.
+    examples = shared.where(common).select("secret", F.lit(True).alias("example"))
+    judged = each.select("row", F.col("at.secret").alias("secret"), "at").join(examples, "secret", "left").withColumn("example", F.col("example").isNotNull())
     rows = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("at.start", "at.end", "at.kind", "example"))).alias("judged"),
     )
