@@ -1,22 +1,24 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-Words are customers of restaurants. There is one restaurant for each word that can come
-before, and all of them order new dishes from one parent restaurant, which draws from all
-known words and one more alike. A customer joins a table that has its dish or opens a new one,
-which sends a customer to the parent. The customers are seated several times, each time given
-the parent's probabilities and the restaurants' sizes of the time before, and predictions are
-averaged over these samples.
-
-Restaurants grow with the texts: pairs of words, words and contexts are tables, and a sample is
-two joins and their sums. Only totals over all words come to the driver.
+Words are customers of restaurants. The word before tells which of 65,536 restaurants a word
+goes to; with more preceding words than that, some share one. All restaurants order new dishes
+from one parent, which draws from all known words and one more alike. A customer joins a table
+that has its dish or opens a new one, which sends a customer to the parent. The customers are
+seated several times, each time given the parent's probabilities and the restaurants' sizes of
+the time before, and predictions are averaged over these samples.
+
+All pairs with the same second word are counted and seated together, as arrays of a range of
+word hashes; a frequent word has no more pairs than there are restaurants. So a sample is one
+pass over the counts without a shuffle, and only one sum for each restaurant comes to the
+driver. Texts send their pairs to the ranges and get back sums for each text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,50 +29,137 @@ from tickspark.llm.words import blocks, mixed, span_hashes, split
 from tickspark.session import ship_package
 from tickspark.sources.tables import table_path
 
-#: Discount and strength of the context restaurants, then of their parent.
+#: Discount and strength of the restaurants, then of their parent.
 DISCOUNT, STRENGTH = (0.7, 0.7), (1.0, 1000.0)
 #: Samples thrown away at first, and samples that predictions are averaged over.
 BURN_IN, SAMPLES = 2, 3
+#: Restaurants; a preceding word's hash tells which is its own.
+RESTAURANTS = 1 << 16
+#: Bytes of text for each range of word hashes, and pairs gathered before they are summed.
+RANGE_BYTES, GATHERED = 32 << 20, 4 << 20
 #: The end of a text, counted as a word; it is also the word before a text's first.
 _END = np.uint64(0x5851F42D4C957F28)
+_CELLS = "range long, block long, word binary, pairs binary, context binary, n binary, places binary"
+
+
+class Pairs(NamedTuple):
+    """Pairs of words in the order of word and context: each word once, with its number of pairs."""
+
+    word: np.ndarray
+    pairs: np.ndarray
+    context: np.ndarray
+    n: np.ndarray
+
+
+class Sample(NamedTuple):
+    """What all ranges need to know of a sample."""
+
+    opening: np.ndarray  #: weight of a new table in each restaurant
+    fresh: float  #: weight of a new word in the parent
+    customers: int  #: customers of the parent
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(context, word, row) of all words and ends; a context is the hash of the word before."""
+    """(context, word, row) of all words and ends; a context is the restaurant of the word before."""
     words = split(texts, lower=True)
     row = np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
     inside = np.diff(row, append=len(texts)) == 0
     word = np.full(len(row), _END)
     word[inside] = span_hashes(words.data, words.start, words.end)
-    return np.append(_END, word[:-1]), word, row
+    return np.append(_END, word[:-1]) >> np.uint64(48), word, row
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between each two bounds as bytes."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _cells(docs: DataFrame, ranges: int, places: bool) -> DataFrame:
+    """The pairs of each block of texts, one row for each range of word hashes.
+
+    With ``places``, each use of a pair has its text's place in the block, and a row with a
+    negative range has the block's doc_ids and numbers of words.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at, texts in blocks(batch.column(1), 8 << 20):
+                for low in range(0, len(texts), 65536):
+                    own = texts.slice(low, 65536)
+                    context, word, row = _tokens(own)
+                    vocabulary, index = np.unique(word, return_inverse=True)
+                    uses = np.sort(index.astype(np.uint64) << np.uint64(32) | context << np.uint64(16) | row.astype(np.uint64))
+                    pair = uses >> np.uint64(16)
+                    first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+                    pair, first = pair[first], np.append(first, len(uses))
+                    pairs = np.bincount((pair >> np.uint64(16)).astype(np.int64), minlength=len(vocabulary))
+                    part = ((vocabulary >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                    part, words = np.unique(part, return_index=True)
+                    words = np.append(words, len(vocabulary))
+                    ends = np.append(0, np.cumsum(pairs))[words]
+                    where = _binary(uses.astype("<u2"), first[ends]) if places else pa.nulls(len(part), pa.binary())
+                    columns = [
+                        pa.array(part), pa.array(np.full(len(part), block)), _binary(vocabulary, words), _binary(pairs.astype("<u4"), words),
+                        _binary(pair.astype("<u2"), ends), _binary(np.diff(first).astype("<u4"), ends), where,
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    if places:
+                        ids = batch.column(0).slice(at + low, len(own))
+                        valid = ids.is_valid().to_numpy(zero_copy_only=False)
+                        head = [-1 - block, block, ids.fill_null(0).to_numpy().tobytes(), valid.tobytes(), None, np.bincount(row, minlength=len(own)).tobytes(), None]
+                        yield pa.RecordBatch.from_arrays([pa.array([x], column.type) for x, column in zip(head, columns, strict=True)], names=names)
+                    block += 1
+
+    names = [x.split()[0] for x in _CELLS.split(", ")]
+    return docs.select("doc_id", "text").mapInArrow(cut, _CELLS)
 
 
-def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mixed(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
+def _read(batch: pa.RecordBatch, k: int, kind: str = "<u4") -> Pairs:
+    return Pairs(*(np.frombuffer(batch.column(c)[k].as_buffer(), t) for c, t in zip(range(2, 6), ("<u8", "<u4", "<u2", kind), strict=True)))
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts equal keys together, and where each key starts in it."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    return order, np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+def merged(parts: list[Pairs]) -> Pairs:
+    """The sum of several counts."""
+    word, pairs, context, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    word, at = np.unique(word, return_inverse=True)
+    key = np.repeat(at.astype(np.uint64) << np.uint64(16), pairs) | context
+    order = np.argsort(key)
+    key = key[order]
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    key, n = key[starts], np.add.reduceat(n[order].astype(np.int64), starts)
+    return Pairs(word, np.bincount((key >> np.uint64(16)).astype(np.int64), minlength=len(word)), key.astype("<u2"), n)
 
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
-    """(context, word, n) for all pairs of words; ``n`` counts those in the texts to learn from."""
+def _pair_counts(docs: DataFrame, ranges: int) -> DataFrame:
+    """All pairs of words and how often they come, one row for each range of word hashes."""
+
+    def row(part: int, parts: list[Pairs]) -> pa.RecordBatch:
+        word, pairs, context, n = merged(parts)
+        values = [part, -1, word.tobytes(), pairs.astype("<u4").tobytes(), context.tobytes(), n.tobytes(), None]
+        types = [pa.int64()] * 2 + [pa.binary()] * 5
+        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(values, types, strict=True)], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, parts, size, limit = None, [], 0, GATHERED
         for batch in batches:
-            learned = ~batch.column(1).to_numpy(zero_copy_only=False)
-            for at, texts in blocks(batch.column(0), 8 << 20):
-                context, word, row = _tokens(texts)
-                order, starts = _grouped(_pair(context, word))
-                n = np.add.reduceat(learned[at + row[order]].astype(np.int64), starts)
-                first = order[starts]
-                yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)], names=["context", "word", "n"])
-
-    counted = docs.select("text", "held_out").mapInArrow(count, "context long, word long, n long")
-    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
+            for k, part in enumerate(batch.column(0).to_pylist()):
+                if part != last and parts:
+                    yield row(last, parts)
+                    parts, size, limit = [], 0, GATHERED
+                last = part
+                parts.append(_read(batch, k))
+                size += len(parts[-1].n)
+                if size > limit:
+                    parts = [merged(parts)]
+                    size = len(parts[0].n)
+                    limit = size + max(size, GATHERED)
+        if parts:
+            yield row(last, parts)
+
+    names = [x.split()[0] for x in _CELLS.split(", ")]
+    return _cells(docs, ranges, places=False).repartition(ranges, "range").sortWithinPartitions("range").mapInArrow(count, _CELLS)
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seed: np.ndarray) -> np.ndarray:
@@ -95,115 +184,90 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seed: np.n
     return tables
 
 
-def _pair_tables(context: np.ndarray, word: np.ndarray, n: np.ndarray, weight: np.ndarray, sample: int) -> np.ndarray:
-    """Tables of each pair in one sample; the same arguments always give the same tables, so they need not be stored."""
-    return seat(n, weight, DISCOUNT[0], mixed(_pair(context, word) + np.uint64(sample)))
+def seatings(counts: Pairs, samples: list[Sample]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """(tables of each pair, the parent's tables of each word, its probability there) in each sample.
+
+    A sample follows from those before, so it is drawn again, always alike, wherever it is
+    needed. One more than ``samples`` is drawn, up to the last; it has no probabilities yet.
+    """
+    index = np.repeat(np.arange(len(counts.word)), counts.pairs)
+    starts = np.append(0, np.cumsum(counts.pairs[:-1], dtype=np.int64))
+    many = np.flatnonzero(counts.n > 1)
+    context, index = counts.context[many], index[many]
+    seed = mixed((context.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + counts.word[index])
+    tables, above, chance = np.ones(len(counts.n), np.int64), np.ones(len(counts.word), np.int64), None
+    for k in range(BURN_IN + SAMPLES + 1):
+        if k:
+            tables = tables.copy()
+            tables[many] = seat(counts.n[many], samples[k - 1].opening[context] * chance[index], DISCOUNT[0], mixed(seed + np.uint64(k)))
+        customers = np.add.reduceat(tables, starts)
+        if k:
+            above = seat(customers, np.full(len(customers), samples[k - 1].fresh), DISCOUNT[1], mixed(counts.word + np.uint64(k)))
+        if k == len(samples):
+            yield tables, above, None
+            return
+        chance = (customers - DISCOUNT[1] * above + samples[k].fresh) / (STRENGTH[1] + samples[k].customers)
+        yield tables, above, chance
 
 
 class Restaurants:
-    """All restaurants over the samples so far.
+    """All restaurants: counts of pairs as a table, sizes as one number for each restaurant and sample."""
 
-    ``words`` has a word's probability in the parent and ``contexts`` the weight of a new table
-    in each restaurant, as columns ``p0``, ``p1``, ... and ``o0``, ``o1``, ... for the samples.
-    """
+    def __init__(self, counts: DataFrame):
+        self.counts, self.samples = counts, []
+        for _ in range(BURN_IN + SAMPLES + 1):
+            tables, above = self._sizes()
+            self.samples.append(Sample(STRENGTH[0] + DISCOUNT[0] * tables, (STRENGTH[1] + DISCOUNT[1] * above) / (self.known + 1), int(tables.sum())))
 
-    def __init__(self, pairs: DataFrame):
-        seen, once = F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)
-        self.pairs = pairs
-        words = stored(pairs.groupBy("word").agg(F.sum("n").alias("n"), once.alias("once"), seen.alias("customers")), "restaurants")
-        self.known, self.train = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-        contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("n"), once.alias("once"), seen.alias("tables")), "restaurants")
-        self._add(0, words.withColumn("tables", F.least("customers", F.lit(1))), contexts)
-        for sample in range(1, BURN_IN + SAMPLES + 1):
-            self._reseat(sample)
-
-    def _add(self, sample: int, words: DataFrame, contexts: DataFrame) -> None:
-        customers, tables = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
-        self.fresh = (STRENGTH[1] + DISCOUNT[1] * tables) / (self.known + 1)
-        parent = (F.col("customers") - DISCOUNT[1] * F.col("tables") + self.fresh) / (STRENGTH[1] + customers)
-        self.words = words.withColumn(f"p{sample}", parent).drop("customers", "tables")
-        self.contexts = contexts.withColumn(f"o{sample}", STRENGTH[0] + DISCOUNT[0] * F.col("tables")).drop("tables")
-
-    def _reseat(self, sample: int) -> None:
-        """Seat all customers again, given the sample before. A pair that comes once has one table in any sample."""
+    def _sizes(self) -> tuple[np.ndarray, int]:
+        """Draw the next sample: tables in each restaurant, and those of the parent."""
+        samples = self.samples
 
         def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((2, RESTAURANTS + 1), np.int64)  # the last place is the parent's
             for batch in batches:
-                context, word, n, weight = (x.to_numpy() for x in batch.columns)
-                if not len(n):
-                    continue
-                tables = _pair_tables(context, word, n, weight, sample)
-                for side, keys in enumerate((context, word)):
-                    order, starts = _grouped(keys)
-                    sums = np.add.reduceat(tables[order], starts)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sums), side, np.int32)), pa.array(keys[order[starts]]), pa.array(sums)], names=["side", "key", "more"])
-
-        fresh = self.fresh
-
-        @F.pandas_udf("long")
-        def above(word: pd.Series, customers: pd.Series) -> pd.Series:
-            seeds = mixed(word.to_numpy().view(np.uint64) + np.uint64(sample))
-            return pd.Series(seat(customers.to_numpy(), np.full(len(word), fresh), DISCOUNT[1], seeds))
-
-        last = sample - 1
-        joined = self.pairs.where("n > 1").join(self.words.select("word", f"p{last}"), "word").join(self.contexts.select("context", f"o{last}"), "context")
-        each = joined.select("context", "word", "n", (F.col(f"p{last}") * F.col(f"o{last}")).alias("weight")).mapInArrow(total, "side int, key long, more long")
-        sums = stored(each.groupBy("side", "key").agg(F.sum("more").alias("more")), "restaurants")
-        seated = F.col("once") + F.coalesce("more", F.lit(0))
-        kept = range(BURN_IN, sample)  # a sample's tables follow from the one before
-        words = self.words.select("word", "n", "once", *[f"p{k}" for k in kept]).join(sums.where("side = 1").select(F.col("key").alias("word"), "more"), "word", "left")
-        words = words.withColumn("customers", seated).withColumn("tables", above("word", "customers")).drop("more")
-        contexts = self.contexts.select("context", "n", "once", *[f"o{k}" for k in kept]).join(sums.where("side = 0").select(F.col("key").alias("context"), "more"), "context", "left")
-        self._add(sample, stored(words, "restaurants"), stored(contexts.withColumn("tables", seated).drop("more"), "restaurants"))
-
-    def predictions(self) -> DataFrame:
-        """(pair, n, chance): how often the word comes at all, and the log10 of its mean probability after the context."""
-        samples = range(BURN_IN, BURN_IN + SAMPLES + 1)
-        names = [f"{x}{k}" for x in "po" for k in samples]
-
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                context, word, n, _, customers, *rest = (x.to_numpy() for x in batch.columns)
-                weights = [p * o for p, o in zip(rest[: len(samples)], rest[len(samples) :], strict=True)]
-                chance = np.zeros(len(n))
-                for sample, before, new in zip(samples[1:], weights[:-1], weights[1:], strict=True):
-                    tables = _pair_tables(context, word, n, before, sample)
-                    chance += (n - DISCOUNT[0] * tables + new) / (STRENGTH[0] + customers)
-                chance = np.log10(chance / SAMPLES).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array(_pair(context, word).view(np.int64)), batch.column(3), pa.array(chance)], names=["pair", "n", "chance"])
-
-        joined = self.pairs.join(self.words.withColumnRenamed("n", "uses"), "word").join(self.contexts.withColumnRenamed("n", "customers"), "context")
-        return joined.select("context", "word", "n", "uses", "customers", *names).mapInArrow(predict, "pair long, n long, chance float")
-
-
-def _uses(docs: DataFrame) -> DataFrame:
-    """(pair, head, block, places): who uses each pair of words, by the place in a block of texts.
-
-    For each block one more row, the head, has the doc_ids of all places.
-    """
-
-    def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for at, texts in blocks(batch.column(1), 8 << 20):
-                for low in range(0, len(texts), 65536):
-                    own = texts.slice(low, 65536)
-                    context, word, row = _tokens(own)
-                    pair = _pair(context, word)
-                    order, starts = _grouped(pair)
-                    places = row[order].astype("<u2")
-                    ends = np.append(starts, len(row)) * 2
-                    lists = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(places)])
-                    ids = batch.column(0).slice(at + low, len(own))
-                    ids = pa.array([ids.fill_null(0).to_numpy().tobytes() + np.packbits(ids.is_valid().to_numpy(zero_copy_only=False)).tobytes()], pa.binary())
-                    pair = np.append(pair[order[starts]].view(np.int64), block * 0x9E3779B1 % (1 << 60))
-                    head = np.arange(len(pair)) == len(starts)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(pair), pa.array(head), pa.array(np.full(len(pair), block)), pa.concat_arrays([lists, ids])], names=["pair", "head", "block", "places"]
-                    )
-                    block += 1
-
-    return docs.select("doc_id", "text").mapInArrow(use, "pair long, head boolean, block long, places binary")
+                for k in range(len(batch)):
+                    counts = _read(batch, k, "<i8")
+                    *_, (tables, above, _) = seatings(counts, samples)
+                    for own, values in zip(sums, (tables, counts.n), strict=True):
+                        np.add.at(own, counts.context, values)
+                    sums[:, -1] += above.sum(), len(counts.word)
+            at = np.flatnonzero(sums[0])
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[0, at]), pa.array(sums[1, at])], names=["at", "tables", "n"])
+
+        found = self.counts.mapInArrow(total, "at long, tables long, n long").groupBy("at").agg(F.sum("tables").alias("tables"), F.sum("n").alias("n")).toArrow()
+        sums = np.zeros((2, RESTAURANTS + 1), np.int64)
+        sums[:, found["at"].to_numpy()] = found["tables"].to_numpy(), found["n"].to_numpy()
+        self.customers, self.known, self.train = sums[1, :-1], int(sums[1, -1]), int(sums[1, :-1].sum())
+        return sums[0, :-1], int(sums[0, -1])
+
+
+class _Predictions:
+    """Probabilities of the words in one range."""
+
+    def __init__(self, counts: Pairs | None, samples: list[Sample], customers: np.ndarray):
+        self.samples, self.customers = samples[BURN_IN + 1 :], customers
+        self.word, self.key, self.own = np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.zeros(1)
+        self.uses, self.above = np.zeros(1, np.int64), [np.zeros(1)] * SAMPLES
+        if counts is not None:
+            drawn = list(seatings(counts, samples))[BURN_IN + 1 :]
+            self.word, self.above = counts.word, [chance for _, _, chance in drawn]
+            self.key = np.repeat(np.arange(len(counts.word), dtype=np.uint64) << np.uint64(16), counts.pairs) | counts.context
+            self.own = counts.n - DISCOUNT[0] / SAMPLES * sum(tables for tables, _, _ in drawn)
+            self.uses = np.add.reduceat(counts.n, np.append(0, np.cumsum(counts.pairs[:-1], dtype=np.int64)))
+
+    def of(self, cell: Pairs) -> tuple[np.ndarray, np.ndarray]:
+        """(how often each word comes at all, log10 of the mean probability), for each pair."""
+        at = np.minimum(np.searchsorted(self.word, cell.word), len(self.word) - 1)
+        uses = np.where(self.word[at] == cell.word, self.uses[at], 0)
+        index = np.repeat(np.arange(len(at)), cell.pairs)
+        key = at.astype(np.uint64)[index] << np.uint64(16) | cell.context
+        place = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        chance = np.where((uses[index] > 0) & (self.key[place] == key), self.own[place], 0.0)
+        for sample, above in zip(self.samples, self.above, strict=True):
+            word = np.where(uses > 0, above[at], sample.fresh / (STRENGTH[1] + sample.customers))
+            chance += sample.opening[cell.context] * word[index] / SAMPLES
+        return uses[index], np.log10(chance / (STRENGTH[0] + self.customers[cell.context]))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -217,54 +281,59 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), held_out.alias("held_out"))
-    model = Restaurants(stored(_pair_counts(docs), "restaurants"))
-    train = int(model.train)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    ranges = 8 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    model = Restaurants(stored(_pair_counts(docs.where(~held_out), ranges), "restaurants"))
+    samples, customers, train = model.samples, model.customers, model.train
     floor = np.log10(train + 0.1 * (model.known + 1))
-    uses = _uses(docs).join(model.predictions(), "pair", "left").select("head", "block", "places", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("chance", F.lit(0.0)).cast("float").alias("chance"))
+    schema = "block long, range long, places binary, unknown binary, base binary, score binary"
+    names = [x.split()[0] for x in schema.split(", ")]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known = None, None
+        for batch in batches:
+            rows = []
+            for k, (part, block) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
+                if part < 0:
+                    rows.append((block, part, *(batch.column(c)[k].as_py() for c in (2, 3, 5)), None))
+                    continue
+                if part != last:
+                    last, known = part, _Predictions(_read(batch, k, "<i8") if block < 0 else None, samples, customers)
+                if block < 0:
+                    continue
+                cell = _read(batch, k)
+                uses, chance = known.of(cell)
+                places = np.frombuffer(batch.column(6)[k].as_buffer(), "<u2")
+                here = np.flatnonzero(np.bincount(places))
+                sums = [np.bincount(places, np.repeat(x, cell.n))[here] for x in (uses == 0, np.log10(uses + 0.1) - floor, chance)]
+                rows.append((block, part, here.astype("<u2").tobytes(), sums[0].astype("<u4").tobytes(), sums[1].tobytes(), sums[2].astype("<f4").tobytes()))
+            columns = zip(*rows, strict=True) if rows else [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64() if c < 2 else pa.binary()) for c, x in enumerate(columns)], names=names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}  # n_tokens, n_known, base and score of each place of a block
-        ids: dict[int, pa.Array] = {}
+        def texts() -> pa.RecordBatch:
+            columns = [ids, pa.array(tokens), pa.array(tokens - sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+            return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+        ids = tokens = sums = None
         for batch in batches:
-            head, blocks_, n, chance = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1, 3, 4))
-            for k in np.flatnonzero(head).tolist():
-                raw = batch.column(2)[k].as_py()
-                count = len(raw) * 8 // 65
-                valid = np.unpackbits(np.frombuffer(raw, np.uint8, offset=8 * count), count=count)
-                ids[int(blocks_[k])] = pa.array(np.frombuffer(raw, np.int64, count), mask=valid == 0)
-            words_ = batch.filter(pa.array(~head))
-            if not len(words_):
-                continue
-            n, chance, blocks_ = n[~head], chance[~head], blocks_[~head]
-            lists = words_.column(2).cast(pa.large_binary())
-            ends = np.frombuffer(lists.buffers()[1], np.int64)[lists.offset : lists.offset + len(lists) + 1] // 2
-            places = np.frombuffer(lists.buffers()[2], "<u2")[ends[0] : ends[-1]].astype(np.int64)
-            uses_ = np.diff(ends)
-            each = np.repeat(np.arange(len(lists)), uses_)
-            base = np.log10(n + 0.1) - floor
-            found, which = np.unique(blocks_, return_inverse=True)
-            cell = which[each] * 65536 + places
-            cells, at = np.unique(cell, return_inverse=True)
-            values = [np.bincount(at, x, len(cells)) for x in (np.ones(len(each)), (n > 0)[each], base[each], chance[each])]
-            owner = cells >> 16
-            for k, block in enumerate(found.tolist()):
-                own = slice(*np.searchsorted(owner, [k, k + 1]))
-                place = cells[own] & 65535
-                table = sums.get(block)
-                if table is None or table.shape[1] <= place[-1]:
-                    wider = np.zeros((4, int(place[-1]) + 1))
-                    if table is not None:
-                        wider[:, : table.shape[1]] = table
-                    sums[block] = table = wider
-                for row, value in zip(table, values, strict=True):
-                    row[place] += value[own]
-        for block, own in ids.items():
-            n, known, base, score = sums[block]
-            yield pa.RecordBatch.from_arrays([own, pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    # A block's words come back together, so a task holds only the sums of its own blocks' texts.
-    summed = uses.repartition("block").mapInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+            for k, part in enumerate(batch.column(1).to_pylist()):
+                first, second, third, fourth = (batch.column(c)[k].as_buffer() for c in range(2, 6))
+                if part < 0:  # a block begins with its doc_ids
+                    if ids is not None:
+                        yield texts()
+                    ids = pa.array(np.frombuffer(first, np.int64), mask=~np.frombuffer(second, bool))
+                    tokens, sums = np.frombuffer(third, np.int64), np.zeros((3, len(ids)))
+                    continue
+                places = np.frombuffer(first, "<u2")
+                for own, values, kind in zip(sums, (second, third, fourth), ("<u4", "<f8", "<f4"), strict=True):
+                    own[places] += np.frombuffer(values, kind)
+        if ids is not None:
+            yield texts()
+
+    cells = _cells(docs, ranges, places=True).unionByName(model.counts).repartition(ranges, "range").sortWithinPartitions("range", "block")
+    summed = cells.mapInArrow(score, schema).repartition("block").sortWithinPartitions("block", "range")
+    summed = summed.mapInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return summed.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"), "base_score", "score")
 
 
