@@ -39,7 +39,7 @@ RESTAURANTS = 1 << 16
 RANGE_BYTES, GATHERED = 32 << 20, 4 << 20
 #: The end of a text, counted as a word; it is also the word before a text's first.
 _END = np.uint64(0x5851F42D4C957F28)
-_CELLS = "range long, block long, word binary, pairs binary, context binary, n binary, places binary"
+_CELLS = "range long, block long, word binary, pairs binary, context binary, n binary, places binary, uses long"
 
 
 class Pairs(NamedTuple):
@@ -102,13 +102,13 @@ def _cells(docs: DataFrame, ranges: int, places: bool) -> DataFrame:
                     where = _binary(uses.astype("<u2"), first[ends]) if places else pa.nulls(len(part), pa.binary())
                     columns = [
                         pa.array(part), pa.array(np.full(len(part), block)), _binary(vocabulary, words), _binary(pairs.astype("<u4"), words),
-                        _binary(pair.astype("<u2"), ends), _binary(np.diff(first).astype("<u4"), ends), where,
+                        _binary(pair.astype("<u2"), ends), _binary(np.diff(first).astype("<u4"), ends), where, pa.array(np.diff(first[ends])),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, names=names)
                     if places:
                         ids = batch.column(0).slice(at + low, len(own))
                         valid = ids.is_valid().to_numpy(zero_copy_only=False)
-                        head = [-1 - block, block, ids.fill_null(0).to_numpy().tobytes(), valid.tobytes(), None, np.bincount(row, minlength=len(own)).tobytes(), None]
+                        head = [-1 - block, block, ids.fill_null(0).to_numpy().tobytes(), valid.tobytes(), None, np.bincount(row, minlength=len(own)).tobytes(), None, len(row)]
                         yield pa.RecordBatch.from_arrays([pa.array([x], column.type) for x, column in zip(head, columns, strict=True)], names=names)
                     block += 1
 
@@ -137,8 +137,8 @@ def _pair_counts(docs: DataFrame, ranges: int) -> DataFrame:
 
     def row(part: int, parts: list[Pairs]) -> pa.RecordBatch:
         word, pairs, context, n = merged(parts)
-        values = [part, -1, word.tobytes(), pairs.astype("<u4").tobytes(), context.tobytes(), n.tobytes(), None]
-        types = [pa.int64()] * 2 + [pa.binary()] * 5
+        values = [part, -1, word.tobytes(), pairs.astype("<u4").tobytes(), context.tobytes(), n.tobytes(), None, int(n.sum())]
+        types = [pa.int64()] * 2 + [pa.binary()] * 5 + [pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(values, types, strict=True)], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,6 +270,21 @@ class _Predictions:
         return uses[index], np.log10(chance / (STRENGTH[0] + self.customers[cell.context]))
 
 
+def _shared_out(cells: DataFrame, model: Restaurants, ranges: int) -> DataFrame:
+    """Cells and counts together; a range that frequent words make large is dealt over several shares.
+
+    Each share has the range's counts and some of the blocks. Large ranges hold twice the mean
+    and a 10,000th of all words, so there are at most 10,000.
+    """
+    usual = model.train / ranges
+    large = model.counts.where(F.col("uses") > max(2 * usual, model.train / 10_000))
+    large = F.broadcast(large.select("range", F.ceil(F.col("uses") / F.lit(max(usual, 1.0))).cast("int").alias("shares")))
+    shares = F.coalesce("shares", F.lit(1))
+    cells = cells.join(large, "range", "left").withColumn("share", F.pmod(F.xxhash64("block"), shares).cast("int"))
+    counts = model.counts.join(large, "range", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return cells.unionByName(counts).drop("shares", "uses")
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs`` (doc_id, text).
 
@@ -297,7 +312,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 if part < 0:
                     rows.append((block, part, *(batch.column(c)[k].as_py() for c in (2, 3, 5)), None))
                     continue
-                if part != last:
+                if block < 0 or part != last:
                     last, known = part, _Predictions(_read(batch, k, "<i8") if block < 0 else None, samples, customers)
                 if block < 0:
                     continue
@@ -331,7 +346,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         if ids is not None:
             yield texts()
 
-    cells = _cells(docs, ranges, places=True).unionByName(model.counts).repartition(ranges, "range").sortWithinPartitions("range", "block")
+    cells = _shared_out(_cells(docs, ranges, places=True), model, ranges).repartition(ranges, "range", "share").sortWithinPartitions("range", "share", "block")
     summed = cells.mapInArrow(score, schema).repartition("block").sortWithinPartitions("block", "range")
     summed = summed.mapInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return summed.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"), "base_score", "score")
