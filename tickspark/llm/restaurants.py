@@ -36,7 +36,7 @@ BURN_IN, SAMPLES = 2, 3
 #: Restaurants; a preceding word's hash tells which is its own.
 RESTAURANTS = 1 << 16
 #: Bytes of text for each range of word hashes, and pairs gathered before they are summed.
-RANGE_BYTES, GATHERED = 32 << 20, 4 << 20
+RANGE_BYTES, GATHERED = 16 << 20, 2 << 20
 #: The end of a text, counted as a word; it is also the word before a text's first.
 _END = np.uint64(0x5851F42D4C957F28)
 _CELLS = "range long, block long, word binary, pairs binary, context binary, n binary, places binary, uses long"
@@ -85,7 +85,7 @@ def _cells(docs: DataFrame, ranges: int, places: bool) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at, texts in blocks(batch.column(1), 8 << 20):
+            for at, texts in blocks(batch.column(1), 4 << 20):
                 for low in range(0, len(texts), 65536):
                     own = texts.slice(low, 65536)
                     context, word, row = _tokens(own)
