@@ -65,7 +65,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
     inside = np.diff(row, append=len(texts)) == 0
     word = np.full(len(row), _END)
-    word[inside] = span_hashes(words.data, words.start, words.end)
+    hashes = []
+    for low in range(0, len(words.start), 1 << 17):  # hashing takes much memory for each byte
+        start, end = words.start[low : low + (1 << 17)], words.end[low : low + (1 << 17)]
+        hashes.append(span_hashes(words.data[start[0] : end[-1]], start - start[0], end - start[0]))
+    word[inside] = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     return np.append(_END, word[:-1]) >> np.uint64(48), word, row
 
 
