@@ -27,7 +27,7 @@ from tickspark.sources.tables import table_path
 COUNTER_BITS = 22
 #: Shared members asked for, as parts of a hundred of the set's size: of cheap and of costly documents.
 CHEAP, COSTLY = 8, 14
-#: Sets with a shingle in common up to which all pairs are looked at; more are linked by way of one of them.
+#: Holders of a shingle up to which all pairs are counted; more are linked by way of the smallest one.
 FEW = 16
 #: Shingles of a block of one family that is verified at once.
 BLOCK_SHINGLES = 300_000
@@ -114,30 +114,49 @@ def set_key(members: np.ndarray) -> int:
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """Postings whose shingle is in the prefix of another set too, with the smallest such set."""
+    """Postings whose shingle is in the prefix of another set too, with the number of rows that hold it."""
     same = Window.partitionBy("shingle")
-    ends = postings.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same)})
-    return ends.where("low != high").drop("high").distinct()
+    ends = postings.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same), "holders": F.count("*").over(same)})
+    return ends.where("low != high").drop("low", "high").distinct()
+
+
+def _common_links(shared: DataFrame) -> DataFrame:
+    """Links (a, b) by way of shingles with many holders, each to its smallest holder.
+
+    Sets that need such links share more than ``spare`` of these shingles. So each set can do without
+    half of that many and two of them still meet; it leaves out smallest holders to which fewest of its shingles lead.
+    """
+    spare = "(3 * need div 4)"
+    rich = shared.where(f"often > {spare}").withColumn("low", F.min("key").over(Window.partitionBy("shingle")))
+    led = rich.groupBy("key", "low").agg(F.count("*").alias("count"), F.first("need").alias("need"))
+    led = led.withColumn("so_far", F.sum("count").over(Window.partitionBy("key").orderBy("count", "low")))
+    return led.where(f"so_far > {spare} div 2").select(F.col("key").alias("a"), F.col("low").alias("b"))
 
 
 def _families(signed: DataFrame, percent: int) -> DataFrame:
-    """(key, family) of the sets that may have a similar one; similar sets are in one family."""
+    """(key, family) of the sets that may have a similar one; similar sets are in one family.
+
+    Similar sets share ``asked`` members of their prefixes or more. Either a quarter of these have few
+    holders, which is counted for each pair, or three quarters have many. One common phrase alone links nothing.
+    """
     postings = signed.where("prefix is not null").select("key", "shape", F.explode("prefix").alias("shingle"))
     size = "(shape div 2)"
     need = F.expr(f"1 + ceil({size} * {percent} / 100) * {CHEAP} div 100")  # also where the other set is the smaller one
     asked = F.expr(f"1 + {size} * if(shape % 2 = 1, {COSTLY}, {CHEAP}) div 100")
     shared = stored(_shared(postings), "jaccard")
+    often = F.count(F.when(F.col("holders") > FEW, 1)).alias("often")
     for _ in range(2):  # a set whose shared shingles are too few goes, and so may its partners
-        enough = shared.groupBy("key", "shape").count().where(F.col("count") >= need).select("key")
-        shared = stored(_shared(shared.drop("low").join(enough, "key")), "jaccard")
-    shared = shared.withColumns({"holders": F.count("*").over(Window.partitionBy("shingle")), "asked": asked, "size": F.expr(size)})
-    few = shared.where(F.col("holders") <= FEW).select("shingle", "key", "asked", "size")
-    other = few.select("shingle", *[F.col(x).alias(f"{x}_") for x in ("key", "asked", "size")])
+        enough = shared.groupBy("key", "shape").agg(F.count("*").alias("count"), often).where(F.col("count") >= need).select("key", "often")
+        shared = stored(_shared(shared.select("key", "shape", "shingle").join(enough, "key")), "jaccard")
+    shared = shared.withColumns({"asked": asked, "size": F.expr(size), "need": need})
+    few = shared.where(F.col("holders") <= FEW).select("shingle", "key", "asked", "size", "often")
+    other = few.select("shingle", *[F.col(x).alias(f"{x}_") for x in ("key", "asked", "size", "often")])
     pairs = few.join(other, "shingle").where(f"key > key_ and 100 * least(size, size_) >= {percent} * greatest(size, size_)")
-    pairs = pairs.groupBy("key", "key_").agg(F.count("*").alias("found"), F.min(F.least("asked", "asked_")).alias("asked"))
-    # Similar sets that share a shingle with many are linked through it; all others share enough shingles that few have.
-    edges = pairs.where("found >= asked").select(F.col("key").alias("a"), F.col("key_").alias("b"))
-    linked = components(edges.unionByName(shared.where(F.col("holders") > FEW).select(F.col("key").alias("a"), F.col("low").alias("b"))))
+    pairs = pairs.groupBy("key", "key_").agg(
+        F.count("*").alias("found"), F.min(F.least("asked", "asked_")).alias("asked"), F.min(F.least("often", "often_")).alias("often")
+    )
+    edges = pairs.where("found + least(often, 3 * asked div 4) >= asked").select(F.col("key").alias("a"), F.col("key_").alias("b"))
+    linked = components(edges.unionByName(_common_links(shared.where(F.col("holders") > FEW))))
     return linked.select(F.col("node").alias("key"), F.col("component").alias("family"))
 
 
