@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickspark.llm.components import components
-from tickspark.llm.storage import row_key, stored
+from tickspark.llm.storage import discard, row_key, shuffles_freed, stored
 from tickspark.llm.words import blocks, shingle_sets
 from tickspark.session import ship_package
 from tickspark.sources.tables import table_path
@@ -31,6 +32,8 @@ CHEAP, COSTLY = 8, 14
 FEW = 16
 #: Shingles of a block of one family that is verified at once.
 BLOCK_SHINGLES = 300_000
+#: Prefix members are matched and texts fetched in so many rounds, so that a fraction of them is shuffled at once.
+ROUNDS = 4
 _PARTS = 64
 
 
@@ -62,7 +65,8 @@ def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
         )
 
     schema = "part int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema).collect()
+    with shuffles_freed(docs.sparkSession):
+        summed = docs.select("text").mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema).collect()
     counts = np.zeros((_PARTS, cells))
     for part, values in summed:
         counts[part] = np.frombuffer(values, np.uint64)
@@ -113,6 +117,11 @@ def set_key(members: np.ndarray) -> int:
     return int((mixed ^ (mixed >> np.uint64(29))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _shares(df: DataFrame, column: str) -> list[DataFrame]:
+    """``df`` in ``ROUNDS`` parts by a column of hashes."""
+    return [df.where(F.pmod(column, F.lit(ROUNDS)) == k) for k in range(ROUNDS)]
+
+
 def _shared(postings: DataFrame) -> DataFrame:
     """Postings whose shingle is in the prefix of another set too, with the number of rows that hold it."""
     same = Window.partitionBy("shingle")
@@ -138,16 +147,22 @@ def _families(signed: DataFrame, percent: int) -> DataFrame:
 
     Similar sets share ``asked`` members of their prefixes or more. Either a quarter of these have few
     holders, which is counted for each pair, or three quarters have many. One common phrase alone links nothing.
+    ``signed`` is discarded once its prefixes are matched.
     """
     postings = signed.where("prefix is not null").select("key", "shape", F.explode("prefix").alias("shingle"))
     size = "(shape div 2)"
     need = F.expr(f"1 + ceil({size} * {percent} / 100) * {CHEAP} div 100")  # also where the other set is the smaller one
     asked = F.expr(f"1 + {size} * if(shape % 2 = 1, {COSTLY}, {CHEAP}) div 100")
-    shared = stored(_shared(postings), "jaccard")
+    tables = [stored(_shared(share), "jaccard") for share in _shares(postings, "shingle")]
+    discard(signed)
+    shared = reduce(DataFrame.unionByName, tables)
     often = F.count(F.when(F.col("holders") > FEW, 1)).alias("often")
     for _ in range(2):  # a set whose shared shingles are too few goes, and so may its partners
         enough = shared.groupBy("key", "shape").agg(F.count("*").alias("count"), often).where(F.col("count") >= need).select("key", "often")
         shared = stored(_shared(shared.select("key", "shape", "shingle").join(enough, "key")), "jaccard")
+        for table in tables:
+            discard(table)
+        tables = [shared]
     shared = shared.withColumns({"asked": asked, "size": F.expr(size), "need": need})
     few = shared.where(F.col("holders") <= FEW).select("shingle", "key", "asked", "size", "often")
     other = few.select("shingle", *[F.col(x).alias(f"{x}_") for x in ("key", "asked", "size", "often")])
@@ -157,6 +172,7 @@ def _families(signed: DataFrame, percent: int) -> DataFrame:
     )
     edges = pairs.where("found + least(often, 3 * asked div 4) >= asked").select(F.col("key").alias("a"), F.col("key_").alias("b"))
     linked = components(edges.unionByName(_common_links(shared.where(F.col("holders") > FEW))))
+    discard(tables[0])
     return linked.select(F.col("node").alias("key"), F.col("component").alias("family"))
 
 
@@ -180,17 +196,18 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, in
             yield k, int(other)
 
 
-def _links(docs: DataFrame, signed: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, rows: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect the similar sets of each family, from whole texts.
 
     A large family is cut into blocks and each pair of blocks is one group, so that a group
     is bounded whatever the family's size.
     """
-    one = signed.where("prefix is not null").groupBy("key").agg(F.min_by("row_key", F.struct("row_key")).alias("row_key"), F.max("n").alias("n"))
+    one = rows.where("key is not null").groupBy("key").agg(F.min_by("row_key", F.struct("row_key")).alias("row_key"), F.max("n").alias("n"))
     members = one.join(families, "key")
     cuts = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("cuts"), F.count("*").alias("in_family")).where("in_family > 1")
-    members = members.join(cuts, "family").select("row_key", "key", "family", "cuts", F.pmod(F.hash("key"), "cuts").alias("cut"))
-    texts = members.join(docs, "row_key")
+    members = stored(members.join(cuts, "family").select("row_key", "key", "family", "cuts", F.pmod(F.hash("key"), "cuts").alias("cut")), "jaccard")
+    fetched = [stored(a.join(b, "row_key"), "jaccard") for a, b in zip(_shares(members, "row_key"), _shares(docs, "row_key"), strict=True)]
+    texts = reduce(DataFrame.unionByName, fetched)
     other = F.explode(F.expr("if(cuts = 1, array(0), filter(sequence(0, cuts - 1), x -> x != cut))")).alias("other")
     groups = texts.select("family", "key", "text", "cut", other).select("family", F.least("cut", "other").alias("i"), F.greatest("cut", "other").alias("j"), "key", "text")
 
@@ -218,7 +235,10 @@ def _links(docs: DataFrame, signed: DataFrame, families: DataFrame, size: int, p
                 edges.append((keys[k], keys[other]))
         return pa.table({"a": pa.array([x for x, _ in edges], pa.int64()), "b": pa.array([x for _, x in edges], pa.int64())})
 
-    return groups.groupBy("family", "i", "j").applyInArrow(verify, "a long, b long")
+    links = stored(groups.groupBy("family", "i", "j").applyInArrow(verify, "a long, b long"), "jaccard")
+    for table in fetched:
+        discard(table)
+    return links
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -234,13 +254,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), F.col("text").cast("string").alias("text"))
     signed = stored(_signed(docs, size, percent), "jaccard")
-    links = components(_links(docs, signed, _families(signed, percent), size, percent))
+    rows = stored(signed.select("doc_id", "row_key", "n", "key"), "jaccard")
+    links = components(_links(docs, rows, _families(signed, percent), size, percent))
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")
-    keys = signed.where("key is not null").groupBy("key").agg(F.min(place).alias("low"))
+    keys = rows.where("key is not null").groupBy("key").agg(F.min(place).alias("low"))
     keys = keys.join(links.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     lowest = keys.groupBy("component").agg(F.min("low").alias("first"))
     found = keys.join(lowest, "component").select("key", "first")
-    return signed.select("doc_id", F.col("n").cast("long").alias("n_shingles"), "row_key", "key").join(found, "key", "left").select(
+    return rows.select("doc_id", F.col("n").cast("long").alias("n_shingles"), "row_key", "key").join(found, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), "row_key", F.coalesce("first.row_key", "row_key").alias("first_row")
     )
 

@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.session import job_folder
 
+#: Folders that ``stored`` made in this run, by the table that reads them.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of a query that runs inside are deleted as soon as it ends.
+
+    Otherwise they stay until the driver happens to collect its garbage, so that a job of
+    many steps may hold the shuffles of all of them at once.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
@@ -15,8 +41,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     table, and a plan that uses the table twice computes it once.
     """
     path = job_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the disk space of a table that ``stored`` returned; reading it later fails. Other tables are left alone."""
+    path = _FOLDERS.pop(table, None)
+    if path:
+        table.sparkSession.range(0).write.mode("overwrite").parquet(path)
 
 
 def row_key() -> Column:
