@@ -67,3 +67,18 @@ def test_shares_of_a_large_range_change_no_score(spark, texts, monkeypatch):
     monkeypatch.setattr(restaurants, "_shared_out", lambda cells, model, ranges: cells.unionByName(model.counts).selectExpr("*", "0 share").drop("uses"))
     assert shared == scores()
     assert len(shared) == len(texts)
+
+
+def test_large_rows_reach_python_in_small_batches(spark, texts, monkeypatch):
+    setting, limits = "spark.sql.execution.arrow.maxBytesPerBatch", {}
+    before, stored = spark.conf.get(setting), restaurants.stored
+
+    def watched(df, job):
+        limits[job] = spark.conf.get(setting)
+        return stored(df, job)
+
+    monkeypatch.setattr(restaurants, "stored", watched)
+    scores = restaurants.score_texts(spark.createDataFrame(list(enumerate(texts)), SCHEMA))
+    assert limits == {"restaurants": "4m", "text-scores": "4m"}
+    assert spark.conf.get(setting) == before
+    assert scores.count() == len(texts)

@@ -5,10 +5,11 @@ import random
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tickspark.llm import jaccard
-from tickspark.llm.storage import discard, stored
+from tickspark.llm.storage import discard, small_batches, stored
 from tickspark.session import ensure_checkpoint_dir
 
 
@@ -43,6 +44,17 @@ def test_only_stored_tables_are_discarded(spark, tmp_path):
         table.agg({"id": "sum"}).collect()
 
 
+def test_small_batches_hold_few_large_rows(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], names=["n"])
+
+    with small_batches(spark):
+        found = spark.range(20).repartition(1).selectExpr("repeat('a', 1000000) text").mapInArrow(sizes, "n long").collect()
+    assert sum(x.n for x in found) == 20
+    assert max(x.n for x in found) <= 5
+
+
 def test_near_duplicates_leave_no_prefixes_behind(spark):
     rng = random.Random(7)
     texts = [" ".join(str(rng.random()) for _ in range(1000)) for _ in range(300)]

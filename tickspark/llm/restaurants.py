@@ -16,6 +16,7 @@ driver. Texts send their pairs to the ranges and get back sums for each text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.llm.storage import stored
+from tickspark.llm.storage import small_batches, stored
 from tickspark.llm.words import blocks, mixed, span_hashes, split
 from tickspark.session import ship_package
 from tickspark.sources.tables import table_path
@@ -254,7 +255,7 @@ class _Predictions:
         self.word, self.key, self.own = np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.zeros(1)
         self.uses, self.above = np.zeros(1, np.int64), [np.zeros(1)] * SAMPLES
         if counts is not None:
-            drawn = list(seatings(counts, samples))[BURN_IN + 1 :]
+            drawn = list(islice(seatings(counts, samples), BURN_IN + 1, None))
             self.word, self.above = counts.word, [chance for _, _, chance in drawn]
             self.key = np.repeat(np.arange(len(counts.word), dtype=np.uint64) << np.uint64(16), counts.pairs) | counts.context
             self.own = counts.n - DISCOUNT[0] / SAMPLES * sum(tables for tables, _, _ in drawn)
@@ -299,6 +300,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     and is held out; repeated rows stay.
     """
     ship_package(docs.sparkSession)
+    with small_batches(docs.sparkSession):  # counts and pairs are rows of up to many megabytes
+        return stored(_scores(docs), "text-scores")
+
+
+def _scores(docs: DataFrame) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ranges = 8 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES

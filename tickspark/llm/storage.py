@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,22 +16,35 @@ _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files of a query that runs inside are deleted as soon as it ends.
-
-    Otherwise they stay until the driver happens to collect its garbage, so that a job of
-    many steps may hold the shuffles of all of them at once.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that returns to what it was."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(setting)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(setting, before)
+            spark.conf.set(name, before)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Shuffle files of a query that runs inside are deleted as soon as it ends.
+
+    Otherwise they stay until the driver happens to collect its garbage, so that a job of
+    many steps may hold the shuffles of all of them at once.
+    """
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that run inside pass rows to Python functions in batches of about 4 MB, or one row.
+
+    Otherwise a batch may hold 64 MB. Each task keeps a batch outside the JVM's heap, with room to
+    grow, and once more in Python, so large rows take much of an executor's memory.
+    """
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
